@@ -118,7 +118,7 @@ def explode_payloads(valid: DataFrame, cities: DataFrame) -> DataFrame:
     d = F.col("_daily")
     zipped = F.arrays_zip(*[d.getField(a).alias(a) for a in DAILY_ARRAYS])
     rows = (valid.select("city", "fetched_at", F.inline(zipped))
-            .withColumn("date", F.try_to_date(F.col("time"), F.lit("yyyy-MM-dd")))
+            .withColumn("date", F.try_to_date(F.col("time"), "yyyy-MM-dd"))
             .drop("time"))
     listed = broadcast_if_bounded(cities.select("city", "country", "lat", "lon"))
     return rows.join(listed, "city", "inner").select(*WEATHER_COLUMNS)
