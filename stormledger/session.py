@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import tempfile
 
 from pyspark.sql import SparkSession
 
@@ -37,18 +38,23 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     Lineage is cut with reliable checkpoints or tables written below this
     folder, so a lost executor never forces a recomputation from the sources.
+    On a cluster the folder must be configured.  A single-machine session
+    (``local`` master) without one gets a fresh scratch folder, which is
+    shared by construction there.
     """
     sc = spark.sparkContext
     found = sc.getCheckpointDir()
     if not found:
         found = spark.conf.get("spark.checkpoint.dir", None)
+        if not found and sc.master.startswith("local"):
+            found = os.path.join(tempfile.mkdtemp(prefix="run-"), "checkpoints")
         if found:
             sc.setCheckpointDir(found)
     if not found:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a shared folder "
             "(for example a distributed file system path) before running jobs")
-    return found
+    return sc.getCheckpointDir() or found
 
 
 def warehouse_root(spark: SparkSession) -> str:
