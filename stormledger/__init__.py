@@ -8,4 +8,13 @@ models.  Every operator is a DataFrame-to-DataFrame function that holds for
 any number of cities and years.
 """
 
+import sys
+
+from pyspark import cloudpickle
+
+# Functions that run inside Python workers (per-group kernels of
+# applyInPandas and applyInPandasWithState) travel to executors by value
+# with each task, so executors need NumPy and pandas but not this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 __all__ = ["session", "schemas"]

@@ -11,21 +11,15 @@ checks are Spark expressions over the components.
 from __future__ import annotations
 
 import math
-import sys
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pyspark import cloudpickle
 
 from stormledger.functions.calendar import DAYS_PER_YEAR, span_years
 
-# The per-city kernels below travel to executors by value with each task, so
-# executors need NumPy and pandas but not this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 PERIOD = 12
 HORIZON = 24
