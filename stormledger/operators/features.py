@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from stormledger import schemas
 from stormledger.functions.calendar import month_start
-from stormledger.operators.joins import broadcast_if_bounded
+from stormledger.operators.joins import broadcast_dimension
 
 # A hot day reaches this daily maximum (°C); a heavy-rain day this total (mm).
 HOT_DAY_C = 35.0
@@ -56,11 +56,11 @@ def city_year_features(weather_years: DataFrame, indicators: DataFrame, disaster
 
     A year without an indicator row therefore reports zero disasters, and
     unknown disaster figures become 0.  Both country-level sides are bounded
-    by the fixed country list and year range, and are broadcast after a size
-    check; the city side is never shuffled for the joins.
+    by the fixed country list and year range and are broadcast; the city
+    side is never shuffled for the joins.
     """
-    ind = broadcast_if_bounded(indicators.select("country", "year", "iso3", "gdp_current_usd", "population"))
-    dis = broadcast_if_bounded(disaster_years.withColumnRenamed("iso3", "_iso3").withColumnRenamed("year", "_year"))
+    ind = broadcast_dimension(indicators.select("country", "year", "iso3", "gdp_current_usd", "population"))
+    dis = broadcast_dimension(disaster_years.withColumnRenamed("iso3", "_iso3").withColumnRenamed("year", "_year"))
     joined = (weather_years.join(ind, ["country", "year"], "left")
               .join(dis, (F.col("iso3") == F.col("_iso3")) & (F.col("year") == F.col("_year")), "left"))
     zero_long, zero_double = F.lit(0).cast("bigint"), F.lit(0.0)

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from stormledger.functions.scalars import log10_plus_one, log_target, safe_ratio
 from stormledger.functions.stats import exact_avg, exact_sum, pearson, pearson_zero_filled
-from stormledger.operators.joins import broadcast_if_bounded, scalar_row
+from stormledger.operators.joins import scalar_row
+from stormledger.operators.lineage import checkpointed
 from stormledger.operators.quantiles import exact_median, exact_quantiles, upper_median
 
 # The risk ratio spreads total damage over a fixed ten years.
@@ -67,6 +68,7 @@ def _scalar_median(df: DataFrame, col: str) -> float | None:
 
 def risk_quadrants(risk: DataFrame) -> DataFrame:
     """Cities split by hot days and damage ratio against their interpolated medians; ties go high."""
+    risk = checkpointed(risk)
     hot_median = _scalar_median(risk, "avg_hot_days")
     ratio_median = _scalar_median(risk, "damage_pct_gdp")
     return _quadrants(risk, hot_median, ratio_median)
@@ -88,6 +90,7 @@ def approx_risk_quadrants(risk: DataFrame, accuracy: int = 10_000) -> DataFrame:
     Each median is a value of its column within ``1/accuracy`` relative rank
     error; the split follows exactly from the medians returned.
     """
+    risk = checkpointed(risk)
     row = scalar_row(risk.agg(
         F.percentile_approx("avg_hot_days", 0.5, accuracy).alias("h"),
         F.percentile_approx("damage_pct_gdp", 0.5, accuracy).alias("r")))
@@ -103,6 +106,7 @@ def priority_cities(quadrants: DataFrame, k: int = 5) -> DataFrame:
 
 def temperature_damage_quadrants(summary: DataFrame) -> DataFrame:
     """Cities split by mean temperature and total damage against upper medians (element floor(n/2))."""
+    summary = checkpointed(summary)
     t = upper_median(summary, "avg_temp_c").collect()
     d = upper_median(summary, "total_damage_usd").collect()
     td = F.lit(t[0]["upper_median"] if t else None).cast("double")
@@ -145,6 +149,7 @@ def humanitarian_log_points(features: DataFrame) -> DataFrame:
 
 def exposure_scales(summary: DataFrame, lo: float = 10.0, hi: float = 30.0) -> DataFrame:
     """Map scales per city: temperature on 0–1 (clamped) and two damage radii."""
+    summary = checkpointed(summary)
     largest = scalar_row(summary.agg(F.max("total_damage_usd").alias("m")))["m"]
     d = max(1.0, largest if largest is not None else 1.0)
     temp = (F.col("avg_temp_c") - F.lit(lo)) / F.lit(hi - lo)
@@ -158,6 +163,7 @@ def exposure_scales(summary: DataFrame, lo: float = 10.0, hi: float = 30.0) -> D
 def damage_share(summary: DataFrame) -> DataFrame:
     """Each city's share of total damage, every city floored at one dollar."""
     floored = F.greatest(F.col("total_damage_usd"), F.lit(1.0))
+    summary = checkpointed(summary)
     total = scalar_row(summary.agg(F.sum(floored).alias("t")))["t"]
     return summary.select("city", "country", "total_damage_usd", floored.alias("floored_damage"),
                           (floored / F.lit(total)).alias("share"))
@@ -174,6 +180,7 @@ def global_kpis(features: DataFrame) -> DataFrame:
 
 def global_kpis_country_dedup(features: DataFrame) -> DataFrame:
     """Headline figures with each country-year's disaster figures counted once."""
+    features = checkpointed(features)
     base = features.agg(F.count_distinct("city").alias("n_cities"), F.avg("avg_temp_c").alias("avg_temp_c"))
     pairs = (features.groupBy("country", "year")
              .agg(F.max("disaster_event_count").alias("e"), F.max("disaster_damage_usd").alias("d")))
@@ -199,7 +206,7 @@ def damage_hierarchy(features: DataFrame) -> DataFrame:
 def label_high_risk_years(features: DataFrame, q: float = 0.75) -> DataFrame:
     """Damage as % of GDP, its natural log1p, and label 1 at or above the global ``q`` quantile."""
     ratio = safe_ratio(F.col("disaster_damage_usd"), F.col("gdp_current_usd")) * F.lit(100.0)
-    rows = features.select("city", "year", ratio.alias("damage_pct_gdp"))
+    rows = checkpointed(features.select("city", "year", ratio.alias("damage_pct_gdp")))
     got = exact_quantiles(rows, "damage_pct_gdp", {"threshold": q}).collect()
     thr = F.lit(got[0]["threshold"] if got else None).cast("double")
     return rows.select(
@@ -221,25 +228,32 @@ def browser_correlation_matrix(features: DataFrame, cols: list[str] | None = Non
 
 
 def _pairs(features: DataFrame, cols: list[str], fn) -> DataFrame:
-    data = features.select(*[F.col(c).cast("double").alias(c) for c in cols])
+    """Every ordered pair's r from one grouped aggregate over (pair, x, y) rows.
+
+    Each feature row is expanded in place to one row per unordered pair and
+    pre-aggregated map side, so the shuffle carries one partial aggregate
+    per pair and task whatever the number of rows.
+    """
     upper = [(a, b) for i, a in enumerate(cols) for b in cols[i:]]
-    exprs = [fn(F.col(a), F.col(b)).alias(f"{i}") for i, (a, b) in enumerate(upper)]
-    wide = data.agg(*exprs)
-    structs = []
-    for i, (a, b) in enumerate(upper):
-        structs.append(F.struct(F.lit(a).alias("col_x"), F.lit(b).alias("col_y"), F.col(f"{i}").alias("r")))
-        if a != b:
-            structs.append(F.struct(F.lit(b).alias("col_x"), F.lit(a).alias("col_y"), F.col(f"{i}").alias("r")))
-    return wide.select(F.inline(F.array(*structs)))
+    pairs = F.array(*[F.struct(F.lit(i).alias("p"), F.col(a).cast("double").alias("x"),
+                               F.col(b).cast("double").alias("y")) for i, (a, b) in enumerate(upper)])
+    long = features.select(F.inline(pairs))
+    r = long.groupBy("p").agg(fn(F.col("x"), F.col("y")).alias("r"))
+    names = F.array(*[F.struct(F.lit(i).alias("p"), F.lit(a).alias("a"), F.lit(b).alias("b"))
+                      for i, (a, b) in enumerate(upper)])
+    labelled = r.join(F.broadcast(r.sparkSession.range(1).select(F.inline(names))), "p")
+    both = F.array(F.struct(F.col("a").alias("col_x"), F.col("b").alias("col_y"), F.col("r")),
+                   F.struct(F.col("b").alias("col_x"), F.col("a").alias("col_y"), F.col("r")))
+    return (labelled.select("a", "b", "r", F.explode(both).alias("c"))
+            .where((F.col("a") != F.col("b")) | (F.col("c.col_x") == F.col("c.col_y")))
+            .select("c.*").dropDuplicates(["col_x", "col_y"]))
 
 
 def temperature_spread_by_year(features: DataFrame) -> DataFrame:
     """Per year, minimum, interpolated quartiles and maximum of city mean temperatures."""
-    qs = exact_quantiles(features, "avg_temp_c", {"q1": 0.25, "median": 0.5, "q3": 0.75}, by=["year"])
-    ext = (features.where(F.col("avg_temp_c").isNotNull()).groupBy("year")
-           .agg(F.min("avg_temp_c").alias("min_value"), F.max("avg_temp_c").alias("max_value")))
-    return (qs.join(ext, "year")
-            .select("year", F.col("n").cast("bigint").alias("n"), "min_value", "q1", "median", "q3", "max_value"))
+    qs = exact_quantiles(features, "avg_temp_c",
+                         {"min_value": 0.0, "q1": 0.25, "median": 0.5, "q3": 0.75, "max_value": 1.0}, by=["year"])
+    return (qs.select("year", F.col("n").cast("bigint").alias("n"), "min_value", "q1", "median", "q3", "max_value"))
 
 
 def spread_by_city(current: DataFrame, value: str = "temperature_2m_mean") -> DataFrame:
@@ -268,7 +282,7 @@ def approx_spread_by_city(current: DataFrame, value: str = "temperature_2m_mean"
 
 def daily_spread_top_damage_cities(summary: DataFrame, current: DataFrame, k: int = 10) -> DataFrame:
     """Daily mean temperature spread of the ``k`` most damaged cities; a city without readings has n 0."""
-    top = broadcast_if_bounded(top_damage_cities(summary, k).select("city"))
+    top = F.broadcast(top_damage_cities(summary, k).select("city"))  # at most k rows
     spread = spread_by_city(current.join(top, "city", "left_semi"))
     return (top.join(spread, "city", "left")
             .select("city", F.coalesce("n", F.lit(0)).cast("bigint").alias("n"),
@@ -278,6 +292,7 @@ def daily_spread_top_damage_cities(summary: DataFrame, current: DataFrame, k: in
 def damage_target_profile(features: DataFrame) -> DataFrame:
     """Zero and positive damage rows, maximum and interpolated median damage."""
     d = F.col("disaster_damage_usd")
+    features = checkpointed(features.select("disaster_damage_usd"))
     counts = scalar_row(features.agg(F.count(F.lit(1)).alias("n_rows"), F.count_if(d == 0).alias("n_zero"),
                                      F.count_if(d > 0).alias("n_positive"), F.max(d).alias("max_damage_usd")))
     med = exact_median(features, "disaster_damage_usd").collect()

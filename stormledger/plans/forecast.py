@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from stormledger.operators import features as feat
 from stormledger.operators import forecast as fc
+from stormledger.operators.lineage import checkpointed
 from stormledger.operators.quantiles import exact_quantiles
 from stormledger.operators.risk import _ranked_top
 from stormledger.plans import inputs
@@ -21,7 +22,10 @@ log = logging.getLogger("stormledger")
 
 
 def _fixed_components(spark: SparkSession, data_dir: str) -> DataFrame:
-    return fc.ets_components(feat.monthly_mean(inputs.current_weather(spark, data_dir)), fc.FIXED_PARAMS)
+    """Components with the fixed parameters, checkpointed: forecasts and summaries read them
+    several times, and the per-city recursion should run once."""
+    return checkpointed(fc.ets_components(feat.monthly_mean(inputs.current_weather(spark, data_dir)),
+                                          fc.FIXED_PARAMS))
 
 
 def ets_monthly_components(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,13 +47,13 @@ def fixed_param_temp_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
 def yearly_fit_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Actual, fitted and forecast yearly means per city."""
     current = inputs.current_weather(spark, data_dir)
-    comp = fc.ets_components(feat.monthly_mean(current), fc.FIXED_PARAMS)
+    comp = _fixed_components(spark, data_dir)
     return fc.yearly_fit_report(current, comp, fc.ets_forecast(comp))
 
 
 def fitted_temp_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-city forecast table with least-squares parameters (not stored)."""
-    comp = fc.ets_components(feat.monthly_mean(inputs.current_weather(spark, data_dir)))
+    comp = checkpointed(fc.ets_components(feat.monthly_mean(inputs.current_weather(spark, data_dir))))
     return fc.forecast_table(comp, fc.ets_forecast(comp))
 
 
@@ -60,8 +64,8 @@ def build_temp_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     logged and skipped.  Implausible fits are kept and listed.
     """
     current = inputs.current_weather(spark, data_dir)
-    monthly = feat.monthly_mean(current)
-    comp = fc.ets_components(monthly)
+    monthly = checkpointed(feat.monthly_mean(current))
+    comp = checkpointed(fc.ets_components(monthly))
     table = replace_table(fc.forecast_table(comp, fc.ets_forecast(comp)),
                           os.path.join(warehouse_root(spark), "forecasts", "city_temp_forecasts"))
     skipped = monthly.select("city").distinct().join(table.select("city"), "city", "left_anti").count()

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stormledger.operators.joins import broadcast_if_bounded
+from stormledger.operators.joins import broadcast_dimension
 
 # Disaster subgroups kept as climate-related.
 CLIMATE_SUBGROUPS = ["Climatological", "Meteorological", "Hydrological"]
@@ -50,7 +50,7 @@ def load_disasters(sheet: DataFrame, codes: DataFrame, years: tuple[int, int] =
     """
     subgroups = subgroups or CLIMATE_SUBGROUPS
     lo, hi = years
-    coded = broadcast_if_bounded(codes.select(F.col("iso3").alias("iso")).distinct())
+    coded = broadcast_dimension(codes.select(F.col("iso3").alias("iso")).distinct())
     kept = (with_numeric_year(sheet)
             .where(F.col("year").between(lo, hi))
             .where(F.col("disaster_subroup").isin(*subgroups))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stormledger import schemas
-from stormledger.operators.joins import broadcast_if_bounded
+from stormledger.operators.joins import broadcast_dimension
 from stormledger.sources.weather import latest_per_key
 
 # Indicator codes of GDP in current US dollars and of total population.
@@ -48,7 +48,7 @@ def land_indicators(records: DataFrame, codes: DataFrame) -> DataFrame:
     wide = (wanted.groupBy("iso3", "year")
             .agg(F.max(F.when(F.col("indicator") == GDP_CODE, F.col("value"))).alias("gdp_current_usd"),
                  F.max(F.when(F.col("indicator") == POPULATION_CODE, F.col("value"))).alias("population")))
-    names = broadcast_if_bounded(codes.select("iso3", "country"))
+    names = broadcast_dimension(codes.select("iso3", "country"))
     return wide.join(names, "iso3", "inner").select("country", "iso3", "year", "gdp_current_usd", "population")
 
 
@@ -66,12 +66,12 @@ def countries_missing_indicators(cities: DataFrame, codes: DataFrame, indicators
     """Countries of listed cities with no indicator row; uncoded ones are always missing."""
     wanted = cities.select("country").distinct()
     have = indicators.select("country").distinct()
-    coded = broadcast_if_bounded(codes.select("country", "iso3"))
+    coded = broadcast_dimension(codes.select("country", "iso3"))
     return wanted.join(have, "country", "left_anti").join(coded, "country", "left").select("country", "iso3")
 
 
 def unmapped_countries(cities: DataFrame, codes: DataFrame) -> DataFrame:
     """Countries of listed cities without a code, with their number of cities."""
-    coded = broadcast_if_bounded(codes.select("country"))
+    coded = broadcast_dimension(codes.select("country"))
     return (cities.join(coded, "country", "left_anti")
             .groupBy("country").agg(F.count(F.lit(1)).alias("city_count")))

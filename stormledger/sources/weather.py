@@ -12,12 +12,13 @@ arrays.  They are validated, exploded to one row per day in the JVM
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stormledger import schemas
 from stormledger.functions.scalars import city_slug
-from stormledger.operators.joins import broadcast_if_bounded, scalar_row
+from stormledger.operators.joins import scalar_row
+from stormledger.operators.lineage import checkpointed
 
 MEASURES = schemas.WEATHER_MEASURES
 DAILY_ARRAYS = ["time", *MEASURES]
@@ -29,21 +30,20 @@ REJECT_REASONS = ["http_status", "no_body", "bad_json", "no_daily", "ragged"]
 
 def latest_per_key(df: DataFrame, keys: list[str], order: str = "fetched_at",
                    prepartition: str | None = None) -> DataFrame:
-    """Per key, the row with the greatest ``order`` value.
-
-    One hash aggregate: every non-key column is taken with ``max_by`` against
-    the ordering column, so a null measure of the winning row stays null.
-    Rows tied on the key and the ordering column are identical by contract,
-    so the result does not depend on which tied row wins.  With
-    ``prepartition`` the rows are first hash-partitioned on that column,
-    which later per-key windows and aggregates reuse without a new shuffle.
+    """Per key, the whole row with the greatest ``order`` value.
+
+    A ``row_number`` window over the key, latest first, keeps the winning
+    row intact (a null measure of that row stays null).  Rows tied on the key
+    and the ordering column are identical by contract, so the result does
+    not depend on which tied row wins.  With ``prepartition`` the rows are
+    first hash-partitioned on that column; later windows and aggregates keyed
+    by it reuse the partitioning, and windows ordered by the key reuse the
+    sort, without a new shuffle.
     """
     if prepartition:
         df = df.repartition(prepartition)
-    others = [c for c in df.columns if c not in keys]
-    aggs = [F.max_by(F.col(c), F.col(order)).alias(c) if c != order else F.max(order).alias(order)
-            for c in others]
-    return df.groupBy(*keys).agg(*aggs).select(*df.columns)
+    w = Window.partitionBy(*keys).orderBy(F.col(order).desc())
+    return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
 
 def current_readings(weather: DataFrame) -> DataFrame:
@@ -113,14 +113,15 @@ def explode_payloads(valid: DataFrame, cities: DataFrame) -> DataFrame:
 
     Country, lat and lon come from the city list (the request), never from
     the response's grid cell; responses of unlisted cities drop out.  The
-    city list is a dimension, broadcast only after its size is checked.
+    city list grows with the data, so the planner chooses the join from its
+    size (adaptive execution broadcasts it only while it is small).
     """
     d = F.col("_daily")
     zipped = F.arrays_zip(*[d.getField(a).alias(a) for a in DAILY_ARRAYS])
     rows = (valid.select("city", "fetched_at", F.inline(zipped))
             .withColumn("date", F.try_to_date(F.col("time"), "yyyy-MM-dd"))
             .drop("time"))
-    listed = broadcast_if_bounded(cities.select("city", "country", "lat", "lon"))
+    listed = cities.select("city", "country", "lat", "lon")
     return rows.join(listed, "city", "inner").select(*WEATHER_COLUMNS)
 
 
@@ -187,7 +188,6 @@ def city_locations(weather: DataFrame) -> DataFrame:
 
 def city_storage_keys(cities: DataFrame) -> DataFrame:
     """Storage key per listed city, flagging keys that several cities share."""
-    from pyspark.sql import Window
     keyed = cities.select("city", city_slug(F.col("city")).alias("slug"))
     shared = F.count(F.lit(1)).over(Window.partitionBy("slug")) > 1
     return keyed.withColumn("shared", shared)
@@ -195,7 +195,7 @@ def city_storage_keys(cities: DataFrame) -> DataFrame:
 
 def weather_row_counts(weather: DataFrame) -> DataFrame:
     """Stored rows per city beside the largest count of any city."""
-    counts = weather.groupBy("city").agg(F.count(F.lit(1)).alias("n_rows"))
+    counts = checkpointed(weather.groupBy("city").agg(F.count(F.lit(1)).alias("n_rows")))
     top = scalar_row(counts.agg(F.max("n_rows").alias("max_rows")))["max_rows"]
     return (counts.withColumn("max_rows", F.lit(top).cast("bigint"))
             .withColumn("consistent", F.col("n_rows") == F.col("max_rows")))

@@ -25,6 +25,7 @@ def spark():
     session = (SparkSession.builder.master("local[4]")
                .appName("stormledger-tests")
                .config("spark.ui.enabled", "false")
+               .config("spark.ui.showConsoleProgress", "false")
                .config("spark.sql.shuffle.partitions", "8")
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.sql.adaptive.enabled", "true")
