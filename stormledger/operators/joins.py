@@ -1,26 +1,10 @@
-"""Join helpers: broadcasting only sides whose size has been checked."""
+"""Join helpers: broadcasting only bounded dimensions, and reading one-row aggregates."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest row count a dimension may have to be broadcast.  Country lists,
-# indicator years and per-group statistics stay far below it; a side above
-# it is joined by a shuffle chosen by the planner instead.
-BROADCAST_ROW_LIMIT = 200_000
-
-
-def broadcast_if_bounded(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``df`` for broadcast only when it holds at most ``max_rows`` rows.
-
-    The check runs a bounded job (``limit(max_rows + 1)``); beyond the limit
-    the side is returned unmarked and the planner picks a shuffle join (or
-    adaptive execution converts it once real sizes are known).
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
 
 def broadcast_dimension(df: DataFrame) -> DataFrame:
     """Broadcast a dimension bounded by a fixed domain, not by the data.

@@ -17,7 +17,6 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stormledger.operators.joins import broadcast_if_bounded
 from stormledger.session import checkpoint_root
 
 
@@ -25,7 +24,8 @@ def ranked(df: DataFrame, order: list[str], by: list[str] | None = None) -> tupl
     """Number rows 0, 1, ... in ascending ``order`` within each ``by`` group.
 
     Returns the rows with ``_rank`` and ``_n`` (the group size) and a small
-    table of group sizes.  Rows equal in all order columns get consecutive
+    table of group sizes.  ``by`` must have few distinct values (years,
+    classes): groups themselves may be arbitrarily large.  Rows equal in all order columns get consecutive
     ranks in an arbitrary order, so order on a unique key when the
     assignment itself matters.
     """
@@ -41,10 +41,11 @@ def ranked(df: DataFrame, order: list[str], by: list[str] | None = None) -> tupl
     whole = Window.partitionBy(*by) if by else Window.partitionBy()
     blocks = (blocks.withColumn("_off", F.coalesce(F.sum("_c").over(before), F.lit(0)))
               .withColumn("_n", F.sum("_c").over(whole)))
-    # One row per (partition, group) pair: at most partitions + groups rows.
+    # One row per (partition, group) pair: at most partitions + groups rows,
+    # and callers group by a handful of years or classes at most.
     n_by = ["_pid", *by]
     renamed = {c: f"_b{i}" for i, c in enumerate(n_by)}
-    small = broadcast_if_bounded(blocks.select(*[F.col(c).alias(renamed[c]) for c in n_by],
+    small = F.broadcast(blocks.select(*[F.col(c).alias(renamed[c]) for c in n_by],
                                                "_off", "_first", "_n"))
     on = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(renamed[c])) for c in n_by])
     out = (numbered.join(small, on)
@@ -64,9 +65,9 @@ def _pick(df: DataFrame, value: str, targets: dict[str, tuple], by: list[str]) -
              for name, (lo, hi, frac) in ((k, f(F.col("_n"))) for k, f in targets.items())]
     wanted = sizes.select(*by, "_n", F.explode(F.array(*specs)).alias("t")).select(*by, "_n", "t.*")
     ranks = wanted.select(*by, F.explode(F.array_distinct(F.array("lo", "hi"))).alias("_rank"))
-    ranks = broadcast_if_bounded(ranks.distinct())
+    ranks = F.broadcast(ranks.distinct())  # two ranks per quantile and group
     hits = rows.join(ranks, [*by, "_rank"] if by else ["_rank"], "left_semi").select(*by, "_rank", "_v")
-    hits = broadcast_if_bounded(hits)
+    hits = F.broadcast(hits)  # one row per wanted rank
     lo_v = hits.select(*by, F.col("_rank").alias("lo"), F.col("_v").alias("_lo_v"))
     hi_v = hits.select(*by, F.col("_rank").alias("hi"), F.col("_v").alias("_hi_v"))
     got = (wanted.join(lo_v, [*by, "lo"], "left").join(hi_v, [*by, "hi"], "left")
