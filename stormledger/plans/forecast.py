@@ -14,6 +14,7 @@ from stormledger.operators.lineage import checkpointed
 from stormledger.operators.quantiles import exact_quantiles
 from stormledger.operators.risk import _ranked_top
 from stormledger.plans import inputs
+from stormledger.plans.features import CURRENT_READINGS_SQL
 from stormledger.session import warehouse_root
 from stormledger.sources.tables import replace_table
 from stormledger.sources.weather import city_locations
@@ -21,6 +22,65 @@ from stormledger.sources.weather import city_locations
 log = logging.getLogger("stormledger")
 
 
+def _ets_statement() -> str:
+    """DuckDB statement of the fixed-parameter recursion, as a recursive query over months."""
+    a, b, g, p = (fc.FIXED_PARAMS[k] for k in ("alpha", "beta", "gamma", "phi"))
+    s1 = "r.s[1]"
+    damped = f"(r.l + {p} * r.b)"
+    yv = f"coalesce(m.mean_temp, {damped} + {s1})"
+    lnew = f"({a} * ({yv} - {s1}) + {1 - a} * {damped})"
+    bnew = f"({b} * ({lnew} - r.l) + {1 - b} * {p} * r.b)"
+    snew = f"({g} * ({yv} - {damped}) + {1 - g} * {s1})"
+    return f"""WITH RECURSIVE {CURRENT_READINGS_SQL},
+mm AS (SELECT city, CAST(date_trunc('month', date) AS DATE) AS month, avg(temperature_2m_mean) AS mean_temp
+       FROM current GROUP BY 1, 2),
+spans AS (SELECT city, min(month) AS f, max(month) AS l FROM mm GROUP BY city),
+spine AS (SELECT city, CAST(unnest(generate_series(f, l, INTERVAL 1 MONTH)) AS DATE) AS month FROM spans),
+monthly AS (SELECT s.city, s.month, mm.mean_temp, row_number() OVER (PARTITION BY s.city ORDER BY s.month) AS t
+            FROM spine s LEFT JOIN mm ON mm.city = s.city AND mm.month = s.month),
+init AS (SELECT city, avg(mean_temp) FILTER (WHERE t <= 12) AS l0,
+                (avg(mean_temp) FILTER (WHERE t BETWEEN 13 AND 24) - avg(mean_temp) FILTER (WHERE t <= 12)) / 12 AS b0,
+                list(mean_temp ORDER BY t) FILTER (WHERE t <= 12) AS y12
+         FROM monthly GROUP BY city
+         HAVING count(*) >= 24 AND count(mean_temp) FILTER (WHERE t <= 24) = 24),
+rec AS (
+  SELECT city, 0 AS t, l0 AS l, b0 AS b, list_transform(y12, lambda v: v - l0) AS s,
+         CAST(NULL AS DOUBLE) AS fitted, CAST(NULL AS DOUBLE) AS season FROM init
+  UNION ALL
+  SELECT r.city, r.t + 1, {lnew}, {bnew}, list_append(r.s[2:], {snew}), {damped} + {s1}, {snew}
+  FROM rec r JOIN monthly m ON m.city = r.city AND m.t = r.t + 1),
+comp AS (SELECT m.city, m.month, m.t, m.mean_temp AS y, r.fitted, r.l AS level, r.b AS trend, r.season, r.s
+         FROM rec r JOIN monthly m ON m.city = r.city AND m.t = r.t WHERE r.t >= 1),
+last AS (SELECT * FROM comp WHERE (city, t) IN (SELECT city, max(t) FROM comp GROUP BY city)),
+fc AS (SELECT city, CAST(month + INTERVAL (h) MONTH AS DATE) AS month, CAST(h AS INTEGER) AS horizon,
+              level + {p} * (1 - pow({p}, h)) / (1 - {p}) * trend + s[1 + (h - 1) % 12] AS forecast
+       FROM last, range(1, 25) hs(h))"""
+
+
+ETS_MONTHLY_COMPONENTS_SQL = _ets_statement() + " SELECT city, month, y, fitted, level, trend, season FROM comp"
+ETS_MONTHLY_FORECAST_SQL = _ets_statement() + " SELECT city, month, horizon, forecast FROM fc"
+FIXED_PARAM_TEMP_FORECASTS_SQL = _ets_statement() + f"""
+SELECT c.city, f.y1 AS avg_temp_forecast_year1, f.y2 AS avg_temp_forecast_year2,
+       (c.l_last - c.l_first) / (date_diff('day', c.m_first, c.m_last) / 365.25) * 10 AS warming_trend_c_per_decade,
+       {fc.FIXED_PARAMS["alpha"]} AS alpha_level, {fc.FIXED_PARAMS["beta"]} AS beta_trend,
+       {fc.FIXED_PARAMS["gamma"]} AS gamma_seasonal, {fc.FIXED_PARAMS["phi"]} AS phi_damping,
+       coalesce(f.missing = 0 AND f.lo >= c.y_lo - 2 AND f.hi <= c.y_hi + 2, false) AS is_plausible
+FROM (SELECT city, arg_min(level, t) AS l_first, arg_max(level, t) AS l_last, min(month) AS m_first,
+             max(month) AS m_last, min(y) AS y_lo, max(y) AS y_hi FROM comp GROUP BY city) c
+JOIN (SELECT city, avg(forecast) FILTER (WHERE horizon <= 12) AS y1, avg(forecast) FILTER (WHERE horizon > 12) AS y2,
+             min(forecast) AS lo, max(forecast) AS hi, count(*) FILTER (WHERE forecast IS NULL) AS missing
+      FROM fc GROUP BY city) f ON f.city = c.city"""
+YEARLY_FIT_REPORT_SQL = _ets_statement() + """,
+a AS (SELECT city, CAST(year(date) AS INTEGER) AS year, avg(temperature_2m_mean) AS actual_mean FROM current
+      WHERE city IN (SELECT city FROM comp) GROUP BY 1, 2),
+fi AS (SELECT city, CAST(year(month) AS INTEGER) AS year, avg(fitted) AS fitted_mean FROM comp GROUP BY 1, 2),
+fo AS (SELECT city, CAST(year(month) AS INTEGER) AS year, avg(forecast) AS forecast_mean FROM fc GROUP BY 1, 2)
+SELECT coalesce(a.city, fi.city, fo.city) AS city, coalesce(a.year, fi.year, fo.year) AS year,
+       actual_mean, fitted_mean, forecast_mean
+FROM a FULL JOIN fi ON fi.city = a.city AND fi.year = a.year
+FULL JOIN fo ON fo.city = coalesce(a.city, fi.city) AND fo.year = coalesce(a.year, fi.year)"""
+
+
 def _fixed_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Components with the fixed parameters, checkpointed: forecasts and summaries read them
     several times, and the per-city recursion should run once."""

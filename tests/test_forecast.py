@@ -76,3 +76,20 @@ def test_seasonal_trend_model_recovers_trend(spark):
     assert fitted < 0.2
     change = fc.trend_change(model).select("trend_change_c_per_decade").first()[0]
     assert change == pytest.approx(0.002 * 3652.5, rel=0.15)
+
+
+FORECAST_CASES = [
+    ("components", "ets_monthly_components", "ETS_MONTHLY_COMPONENTS_SQL"),
+    ("forecast", "ets_monthly_forecast", "ETS_MONTHLY_FORECAST_SQL"),
+    ("table", "fixed_param_temp_forecasts", "FIXED_PARAM_TEMP_FORECASTS_SQL"),
+    ("yearly", "yearly_fit_report", "YEARLY_FIT_REPORT_SQL"),
+]
+
+
+@pytest.mark.parametrize("name,job,sql", FORECAST_CASES, ids=[c[0] for c in FORECAST_CASES])
+@pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
+def test_fixed_parameter_jobs_match_recursive_sql(spark, request, which, name, job, sql):
+    from stormledger.plans import forecast as pf
+
+    from conftest import check_against_sql
+    check_against_sql(spark, request.getfixturevalue(which), getattr(pf, job), getattr(pf, sql), rel=1e-6)
