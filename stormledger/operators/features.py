@@ -8,7 +8,7 @@ of a country carries the same values.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stormledger import schemas
@@ -78,15 +78,22 @@ def monthly_mean(current: DataFrame, value: str = "temperature_2m_mean") -> Data
 
     Every month from the city's first to its last month with a reading is
     present; months without readings hold a null mean and a count of 0.
-    The month spine is generated per city from its own span, so it grows
-    with the cities, never with a global calendar.
+    Each month row also emits the empty months since the previous one (a
+    lag over the city's months), so gaps are filled in the same pass and
+    within the city partitioning: no calendar spine and no join.
     """
     months = (current.groupBy("city", month_start(F.col("date")).alias("month"))
               .agg(F.avg(value).alias("mean_temp"), F.count(value).alias("n_days")))
-    spans = months.groupBy("city").agg(F.min("month").alias("_first"), F.max("month").alias("_last"))
-    spine = spans.select("city", F.explode(F.sequence("_first", "_last", F.expr("INTERVAL 1 MONTH"))).alias("month"))
-    return (spine.join(months, ["city", "month"], "left")
-            .select("city", "month", "mean_temp", F.coalesce("n_days", F.lit(0).cast("bigint")).alias("n_days")))
+    prev = F.lag("month").over(Window.partitionBy("city").orderBy("month"))
+    gap = F.when(F.col("_prev").isNotNull() & (F.add_months(F.col("_prev"), 1) < F.col("month")),
+                 F.sequence(F.add_months(F.col("_prev"), 1), F.add_months(F.col("month"), -1),
+                            F.expr("INTERVAL 1 MONTH"))).otherwise(F.array().cast("array<date>"))
+    empty = F.transform(gap, lambda m: F.struct(m.alias("month"), F.lit(None).cast("double").alias("mean_temp"),
+                                                 F.lit(0).cast("bigint").alias("n_days")))
+    this = F.array(F.struct(F.col("month"), F.col("mean_temp"), F.col("n_days")))
+    return (months.withColumn("_prev", prev)
+            .select("city", F.inline(F.concat(empty, this)))
+            .select("city", "month", "mean_temp", "n_days"))
 
 
 def yearly_mean(current: DataFrame, value: str = "temperature_2m_mean") -> DataFrame:
