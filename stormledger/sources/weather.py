@@ -46,15 +46,30 @@ def latest_per_key(df: DataFrame, keys: list[str], order: str = "fetched_at",
     return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
 
+def collapse_copies(weather: DataFrame) -> DataFrame:
+    """One row per distinct (city, date, fetched_at, country, lat, lon) landing.
+
+    Rows equal in city, date and fetched_at are identical copies, so any
+    aggregate of a measure returns the copies' common value (``max`` keeps a
+    shared null null).  The hash aggregate combines copies map side, before
+    any shuffle, so a group of copies holding a large share of all rows
+    never reaches one task.
+    """
+    return (weather.groupBy("city", "date", "fetched_at", "country", "lat", "lon")
+            .agg(*[F.max(m).alias(m) for m in MEASURES])
+            .select(*WEATHER_COLUMNS))
+
+
 def current_readings(weather: DataFrame) -> DataFrame:
     """The current reading of every stored city-day.
 
-    Partitioned by city once; per-city aggregates and windows downstream
-    (yearly features, leave-one-out baselines, lags) reuse that partitioning.
-    A city's row count is bounded by the calendar span, so no city key can
-    grow with the data.
+    Copies are collapsed map side first; the remaining rows are partitioned
+    by city once, and per-city aggregates and windows downstream (yearly
+    features, leave-one-out baselines, lags) reuse that partitioning.  A
+    city's rows are bounded by the calendar and its landings, so no city
+    key grows with the data.
     """
-    return latest_per_key(weather, ["city", "date"], prepartition="city")
+    return latest_per_key(collapse_copies(weather), ["city", "date"], prepartition="city")
 
 
 def consolidate_weather(spark, path: str) -> DataFrame:
@@ -97,10 +112,15 @@ def classify_payloads(payloads: DataFrame) -> DataFrame:
 
 
 def rejected_weather_payloads(payloads: DataFrame) -> DataFrame:
-    """Quarantine: distinct invalid responses with the first reason that applies."""
-    return (classify_payloads(payloads.dropDuplicates())
+    """Quarantine: distinct invalid responses with the first reason that applies.
+
+    Copies share city and fetched_at, so the reason is found before
+    deduplication and only the small quarantine rows are shuffled.
+    """
+    return (classify_payloads(payloads)
             .where(F.col("reason").isNotNull())
-            .select("city", "fetched_at", "http_status", "reason"))
+            .select("city", "fetched_at", "http_status", "reason")
+            .dropDuplicates())
 
 
 def valid_payloads(payloads: DataFrame) -> DataFrame:
@@ -127,7 +147,7 @@ def explode_payloads(valid: DataFrame, cities: DataFrame) -> DataFrame:
 
 def latest_valid_payload_per_city(payloads: DataFrame) -> DataFrame:
     """Per city, its valid response with the latest ``fetched_at``."""
-    v = valid_payloads(payloads.dropDuplicates(["city", "fetched_at"]))
+    v = valid_payloads(payloads)
     return latest_per_key(v.select("city", "fetched_at", "_daily"), ["city"])
 
 
@@ -162,10 +182,12 @@ def upsert_weather(stored: DataFrame, payloads: DataFrame, cities: DataFrame) ->
 
     A stored day absent from the responses keeps its row; a response day
     missing from storage is added.  The winning row's nulls stay null.
+    Repeated responses expand to identical rows, which collapse with the
+    stored copies before the shuffle, so bodies are never shuffled.
     Merging the result again with the same responses changes nothing.
     """
-    fresh = explode_payloads(valid_payloads(payloads.dropDuplicates(["city", "fetched_at"])), cities)
-    both = stored.select(*WEATHER_COLUMNS).unionByName(fresh)
+    fresh = explode_payloads(valid_payloads(payloads), cities)
+    both = collapse_copies(stored.select(*WEATHER_COLUMNS).unionByName(fresh))
     return latest_per_key(both, ["city", "date"], prepartition="city")
 
 
