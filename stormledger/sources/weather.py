@@ -28,48 +28,51 @@ WEATHER_COLUMNS = [f.name for f in schemas.WEATHER_DAILY.fields]
 REJECT_REASONS = ["http_status", "no_body", "bad_json", "no_daily", "ragged"]
 
 
-def latest_per_key(df: DataFrame, keys: list[str], order: str = "fetched_at",
-                   prepartition: str | None = None) -> DataFrame:
+def latest_per_key(df: DataFrame, keys: list[str], order: str = "fetched_at") -> DataFrame:
     """Per key, the whole row with the greatest ``order`` value.
 
-    A ``row_number`` window over the key, latest first, keeps the winning
-    row intact (a null measure of that row stays null).  Rows tied on the key
-    and the ordering column are identical by contract, so the result does
-    not depend on which tied row wins.  With ``prepartition`` the rows are
-    first hash-partitioned on that column; later windows and aggregates keyed
-    by it reuse the partitioning, and windows ordered by the key reuse the
-    sort, without a new shuffle.
+    A ``row_number`` window over the key, latest first, keeps the winning row
+    intact; used for landed responses, where one key holds a handful of
+    fetches.  Rows tied on the key and the ordering column are identical by
+    contract, so the result does not depend on which tied row wins.
     """
-    if prepartition:
-        df = df.repartition(prepartition)
     w = Window.partitionBy(*keys).orderBy(F.col(order).desc())
     return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
 
-def collapse_copies(weather: DataFrame) -> DataFrame:
-    """One row per distinct (city, date, fetched_at, country, lat, lon) landing.
+def _country_ids(weather: DataFrame) -> DataFrame:
+    """Dense integer ids of the countries present, so aggregation buffers stay fixed-width.
 
-    Rows equal in city, date and fetched_at are identical copies, so any
-    aggregate of a measure returns the copies' common value (``max`` keeps a
-    shared null null).  The hash aggregate combines copies map side, before
-    any shuffle, so a group of copies holding a large share of all rows
-    never reaches one task.
+    Countries come from a fixed list of about two hundred names, so the
+    table is broadcast and numbering it in one task is harmless.
     """
-    return (weather.groupBy("city", "date", "fetched_at", "country", "lat", "lon")
-            .agg(*[F.max(m).alias(m) for m in MEASURES])
-            .select(*WEATHER_COLUMNS))
+    names = weather.select("country").distinct()
+    return F.broadcast(names.withColumn("_cid", F.row_number().over(Window.orderBy("country"))))
 
 
-def current_readings(weather: DataFrame) -> DataFrame:
-    """The current reading of every stored city-day.
+def latest_readings(rows: DataFrame) -> DataFrame:
+    """Per city and date, the values of the row with the greatest ``fetched_at``.
 
-    Copies are collapsed map side first; the remaining rows are partitioned
-    by city once, and per-city aggregates and windows downstream (yearly
-    features, leave-one-out baselines, lags) reuse that partitioning.  A
-    city's rows are bounded by the calendar and its landings, so no city
-    key grows with the data.
+    One hash aggregate keyed by (city, date): every value is taken with
+    ``max_by`` against ``fetched_at``, so a null measure of the winning row
+    stays null, and copies (equal in city, date and fetched_at, hence
+    identical) give the same answer whichever wins.  The aggregate combines
+    map side, before the shuffle, so neither a group of copies nor a
+    much-revised city-day can load one task.  The country travels as a
+    dense integer id and is decoded afterwards.
     """
-    return latest_per_key(collapse_copies(weather), ["city", "date"], prepartition="city")
+    ids = _country_ids(rows)
+    coded = rows.join(ids, "country")
+    by = F.col("fetched_at")
+    latest = (coded.groupBy("city", "date")
+              .agg(F.max(by).alias("fetched_at"), F.max_by("_cid", by).alias("_cid"),
+                   *[F.max_by(c, by).alias(c) for c in ["lat", "lon", *MEASURES]]))
+    return latest.join(ids, "_cid").select(*WEATHER_COLUMNS)
+
+
+def current_readings(weather: DataFrame) -> DataFrame:
+    """The current reading of every stored city-day (see :func:`latest_readings`)."""
+    return latest_readings(weather)
 
 
 def consolidate_weather(spark, path: str) -> DataFrame:
@@ -182,13 +185,12 @@ def upsert_weather(stored: DataFrame, payloads: DataFrame, cities: DataFrame) ->
 
     A stored day absent from the responses keeps its row; a response day
     missing from storage is added.  The winning row's nulls stay null.
-    Repeated responses expand to identical rows, which collapse with the
-    stored copies before the shuffle, so bodies are never shuffled.
+    Repeated responses expand to identical rows, which combine map side
+    with the stored copies, so response bodies are never shuffled.
     Merging the result again with the same responses changes nothing.
     """
     fresh = explode_payloads(valid_payloads(payloads), cities)
-    both = collapse_copies(stored.select(*WEATHER_COLUMNS).unionByName(fresh))
-    return latest_per_key(both, ["city", "date"], prepartition="city")
+    return latest_readings(stored.select(*WEATHER_COLUMNS).unionByName(fresh))
 
 
 def conflicting_weather_days(weather: DataFrame) -> DataFrame:
