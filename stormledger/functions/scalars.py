@@ -50,3 +50,18 @@ def billions(usd: Column, digits: int | None = None) -> Column:
 def signed_trend_text(trend: Column, digits: int = 1) -> Column:
     """A trend as signed text, for example ``+0.4``."""
     return F.format_string(f"%+.{digits}f", trend)
+
+
+def percent_text(ratio_pct: Column, digits: int = 2) -> Column:
+    """A percentage for display, for example ``0.04%``."""
+    return F.concat(F.format_number(ratio_pct, digits), F.lit("%"))
+
+
+def thousands_text(x: Column) -> Column:
+    """A count with thousands separators, for example ``12,345``."""
+    return F.format_number(x.cast("double"), 0)
+
+
+def billions_text(usd: Column, digits: int = 2) -> Column:
+    """Dollars in billions for display, for example ``$3.43B``."""
+    return F.concat(F.lit("$"), F.format_number(usd / F.lit(1e9), digits), F.lit("B"))

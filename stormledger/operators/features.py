@@ -114,3 +114,8 @@ def monthly_coverage(current: DataFrame, min_months: int = 24) -> DataFrame:
             .withColumn("months_missing", span - F.col("months_with_data"))
             .withColumn("forecastable", span >= min_months)
             .select("city", "first_month", "last_month", "months_with_data", "months_missing", "forecastable"))
+
+
+def select_series(current: DataFrame, city: str, value: str = "temperature_2m_mean") -> DataFrame:
+    """One city's dates and values in date order; the city filter reaches the Parquet scan."""
+    return current.where(F.col("city") == F.lit(city)).select("date", value).orderBy("date")

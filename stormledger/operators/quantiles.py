@@ -1,9 +1,10 @@
-"""Exact order statistics without gathering a group into one task.
+"""Exact order statistics without gathering an unbounded group into one task.
 
 ``percentile`` and ``median`` keep every value of a group in one aggregation
 buffer, which is fine for groups bounded by the calendar (one city's days)
 but not for groups that grow with the data (all cities, all city-years).
-Here values are sorted globally by (group, value) with range partitioning,
+Inputs up to a checked size are still sorted in one buffer per group; larger
+ones are sorted globally by (group, value) with range partitioning,
 so one group may span many tasks; each row's rank is its position inside
 its partition plus the number of rows of the same group in earlier
 partitions.  The sorted, numbered rows are checkpointed to the shared
@@ -56,10 +57,37 @@ def ranked(df: DataFrame, order: list[str], by: list[str] | None = None) -> tupl
     return out, sizes
 
 
+# Up to this many values in all, each group's values are sorted inside one
+# aggregation buffer (8 bytes a value); beyond it the distributed ranking runs.
+IN_TASK_LIMIT = 1_000_000
+
+
+def _pick_in_task(vals: DataFrame, targets: dict, by: list[str]) -> DataFrame:
+    arr = vals.groupBy(*by).agg(F.sort_array(F.collect_list("_v")).alias("_a"))
+    n = F.size("_a")
+    cols = []
+    for name, spec in targets.items():
+        lo, hi, frac = spec(n)
+        lo_v, hi_v = F.element_at("_a", (lo + 1).cast("int")), F.element_at("_a", (hi + 1).cast("int"))
+        cols.append((lo_v + (hi_v - lo_v) * frac).alias(name))
+    return arr.select(*by, n.cast("bigint").alias("n"), *cols)
+
+
 def _pick(df: DataFrame, value: str, targets: dict[str, tuple], by: list[str]) -> DataFrame:
     """Values at target positions.  ``targets`` maps an output name to a function of
-    the group size column returning (lower rank, upper rank, fraction)."""
+    the group size column returning (lower rank, upper rank, fraction).
+
+    The number of values is checked first: a bounded input is sorted per
+    group in one aggregation buffer, a larger one is ranked by a distributed
+    sort so that no task holds a whole group.
+    """
     vals = df.where(F.col(value).isNotNull() & ~F.isnan(F.col(value))).select(*by, F.col(value).alias("_v"))
+    if vals.limit(IN_TASK_LIMIT + 1).count() <= IN_TASK_LIMIT:
+        return _pick_in_task(vals, targets, by)
+    return _pick_ranked(vals, targets, by)
+
+
+def _pick_ranked(vals: DataFrame, targets: dict, by: list[str]) -> DataFrame:
     rows, sizes = ranked(vals, ["_v"], by)
     specs = [F.struct(F.lit(name).alias("name"), lo.alias("lo"), hi.alias("hi"), frac.alias("frac"))
              for name, (lo, hi, frac) in ((k, f(F.col("_n"))) for k, f in targets.items())]

@@ -8,6 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stormledger.operators.lineage import checkpointed
 from stormledger.plans import inputs
 from stormledger.session import warehouse_root
 from stormledger.sources import disasters as dis
@@ -125,10 +126,12 @@ def run_weather_landing(spark: SparkSession, payloads_path: str, cities_path: st
                         quarantine_path: str) -> DataFrame:
     """Land responses into the store at ``store_path``, one folder per city.
 
-    Invalid responses are written to ``quarantine_path`` with their reason.
-    Pending cities are computed against the store itself, so a rerun or a
-    restart after a stop appends nothing already written.  Returns the rows
-    this run appended.
+    Invalid responses are added to ``quarantine_path`` (a new version folder
+    per run) with their reason.  Pending cities are computed against the
+    store itself, so a rerun or a restart after a stop appends nothing
+    already written.  The rows are staged below the checkpoint folder before
+    the append, so the append writes exactly what was computed.  Returns the
+    rows this run appended.
     """
     payloads = spark.read.parquet(payloads_path)
     cities = spark.read.parquet(cities_path)
@@ -136,10 +139,8 @@ def run_weather_landing(spark: SparkSession, payloads_path: str, cities_path: st
         stored = wx.consolidate_weather(spark, store_path)
     except Exception:  # an empty or missing store: every listed city is pending
         stored = spark.createDataFrame([], wx.schemas.WEATHER_DAILY)
-    wx.rejected_weather_payloads(payloads).write.mode("overwrite").parquet(quarantine_path)
-    rows = wx.land_weather_payloads(payloads, cities, stored)
-    staged = os.path.join(quarantine_path + "_staged")
-    rows = replace_table(rows, staged)
+    replace_table(wx.rejected_weather_payloads(payloads), quarantine_path)
+    rows = checkpointed(wx.land_weather_payloads(payloads, cities, stored))
     wx.append_by_city(rows, store_path)
     log.info("landed %s daily rows", rows.count())
     return rows
@@ -173,14 +174,14 @@ def upsert_weather_refetch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_weather_upsert(spark: SparkSession, store_path: str, payloads_path: str, cities_path: str,
                        out_path: str, quarantine_path: str) -> DataFrame:
-    """Write the merged store to ``out_path`` and set invalid responses aside.
+    """Write the merged store as a new version of ``out_path`` and set invalid responses aside.
 
-    The output is a new table (never the one being read), so a failed run
-    leaves the previous store intact; merging again with the same responses
-    gives the same rows.
+    The output is a new version folder (never the table being read), so a
+    failed run leaves the previous store intact; merging again with the
+    same responses gives the same rows.
     """
     payloads = spark.read.parquet(payloads_path)
-    wx.rejected_weather_payloads(payloads).write.mode("overwrite").parquet(quarantine_path)
+    replace_table(wx.rejected_weather_payloads(payloads), quarantine_path)
     merged = wx.upsert_weather(wx.consolidate_weather(spark, store_path), payloads, spark.read.parquet(cities_path))
     return replace_table(merged, out_path, partition_by=None)
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stormledger import schemas
-from stormledger.functions.scalars import elevated, inverse_log_target, log_target
+from stormledger.functions.scalars import elevated, log_target
 from stormledger.operators import climatology as clim
 from stormledger.operators import models as ml
 from stormledger.operators import risk
@@ -80,9 +80,7 @@ def train_damage_regressor(spark: SparkSession, data_dir: str, trees: int = YEAR
         ml.save_model(model, model_path(spark, "damage_regressor"))
         _log_importances(model, DAMAGE_FEATURES, "damage")
         scored = model.transform(rows.where(F.col("is_test")))
-        misses = (scored.orderBy(F.col("target").desc(), F.col("city"), F.col("year")).limit(10)
-                  .select("city", "year", inverse_log_target(F.col("target")).alias("actual_usd"),
-                          inverse_log_target(F.col("prediction")).alias("predicted_usd")).collect())
+        misses = ml.largest_actuals(scored, "target", ["city", "year"]).collect()
         log.info("largest actual damages: %s", [tuple(r) for r in misses])
         return ml.regression_metrics(scored, "target").cache()
     finally:
@@ -106,9 +104,7 @@ def train_damage_ratio_regressor(spark: SparkSession, data_dir: str, trees: int
         ml.save_model(model, model_path(spark, "damage_ratio_regressor"))
         _log_importances(model, features, "damage ratio")
         scored = model.transform(rows.where(F.col("is_test")))
-        top = (scored.orderBy(F.col("log_damage_pct").desc(), F.col("city"), F.col("year")).limit(10)
-               .select("city", "year", inverse_log_target(F.col("log_damage_pct")).alias("actual_pct"),
-                       inverse_log_target(F.col("prediction")).alias("predicted_pct")).collect())
+        top = ml.largest_actuals(scored, "log_damage_pct", ["city", "year"]).collect()
         log.info("largest actual ratios: %s", [tuple(r) for r in top])
         return ml.regression_metrics(scored, "log_damage_pct").cache()
     finally:

@@ -23,6 +23,44 @@ COLUMNS = ["year", "country", "iso3", "disaster_group", "disaster_subgroup", "di
            "disaster_subtype", *COUNT_COLUMNS, *AMOUNT_COLUMNS]
 
 
+# Header of the disaster profile export, in file order, and the column each
+# becomes; the subgroup header is misspelt in the export itself.
+EXPORT_HEADERS = {
+    "Year": "year",
+    "Country": "country",
+    "ISO": "iso",
+    "Disaster Group": "disaster_group",
+    "Disaster Subroup": "disaster_subroup",
+    "Disaster Type": "disaster_type",
+    "Disaster Subtype": "disaster_subtype",
+    "Total Events": "total_events",
+    "Total Affected": "total_affected",
+    "Total Deaths": "total_deaths",
+    "Total Damage (USD, original)": "total_damage_usd_original",
+    "Total Damage (USD, adjusted)": "total_damage_usd_adjusted",
+    "CPI": "cpi",
+}
+
+
+def canonical_columns(df: DataFrame, mapping: dict[str, str] | None = None) -> DataFrame:
+    """Rename export headers to snake case; the correctly spelt subgroup header is accepted too."""
+    mapping = dict(mapping or EXPORT_HEADERS)
+    mapping.setdefault("Disaster Subgroup", "disaster_subroup")
+    return df.withColumnsRenamed({k: v for k, v in mapping.items() if k in df.columns})
+
+
+def read_disaster_sheet(spark, path: str) -> DataFrame:
+    """Read a CSV export of the disaster sheet as text columns with canonical names.
+
+    Every column stays text (the tag row and blanks are dealt with by
+    :func:`load_disasters`); quoted fields may hold commas.
+    """
+    raw = spark.read.option("header", True).option("inferSchema", False).option("multiLine", False).csv(path)
+    return canonical_columns(raw).select(*[F.col(c).cast("string") for c in
+                                           ["year", "country", "iso", "disaster_group", "disaster_subroup",
+                                            "disaster_type", "disaster_subtype", *COUNT_COLUMNS, *AMOUNT_COLUMNS]])
+
+
 def numeric_year(text: Column) -> Column:
     """A year read as a number: ``2019`` and ``2019.0`` give 2019; tags and blanks give null."""
     return F.floor(text.try_cast("double")).cast("int")

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import datetime
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,14 +39,43 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return conform(df, schema) if schema is not None else df
 
 
+def new_version(path: str) -> str:
+    """A fresh version folder below ``path``: a UTC time stamp and a random suffix."""
+    stamp = datetime.datetime.now(datetime.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+    return os.path.join(path, f"version={stamp}-{uuid.uuid4().hex[:8]}")
+
+
+def latest_version(spark: SparkSession, path: str) -> str | None:
+    """The newest version folder below ``path``, or None when there is none."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
+        return None
+    names = sorted(st.getPath().getName() for st in fs.listStatus(hpath)
+                   if st.isDirectory() and st.getPath().getName().startswith("version="))
+    return os.path.join(path, names[-1]) if names else None
+
+
 def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Replace the table at ``path`` with ``df`` and return it read back.
+    """Store ``df`` as the newest version of the table at ``path`` and return it read back.
 
-    Reading back cuts the lineage: later steps start from the stored files,
-    not from a recomputation of the whole plan.
+    Each run writes a new version folder and readers take the newest, so a
+    table is replaced without deleting anything and a failed write never
+    damages the version readers see.  Reading back cuts the lineage: later
+    steps start from the stored files, not from a recomputation.
     """
-    writer = df.write.mode("overwrite")
+    target = new_version(path)
+    writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    writer.parquet(target)
+    return df.sparkSession.read.parquet(target)
+
+
+def read_current(spark: SparkSession, path: str) -> DataFrame:
+    """The newest version of a table stored with :func:`replace_table`."""
+    found = latest_version(spark, path)
+    if found is None:
+        raise FileNotFoundError(f"no stored version under {path}")
+    return spark.read.parquet(found)

@@ -3,16 +3,17 @@
 Each job reads its tables as file streams, keeps per-key state in the
 state store (checkpointed below the session's checkpoint folder, so a
 restart resumes from the last committed offsets), and writes every
-micro-batch's updated keys to a result folder named by batch id.  Writing a
-batch replaces that batch's folder, so replaying a batch after a failure
-never duplicates rows.  The current result is, per key, the row of the
-latest batch.
+micro-batch's updated keys to a result folder named by batch id.  A batch
+replayed after a failure writes the same rows again in a new attempt
+folder; the current result is, per key, one row of the latest batch, so a
+replay never duplicates or loses rows and nothing is deleted.
 """
 
 from __future__ import annotations
 
 import hashlib
 import os
+import uuid
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -66,7 +67,8 @@ def read_stream(spark: SparkSession, path: str, schema: T.StructType, files_per_
 
 def _batch_writer(results: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(os.path.join(results, f"batch_id={batch_id}"))
+        attempt = uuid.uuid4().hex[:12]
+        batch.write.mode("errorifexists").parquet(os.path.join(results, f"batch_id={batch_id}", f"attempt={attempt}"))
     return write
 
 

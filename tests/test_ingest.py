@@ -40,6 +40,7 @@ def test_matches_sql(spark, request, which, name, job, sql):
 
 
 def test_indicator_bodies(spark):
+    # Indicator responses made up for the test.
     rows = [("XAA", "NY.GDP.MKTP.CD", 1, 200, '[{}, [{"date": "2020", "value": 2.5}, {"date": "2021", "value": null}]]'),
             ("XBB", "NY.GDP.MKTP.CD", 1, 200, "[{}, null]"),
             ("XCC", "NY.GDP.MKTP.CD", 1, 200, "[{}]"),
@@ -52,6 +53,7 @@ def test_indicator_bodies(spark):
 
 def test_tag_rows_and_decimal_years(spark):
     cols = ", ".join(f"{c} string" for c in wx.schemas.DISASTER_SHEET_COLUMNS)
+    # Sheet rows made up for the test, with a machine-tag row and blank years.
     base = ["X", "XAA", "Natural", "Hydrological", "Flood", "Flood", "1", "", "2", "", "5.5", ""]
     rows = [["#date+occurred"] + base, ["2016"] + base, ["2016.0"] + base, [""] + base, [None] + base]
     codes = spark.createDataFrame([("X", "XAA")], "country string, iso3 string")
@@ -113,3 +115,31 @@ def test_upsert_is_idempotent(spark, odd_dir):
     again = wx.upsert_weather(merged, spark.read.parquet(os.path.join(odd_dir, "weather_payloads.parquet")),
                               spark.read.parquet(os.path.join(odd_dir, "cities.parquet")))
     assert merged.exceptAll(again).count() == 0 and again.exceptAll(merged).count() == 0
+
+
+def test_csv_export_reads_with_canonical_names(spark):
+    # A two-row export made up for the test, with the tag row after the header.
+    text = ('Year,Country,ISO,Disaster Group,Disaster Subroup,Disaster Type,Disaster Subtype,Total Events,'
+            'Total Affected,Total Deaths,"Total Damage (USD, original)","Total Damage (USD, adjusted)",CPI\n'
+            '#date+occurred,#country+name,#country+code,#cause+group,#cause+subgroup,#cause+type,#cause+subtype,'
+            '#indicator+events,#affected+total,#affected+killed,#value+damage+original,#value+damage+adjusted,'
+            '#indicator+cpi\n'
+            '2019.0,"Land, North",XAA,Natural,Hydrological,Flood,Riverine flood,2,,3,1000.5,1200.25,80.1\n')
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    with open(os.path.join(folder, "sheet.csv"), "w", encoding="utf-8") as fh:
+        fh.write(text)
+    sheet = disasters.read_disaster_sheet(spark, folder)
+    codes = spark.createDataFrame([("Land, North", "XAA")], "country string, iso3 string")
+    got = disasters.load_disasters(sheet, codes).collect()
+    assert len(got) == 1
+    r = got[0]
+    assert (r["year"], r["country"], r["total_events"], r["total_affected"], r["total_damage_usd_adjusted"]) == \
+        (2019, "Land, North", 2, None, 1200.25)
+
+
+def test_display_formats(spark):
+    from stormledger.functions import scalars
+    row = spark.createDataFrame([(3429967253.2, 0.0422, 12345)], "d double, p double, n bigint").select(
+        scalars.billions_text(F.col("d")).alias("b"), scalars.percent_text(F.col("p")).alias("p"),
+        scalars.thousands_text(F.col("n")).alias("n")).first()
+    assert (row["b"], row["p"], row["n"]) == ("$3.43B", "0.04%", "12,345")

@@ -57,3 +57,16 @@ def test_stratified_split_keeps_class_shares(spark):
 def test_quota_allocation():
     q = stratified_quotas({0: 7, 1: 4})
     assert sum(q.values()) == 3 and all(abs(q[c] - 0.2 * n) <= 1 for c, n in {0: 7, 1: 4}.items())
+
+
+def test_distributed_ranking_agrees_with_in_task_sort(spark, monkeypatch):
+    from stormledger.operators import quantiles as qmod
+    rng = np.random.default_rng(5)
+    values = [float(v) for v in rng.integers(0, 50, 400)]
+    df = _frame(spark, values, [i % 4 for i in range(400)], 6)
+    spec = {"q1": 0.25, "m": 0.5, "q3": 0.9}
+    small = {r["g"]: r.asDict() for r in exact_quantiles(df, "v", spec, by=["g"]).collect()}
+    monkeypatch.setattr(qmod, "IN_TASK_LIMIT", 10)
+    large = {r["g"]: r.asDict() for r in exact_quantiles(df, "v", spec, by=["g"]).collect()}
+    assert small == large
+    assert upper_median(df, "v").first()["upper_median"] == sorted(values)[200]
