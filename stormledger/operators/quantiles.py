@@ -18,6 +18,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stormledger.operators.lineage import checkpointed
 from stormledger.session import checkpoint_root
 
 
@@ -77,11 +78,13 @@ def _pick(df: DataFrame, value: str, targets: dict[str, tuple], by: list[str]) -
     """Values at target positions.  ``targets`` maps an output name to a function of
     the group size column returning (lower rank, upper rank, fraction).
 
-    The number of values is checked first: a bounded input is sorted per
-    group in one aggregation buffer, a larger one is ranked by a distributed
-    sort so that no task holds a whole group.
+    The values are checkpointed once (the upstream plan runs a single time)
+    and their number is checked: a bounded input is sorted per group in one
+    aggregation buffer, a larger one is ranked by a distributed sort so that
+    no task holds a whole group.
     """
-    vals = df.where(F.col(value).isNotNull() & ~F.isnan(F.col(value))).select(*by, F.col(value).alias("_v"))
+    vals = checkpointed(df.where(F.col(value).isNotNull() & ~F.isnan(F.col(value)))
+                        .select(*by, F.col(value).alias("_v")))
     if vals.limit(IN_TASK_LIMIT + 1).count() <= IN_TASK_LIMIT:
         return _pick_in_task(vals, targets, by)
     return _pick_ranked(vals, targets, by)
