@@ -32,42 +32,27 @@ def latest_per_key(df: DataFrame, keys: list[str], order: str = "fetched_at") ->
     """Per key, the whole row with the greatest ``order`` value.
 
     A ``row_number`` window over the key, latest first, keeps the winning row
-    intact; used for landed responses, where one key holds a handful of
-    fetches.  Rows tied on the key and the ordering column are identical by
-    contract, so the result does not depend on which tied row wins.
+    intact, and the filter on the first row lets Spark limit each group map
+    side before the shuffle.  Rows tied on the key and the ordering column
+    are identical by contract, so the result does not depend on which tied
+    row wins.
     """
     w = Window.partitionBy(*keys).orderBy(F.col(order).desc())
     return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
 
-def _country_ids(weather: DataFrame) -> DataFrame:
-    """Dense integer ids of the countries present, so aggregation buffers stay fixed-width.
-
-    Countries come from a fixed list of about two hundred names, so the
-    table is broadcast and numbering it in one task is harmless.
-    """
-    names = weather.select("country").distinct()
-    return F.broadcast(names.withColumn("_cid", F.row_number().over(Window.orderBy("country"))))
-
-
 def latest_readings(rows: DataFrame) -> DataFrame:
-    """Per city and date, the values of the row with the greatest ``fetched_at``.
-
-    One hash aggregate keyed by (city, date): every value is taken with
-    ``max_by`` against ``fetched_at``, so a null measure of the winning row
-    stays null, and copies (equal in city, date and fetched_at, hence
-    identical) give the same answer whichever wins.  The aggregate combines
-    map side, before the shuffle, so neither a group of copies nor a
-    much-revised city-day can load one task.  The country travels as a
-    dense integer id and is decoded afterwards.
+    """Per city and date, the whole row with the greatest ``fetched_at``.
+
+    A ``row_number`` window keyed by (city, date), latest first, filtered to
+    the first row.  Spark turns this into a group limit that already runs
+    map side, before the shuffle: every input task keeps at most one row per
+    city-day, so neither a group of copies nor a much-revised city-day can
+    load one task, and the shuffle carries about one row per stored
+    city-day.  Copies (equal in city, date and fetched_at) are identical, so
+    which one wins does not matter; the winner's nulls stay null.
     """
-    ids = _country_ids(rows)
-    coded = rows.join(ids, "country")
-    by = F.col("fetched_at")
-    latest = (coded.groupBy("city", "date")
-              .agg(F.max(by).alias("fetched_at"), F.max_by("_cid", by).alias("_cid"),
-                   *[F.max_by(c, by).alias(c) for c in ["lat", "lon", *MEASURES]]))
-    return latest.join(ids, "_cid").select(*WEATHER_COLUMNS)
+    return latest_per_key(rows, ["city", "date"]).select(*WEATHER_COLUMNS)
 
 
 def current_readings(weather: DataFrame) -> DataFrame:
