@@ -62,6 +62,8 @@ def run_recursion(y: np.ndarray, alpha, beta, gamma, phi, l0, b0, s0, m: int = P
     result then has one row per candidate.  Returns fitted, level, trend and
     season per step and the summed squared one-step error.
     """
+    if all(np.ndim(v) == 0 for v in (alpha, beta, gamma, phi)):
+        return _run_scalar(y, float(alpha), float(beta), float(gamma), float(phi), l0, b0, s0, m)
     alpha, beta, gamma, phi = (np.atleast_1d(np.asarray(v, dtype=float)) for v in (alpha, beta, gamma, phi))
     k, n = len(alpha), len(y)
     level = np.full(k, l0, dtype=float)
@@ -87,6 +89,32 @@ def run_recursion(y: np.ndarray, alpha, beta, gamma, phi, l0, b0, s0, m: int = P
     return out, sse
 
 
+def _run_scalar(y, alpha, beta, gamma, phi, l0, b0, s0, m):
+    """The recursion for one parameter set on plain floats (NumPy is slower per scalar step)."""
+    level, trend = float(l0), float(b0)
+    seasons = [float(v) for v in s0]
+    fitted_out, level_out, trend_out, season_out = [], [], [], []
+    sse = 0.0
+    for t, obs in enumerate(y.tolist()):
+        s_prev = seasons[t % m]
+        damped = level + phi * trend
+        fitted = damped + s_prev
+        if obs != obs:  # a missing month takes its fitted value
+            obs = fitted
+        else:
+            sse += (obs - fitted) ** 2
+        new_level = alpha * (obs - s_prev) + (1 - alpha) * damped
+        trend = beta * (new_level - level) + (1 - beta) * phi * trend
+        seasons[t % m] = gamma * (obs - damped) + (1 - gamma) * s_prev
+        level = new_level
+        fitted_out.append(fitted)
+        level_out.append(level)
+        trend_out.append(trend)
+        season_out.append(seasons[t % m])
+    out = np.array([fitted_out, level_out, trend_out, season_out], dtype=float).reshape(4, 1, len(y))
+    return out, np.array([sse])
+
+
 def _grid(center=None, width=None):
     """Candidate (α, β, γ, φ) with 0 ≤ β ≤ α ≤ 1, 0 ≤ γ ≤ 1 − α and φ in its range."""
     if center is None:
