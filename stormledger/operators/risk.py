@@ -235,18 +235,13 @@ def _pairs(features: DataFrame, cols: list[str], fn) -> DataFrame:
     per pair and task whatever the number of rows.
     """
     upper = [(a, b) for i, a in enumerate(cols) for b in cols[i:]]
-    pairs = F.array(*[F.struct(F.lit(i).alias("p"), F.col(a).cast("double").alias("x"),
-                               F.col(b).cast("double").alias("y")) for i, (a, b) in enumerate(upper)])
-    long = features.select(F.inline(pairs))
-    r = long.groupBy("p").agg(fn(F.col("x"), F.col("y")).alias("r"))
-    names = F.array(*[F.struct(F.lit(i).alias("p"), F.lit(a).alias("a"), F.lit(b).alias("b"))
-                      for i, (a, b) in enumerate(upper)])
-    labelled = r.join(F.broadcast(r.sparkSession.range(1).select(F.inline(names))), "p")
-    both = F.array(F.struct(F.col("a").alias("col_x"), F.col("b").alias("col_y"), F.col("r")),
-                   F.struct(F.col("b").alias("col_x"), F.col("a").alias("col_y"), F.col("r")))
-    return (labelled.select("a", "b", "r", F.explode(both).alias("c"))
-            .where((F.col("a") != F.col("b")) | (F.col("c.col_x") == F.col("c.col_y")))
-            .select("c.*").dropDuplicates(["col_x", "col_y"]))
+    pairs = F.array(*[F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"), F.col(a).cast("double").alias("x"),
+                               F.col(b).cast("double").alias("y")) for a, b in upper])
+    r = features.select(F.inline(pairs)).groupBy("a", "b").agg(fn(F.col("x"), F.col("y")).alias("r"))
+    one = F.struct(F.col("a").alias("col_x"), F.col("b").alias("col_y"), F.col("r"))
+    mirrored = F.struct(F.col("b").alias("col_x"), F.col("a").alias("col_y"), F.col("r"))
+    both = F.when(F.col("a") == F.col("b"), F.array(one)).otherwise(F.array(one, mirrored))
+    return r.select(F.inline(both))
 
 
 def temperature_spread_by_year(features: DataFrame) -> DataFrame:
