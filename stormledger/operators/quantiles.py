@@ -27,9 +27,9 @@ def ranked(df: DataFrame, order: list[str], by: list[str] | None = None) -> tupl
 
     Returns the rows with ``_rank`` and ``_n`` (the group size) and a small
     table of group sizes.  ``by`` must have few distinct values (years,
-    classes): groups themselves may be arbitrarily large.  Rows equal in all order columns get consecutive
-    ranks in an arbitrary order, so order on a unique key when the
-    assignment itself matters.
+    classes): groups themselves may be arbitrarily large.  Rows equal in all
+    order columns get consecutive ranks in an arbitrary order, so order on a
+    unique key when the assignment itself matters.
     """
     by = list(by or [])
     checkpoint_root(df.sparkSession)
@@ -47,8 +47,7 @@ def ranked(df: DataFrame, order: list[str], by: list[str] | None = None) -> tupl
     # and callers group by a handful of years or classes at most.
     n_by = ["_pid", *by]
     renamed = {c: f"_b{i}" for i, c in enumerate(n_by)}
-    small = F.broadcast(blocks.select(*[F.col(c).alias(renamed[c]) for c in n_by],
-                                               "_off", "_first", "_n"))
+    small = F.broadcast(blocks.select(*[F.col(c).alias(renamed[c]) for c in n_by], "_off", "_first", "_n"))
     on = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(renamed[c])) for c in n_by])
     out = (numbered.join(small, on)
            .withColumn("_rank", F.col("_off") + F.col("_pos") - F.col("_first"))
