@@ -1,6 +1,9 @@
 """Heat baselines, labels and training rows against brute-force DuckDB statements."""
 
+import numpy as np
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from stormledger.operators import climatology as clim
@@ -72,3 +75,32 @@ def test_trailing_mean_needs_a_full_frame(spark):
     got = [r["trailing_7day_avg_temp"] for r in clim.with_prior_day_features(df).orderBy("date").collect()]
     assert got[:7] == [None] * 7
     assert got[7] == pytest.approx(4.0)
+
+
+@settings(max_examples=6, deadline=None)
+@given(st.lists(st.one_of(st.none(), st.integers(0, 40).map(lambda v: v / 2)), min_size=2, max_size=9))
+def test_leave_one_out_equals_brute_force(spark, values):
+    got = {r["date"].year: r for r in clim.loo_climatology(_days(spark, values, 2001)).collect()}
+    present = [(2001 + i, v) for i, v in enumerate(values) if v is not None]
+    for year, v in present:
+        others = np.array([w for y, w in present if y != year])
+        if len(others) == 0:
+            assert year not in got
+            continue
+        assert got[year]["climo_mean"] == pytest.approx(others.mean())
+        assert got[year]["climo_std"] == pytest.approx(others.std(), abs=1e-9)
+        assert got[year]["n_other"] == len(others)
+
+
+def test_later_days_never_change_earlier_features(spark):
+    rows = [("c", "x", 0.0, 0.0, f"2001-01-{i:02d}", float(i % 5), 0.0, 0.0, float(i % 3), 0.0) for i in range(1, 21)]
+    schema = ("city string, country string, lat double, lon double, d string, temperature_2m_max double, "
+              "temperature_2m_min double, temperature_2m_mean double, precipitation_sum double, "
+              "windspeed_10m_max double")
+    base = spark.createDataFrame(rows, schema).withColumn("date", F.to_date("d")).drop("d")
+    changed = spark.createDataFrame(rows[:-1] + [rows[-1][:5] + (99.0,) + rows[-1][6:]], schema) \
+        .withColumn("date", F.to_date("d")).drop("d")
+    cols = ["date"] + clim.LAG_COLUMNS
+    a = [tuple(r) for r in clim.with_prior_day_features(base).select(*cols).orderBy("date").collect()]
+    b = [tuple(r) for r in clim.with_prior_day_features(changed).select(*cols).orderBy("date").collect()]
+    assert a == b
