@@ -143,3 +143,24 @@ def test_display_formats(spark):
         scalars.billions_text(F.col("d")).alias("b"), scalars.percent_text(F.col("p")).alias("p"),
         scalars.thousands_text(F.col("n")).alias("n")).first()
     assert (row["b"], row["p"], row["n"]) == ("$3.43B", "0.04%", "12,345")
+
+
+def test_storing_jobs_write_new_versions(spark, small_dir):
+    from stormledger.sources.tables import read_current
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    out = os.path.join(root, "consolidated")
+    first = pi.run_consolidation(spark, os.path.join(small_dir, "weather_daily.parquet"), out)
+    second = pi.run_consolidation(spark, os.path.join(small_dir, "weather_daily.parquet"), out)
+    assert len([d for d in os.listdir(out) if d.startswith("version=")]) == 2
+    assert read_current(spark, out).count() == first.count() == second.count()
+    merged = pi.run_weather_upsert(spark, os.path.join(small_dir, "weather_daily.parquet"),
+                                   os.path.join(small_dir, "weather_payloads.parquet"),
+                                   os.path.join(small_dir, "cities.parquet"), os.path.join(root, "merged"),
+                                   os.path.join(root, "quarantine"))
+    expected = pi.upsert_weather_refetch(spark, small_dir)
+    assert merged.exceptAll(expected.select(*merged.columns)).count() == 0
+    assert read_current(spark, os.path.join(root, "merged")).count() == expected.count()
+    ind = pi.run_indicator_landing(spark, small_dir)
+    dis = pi.run_disaster_load(spark, small_dir)
+    assert ind.count() == pi.land_indicators(spark, small_dir).count()
+    assert dis.count() == pi.load_disasters(spark, small_dir).count()
