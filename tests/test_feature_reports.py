@@ -44,3 +44,41 @@ CASES = [
 def test_matches_sql(spark, request, which, name, job, sql):
     data_dir = request.getfixturevalue(which)
     check_against_sql(spark, data_dir, job, sql)
+
+
+def _feature_rows(spark, rows):
+    from stormledger import schemas
+    cols = schemas.CITY_YEAR_FEATURE_COLUMNS
+    types = {"city": "string", "country": "string", "year": "int", "days_over_35c": "bigint",
+             "heavy_rain_days": "bigint", "disaster_event_count": "bigint", "disaster_deaths": "bigint",
+             "disaster_affected": "bigint"}
+    schema = ", ".join(f"{c} {types.get(c, 'double')}" for c in cols)
+    full = [tuple(r.get(c) for c in cols) for r in rows]
+    return spark.createDataFrame(full, schema)
+
+
+def test_country_figures_count_once_per_city_unless_deduplicated(spark):
+    from stormledger.operators import risk
+    base = {"country": "X", "year": 2020, "disaster_event_count": 1, "disaster_damage_usd": 100.0,
+            "avg_temp_c": 20.0, "disaster_deaths": 0, "disaster_affected": 0, "days_over_35c": 0,
+            "heavy_rain_days": 0}
+    df = _feature_rows(spark, [dict(base, city="a"), dict(base, city="b")])
+    assert risk.global_kpis(df).first()["total_damage_usd"] == 200.0
+    assert risk.global_kpis_country_dedup(df).first()["total_damage_usd"] == 100.0
+
+
+def test_disaster_without_indicator_row_counts_zero(spark):
+    from stormledger.operators.features import city_year_features
+    weather = spark.createDataFrame([("a", "X", 0.0, 0.0, 2020, 20.0, 30.0, 10.0, 100.0, 20.0, 0, 0, 5.0)],
+                                    "city string, country string, lat double, lon double, year int, "
+                                    "avg_temp_c double, max_temp_c double, min_temp_c double, "
+                                    "total_precip_mm double, max_daily_precip_mm double, days_over_35c bigint, "
+                                    "heavy_rain_days bigint, avg_max_windspeed double")
+    indicators = spark.createDataFrame([("X", "XAA", 2019, 1e9, 1e6)],
+                                       "country string, iso3 string, year int, gdp_current_usd double, "
+                                       "population double")
+    disasters = spark.createDataFrame([("XAA", 2020, 3, 1, 10, 5e6)],
+                                      "iso3 string, year int, disaster_event_count bigint, disaster_deaths bigint, "
+                                      "disaster_affected bigint, disaster_damage_usd double")
+    row = city_year_features(weather, indicators, disasters).first()
+    assert row["gdp_current_usd"] is None and row["disaster_damage_usd"] == 0.0 and row["disaster_event_count"] == 0

@@ -93,3 +93,14 @@ def test_fixed_parameter_jobs_match_recursive_sql(spark, request, which, name, j
 
     from conftest import check_against_sql
     check_against_sql(spark, request.getfixturevalue(which), getattr(pf, job), getattr(pf, sql), rel=1e-6)
+
+
+def test_history_with_forecast_joins_at_the_last_year(spark):
+    yearly = spark.createDataFrame([("a", 2020, 10.0, 300), ("a", 2021, 11.0, 300), ("b", 2021, 5.0, 300)],
+                                   "city string, year int, mean_temp double, n_days bigint")
+    fcst = spark.createDataFrame([("a", 12.0, 12.5)], "city string, avg_temp_forecast_year1 double, "
+                                                      "avg_temp_forecast_year2 double")
+    got = {(r["city"], r["year"]): (r["actual_temp"], r["forecast_temp"])
+           for r in fc.history_with_forecast(yearly, fcst).collect()}
+    assert got == {("a", 2020): (10.0, None), ("a", 2021): (11.0, 11.0), ("a", 2022): (None, 12.0),
+                   ("a", 2023): (None, 12.5), ("b", 2021): (5.0, None)}
