@@ -82,3 +82,42 @@ def test_disaster_without_indicator_row_counts_zero(spark):
                                       "disaster_affected bigint, disaster_damage_usd double")
     row = city_year_features(weather, indicators, disasters).first()
     assert row["gdp_current_usd"] is None and row["disaster_damage_usd"] == 0.0 and row["disaster_event_count"] == 0
+
+
+def test_hot_and_heavy_rain_thresholds_are_inclusive(spark):
+    import datetime
+
+    from stormledger.operators.features import city_year_weather
+    rows = [("a", "X", 0.0, 0.0, datetime.date(2020, 1, d), t, 0.0, 0.0, r, 0.0)
+            for d, t, r in [(1, 34.9, 49.9), (2, 35.0, 50.0), (3, None, None)]]
+    df = spark.createDataFrame(rows, "city string, country string, lat double, lon double, date date, "
+                                     "temperature_2m_max double, temperature_2m_min double, "
+                                     "temperature_2m_mean double, precipitation_sum double, windspeed_10m_max double")
+    row = city_year_weather(df).first()
+    assert (row["days_over_35c"], row["heavy_rain_days"]) == (1, 1)
+
+
+def _ratio_rows(spark, ratios):
+    base = {"country": "X", "disaster_event_count": 0, "disaster_deaths": 0, "disaster_affected": 0,
+            "days_over_35c": 0, "heavy_rain_days": 0}
+    return _feature_rows(spark, [dict(base, city=f"c{i}", year=2020, gdp_current_usd=None if r is None else 100.0,
+                                      disaster_damage_usd=0.0 if r is None else float(r))
+                                 for i, r in enumerate(ratios)])
+
+
+def test_high_risk_labels_small_cases(spark):
+    from stormledger.operators import risk
+    got = risk.label_high_risk_years(_ratio_rows(spark, [0, 0, 0, 0, 5])).orderBy("city").collect()
+    assert got[0]["threshold"] == 0.0 and [r["is_high_risk_year"] for r in got] == [1, 1, 1, 1, 1]
+    got = risk.label_high_risk_years(_ratio_rows(spark, [1, 2, 3, 4, None])).orderBy("city").collect()
+    assert got[0]["threshold"] == pytest.approx(3.25) and [r["is_high_risk_year"] for r in got] == [0, 0, 0, 1, 0]
+
+
+def test_pairwise_complete_correlation_small_case(spark):
+    from stormledger.operators.risk import _pairs
+    from stormledger.functions.stats import pearson
+    df = spark.createDataFrame([(1.0, 1.0, 7.0), (2.0, None, 7.0), (4.0, 3.0, 7.0), (5.0, 9.0, 7.0)],
+                               "x double, y double, k double")
+    got = {(r["col_x"], r["col_y"]): r["r"] for r in _pairs(df, ["x", "y", "k"], pearson).collect()}
+    assert got[("x", "y")] == pytest.approx(0.846154, rel=1e-5) and got[("y", "x")] == got[("x", "y")]
+    assert got[("x", "k")] is None and got[("k", "k")] is None and got[("x", "x")] == pytest.approx(1.0)
