@@ -28,10 +28,10 @@ class BoostedTrees:
         return total
 
 
-def fit_trees(rows: np.ndarray, labels: np.ndarray, trees: int = 40, depth: int = 4, rate: float = 0.3,
+def fit_trees(rows: np.ndarray, labels: np.ndarray, trees: int = 30, depth: int = 4, rate: float = 0.3,
               ridge: float = 1.0) -> BoostedTrees:
     """Fit trees to the logistic loss; each level takes the split with the largest gain in every node."""
-    n, width = rows.shape
+    (n, width), columns = rows.shape, rows.T.astype(np.int64, order="C")
     share = np.clip(labels.mean(), 1e-3, 1 - 1e-3)
     model = BoostedTrees(np.zeros((trees, 2 ** depth - 1), np.int64), np.zeros((trees, 2 ** depth - 1), np.int64),
                          np.zeros((trees, 2 ** depth)), float(np.log(share / (1 - share))))
@@ -43,7 +43,7 @@ def fit_trees(rows: np.ndarray, labels: np.ndarray, trees: int = 40, depth: int
             local, nodes = node - (2 ** level - 1), 2 ** level
             gain, best = np.full(nodes, -np.inf), np.zeros((nodes, 2), np.int64)
             for f in range(width):
-                key = local * STEPS + rows[:, f]
+                key = local * STEPS + columns[f]
                 g = np.bincount(key, slope, nodes * STEPS).reshape(nodes, STEPS).cumsum(1)
                 h = np.bincount(key, bend, nodes * STEPS).reshape(nodes, STEPS).cumsum(1) + ridge
                 total_g, total_h = g[:, -1:], h[:, -1:] + ridge

@@ -123,42 +123,53 @@ def _close(page: Page, open_at: list[int], tags, inside) -> None:
 
 def _level(values: np.ndarray) -> np.ndarray:
     """Sizes in doubling steps."""
-    return np.minimum(STEPS - 1, np.log2(values + 1)).astype(np.int64)
+    return np.minimum(STEPS - 1, np.log2(values + 1)).astype(np.uint8)
 
 
 def _tenths(part: np.ndarray, whole: np.ndarray) -> np.ndarray:
-    return (10 * part / np.maximum(whole, 1)).astype(np.int64).clip(0, 10)
-
-
-def node_features(page: Page) -> tuple[np.ndarray, np.ndarray]:
-    """(a feature row for every element, its own number of characters outside deeper elements)."""
-    n, parent = len(page.tag), np.array(page.parent)
-    kind = np.array([_KIND.get(t, 0) for t in page.tag])
-    own = np.bincount([t[0] for t in page.texts], [len(t[2].strip()) for t in page.texts], n) if page.texts else np.zeros(n)
-    inline = np.array([t in INLINE for t in page.tag])
-    text, tags, linked, depth = own.copy(), np.ones(n), np.where(kind == 14, own, 0.0), np.zeros(n, np.int64)
-    around = np.array(page.words)
+    return np.minimum(10, 10 * part // np.maximum(whole, 1)).astype(np.uint8)
+
+
+def node_features(pages: list[Page]) -> tuple[np.ndarray, np.ndarray]:
+    """(a feature row for every element of all pages in turn, its number of characters outside deeper elements)."""
+    parent, own, roots = [], [], []
+    for page in pages:
+        at, mine = len(parent), [0] * len(page.tag)
+        for node, _, text in page.texts:
+            mine[node] += len(text.strip())
+        roots += [at] * len(mine)
+        parent += [-1, *(at + p for p in page.parent[1:])]
+        own += mine
+    kinds = [_KIND.get(t, 0) for page in pages for t in page.tag]
+    n, text, tags = len(own), own[:], [1] * len(own)
+    linked = [o if k == _KIND["a"] else 0 for o, k in zip(own, kinds, strict=True)]
+    marks = [w for page in pages for w in page.words]
+    depth, around = [0] * n, marks[:]
     for i in range(n - 1, 0, -1):  # parents come before their children
         up = parent[i]
-        text[up] += text[i]
-        tags[up] += tags[i]
-        linked[up] += text[i] if kind[i] == 14 else linked[i]
-    for i in range(1, n):
-        depth[i] = depth[parent[i]] + 1
-        around[i] |= around[parent[i]]
-    up = np.maximum(parent, 0)
-    siblings = np.bincount(up[1:], minlength=n)[up]
-    alike = np.unique(up * 64 + kind, return_inverse=True, return_counts=True)
-    above = kind[up]
-    bits = np.array(page.words)
-    columns = [kind == k for k in range(1, len(TAG_KINDS) + 1)] + [above == k for k in range(1, len(TAG_KINDS) + 1)]
-    columns += [bits >> k & 1 for k in range(len(ATTRIBUTE_WORDS))] + [around >> k & 1 for k in range(len(ATTRIBUTE_WORDS))]
-    columns += [np.minimum(depth, STEPS - 1), _level(text), _level(text / tags), _tenths(linked, text), _tenths(text, text[0] + 0 * text),
-                _tenths(text, text[up]), _level(siblings), _tenths(alike[2][alike[1]], siblings), inline, _level(own)]
-    return np.stack(columns, 1).astype(np.int64), own
-
-
-def decode(page: Page, odds: np.ndarray, weight: np.ndarray) -> np.ndarray:
+        if up >= 0:
+            text[up] += text[i]
+            tags[up] += tags[i]
+            linked[up] += text[i] if kinds[i] == _KIND["a"] else linked[i]
+    for i, up in enumerate(parent):
+        if up >= 0:
+            depth[i] = depth[up] + 1
+            around[i] |= around[up]
+    kind, bits, around, own_size = np.array(kinds), np.array(marks), np.array(around), np.array(own)
+    text, tags, linked, depth = np.array(text), np.array(tags), np.array(linked), np.array(depth)
+    up = np.where(np.array(parent) < 0, np.arange(n), parent)
+    siblings = np.bincount(up, minlength=n)[up]
+    _, which, alike = np.unique(up * 64 + kind, return_inverse=True, return_counts=True)
+    inline = np.array([t in INLINE for page in pages for t in page.tag])
+    groups = range(1, len(TAG_KINDS) + 1)
+    columns = [kind == k for k in groups] + [kind[up] == k for k in groups]
+    columns += [b >> k & 1 for b in (bits, around) for k in range(len(ATTRIBUTE_WORDS))]
+    columns += [np.minimum(depth, STEPS - 1), _level(text), _level(text / tags), _tenths(linked, text), _tenths(text, text[np.array(roots)]),
+                _tenths(text, text[up]), _level(siblings), _tenths(alike[which], siblings), inline, _level(own_size)]
+    return np.stack(columns, 1).astype(np.uint8), own_size
+
+
+def decode(page: Page, odds: np.ndarray, weight: np.ndarray) -> list[bool]:
     """The likeliest choice of elements in the article such that none lies below one that was left out of it."""
     n, parent = len(page.tag), page.parent
     gain = (odds * weight).tolist()
@@ -172,10 +183,10 @@ def decode(page: Page, odds: np.ndarray, weight: np.ndarray) -> np.ndarray:
     for i in range(1, n):
         up = state[parent[i]]
         state[i] = (int(inside[i] > outside[i]) if up == 0 else 1 if up == 1 and inside[i] > 0 else 2)
-    return np.array(state) == 1
+    return [x == 1 for x in state]
 
 
-def join_blocks(page: Page, kept: np.ndarray) -> str:
+def join_blocks(page: Page, kept: list[bool]) -> str:
     """Texts of kept elements, white space folded inside blocks and one line for each block."""
     blocks: dict[int, list[str]] = {}
     for node, block, text in page.texts:
@@ -216,9 +227,17 @@ def redress(source: str, boilerplate: list[str], pick: np.random.Generator) -> s
     comments = f'<section class="comments"><h3>{some()}</h3><div class="comment"><p>{some()}</p><p>{some()}</p></div></section>'
     inner = [f'<div class="related"><a href="/3">{some()}</a></div>', f'<div class="share"><a href="#">{some()}</a></div>',
              f'<aside><p>{some()}</p></aside>', f'<div class="ad">{some()}</div>', comments]
-    before, after = pick.choice(extra, 2), pick.choice([*extra, comments], 2)
+    before, after = [*pick.choice(extra, 2)], [*pick.choice([*extra, comments], 3)]
+    if pick.random() < 0.7:  # a frame around the article and some of what stands beside it
+        before.insert(pick.integers(len(before) + 1), f'<div{pick.choice(["", " class=wrap", " id=page"])}>')
+        after.insert(pick.integers(len(after) + 1), "</div>")
     page = re.sub(r"(<article\b[^>]*>)", lambda m: "".join(before) + m[1], source, count=1)
-    page = re.sub(r"(</article>)", lambda m: (pick.choice(inner) if pick.random() < 0.5 else "") + m[1] + "".join(after), page, count=1)
+    # Lists, tables, quotes and headings belong to an article too.
+    own = [f"<ul><li>{some()}<li>{some()}</ul>", f"<ol><li><p>{some()}</p></li><li>{some()}</li></ol>", f"<blockquote><p>{some()}</p></blockquote>",
+           f"<table><tr><td>{some()}</td><td>{some()}</td></tr></table>", f"<h2>{some()}</h2><div><p>{some()}</p></div>",
+           f'<p>{some()} <a href="/x">{some()}</a> {some()}</p>', f"<figure><img><figcaption>{some()}</figcaption></figure>"]
+    page = re.sub(r"(</article>)", lambda m: "".join(pick.choice(own, 2)) + m[1], page, count=1)
+    page = re.sub(r"(</article>)", lambda m: "".join(pick.choice(inner, pick.integers(3))) + m[1] + "".join(after), page, count=1)
     return page
 
 
@@ -232,14 +251,14 @@ def disguise(source: str, pick: np.random.Generator) -> str:
     return source.replace("</article>", f"</{tag}>")
 
 
-def train_extractor(pages: DataFrame, sample: int = 400, seed: int = 5) -> BoostedTrees:
+def train_extractor(pages: DataFrame, sample: int = 300, seed: int = 5) -> BoostedTrees:
     """Learn from at most ``sample`` pages that mark their article plainly, each also in other layouts.
 
     Without such pages the trees are fitted to one built-in page.
     """
     rows = pages.select("html").where("html ilike '%<article%</article>%'").orderBy(F.xxhash64("html"), "html").limit(sample).collect()
     sources = [r["html"] for r in rows] or ["<body><nav><a>Home</a></nav><article><h1>Title</h1><p>Some text of a page.</p></article></body>"]
-    pick, features, labels = np.random.default_rng(seed), [], []
+    pick, shown, labels = np.random.default_rng(seed), [], []
     parsed = [(parse(s), s) for s in sources]
     wording = [t.strip() for page, _ in parsed for kept in [marked_article(page)] if kept is not None
                for node, _, t in page.texts if not kept[node] and t.strip()] or ["Home"]
@@ -249,9 +268,9 @@ def train_extractor(pages: DataFrame, sample: int = 400, seed: int = 5) -> Boost
             inside = marked_article(parse(version))
             seen = parse(hidden)
             if inside is not None and len(seen.tag) == len(inside):
-                features.append(node_features(seen)[0])
+                shown.append(seen)
                 labels.append(inside)
-    return fit_trees(np.concatenate(features), np.concatenate(labels).astype(float))
+    return fit_trees(node_features(shown)[0], np.concatenate(labels).astype(float))
 
 
 def extract(source: str, model: BoostedTrees) -> str:
@@ -261,11 +280,10 @@ def extract(source: str, model: BoostedTrees) -> str:
 
 def extract_all(sources: list[str | None], model: BoostedTrees) -> list[str]:
     pages = [parse(s or "") for s in sources]
-    found = [node_features(p) for p in pages]
-    odds = np.clip(model.log_odds(np.concatenate([f for f, _ in found])), -6, 6)
+    rows, own = node_features(pages)
+    odds, weight = np.clip(model.log_odds(rows), -6, 6), np.sqrt(own) + 0.1
     ends = np.cumsum([len(p.tag) for p in pages])
-    return [join_blocks(p, decode(p, odds[e - len(p.tag):e], np.sqrt(own) + 0.1))
-            for p, (_, own), e in zip(pages, found, ends, strict=True)]
+    return [join_blocks(p, decode(p, odds[e - len(p.tag):e], weight[e - len(p.tag):e])) for p, e in zip(pages, ends, strict=True)]
 
 
 def _extract(model: BoostedTrees):

@@ -51,7 +51,7 @@ def _band_keys(sets: list[np.ndarray], bands: int) -> np.ndarray:
 
 
 def _describe(n: int, bands: int):
-    schema = pa.schema([("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("node", pa.int64()),
+    schema = pa.schema([("doc_id", pa.int64()), ("text_hash", pa.int64()), ("n_shingles", pa.int64()), ("node", pa.int64()),
                         ("bands", pa.list_(pa.int64()))])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -62,7 +62,7 @@ def _describe(n: int, bands: int):
                 full = [i for i, s in enumerate(sets) if len(s)]
                 keys = iter(_band_keys([sets[i] for i in full], bands) if full else [])
                 yield pa.RecordBatch.from_arrays([
-                    batch.column("doc_id").cast(pa.int64()),
+                    batch.column("doc_id").cast(pa.int64()), batch.column("text_hash"),
                     pa.array([len(s) for s in sets], pa.int64()),
                     pa.array([set_key(s) if len(s) else None for s in sets], pa.int64()),
                     pa.array([next(keys) if len(s) else [] for s in sets], pa.list_(pa.int64()))], schema=schema)
@@ -154,8 +154,8 @@ def jaccard_components(docs: DataFrame, n: int = 5, threshold: float = 0.8, miss
     pieces is compared in a task of its own.
     """
     docs = docs.select("doc_id", "text")
-    sets = checkpointed(docs.mapInArrow(_describe(n, bands_for(threshold, miss)),
-                                        "doc_id long, n_shingles long, node long, bands array<long>"))
+    sets = checkpointed(docs.withColumn("text_hash", F.xxhash64("text")).mapInArrow(
+        _describe(n, bands_for(threshold, miss)), "doc_id long, text_hash long, n_shingles long, node long, bands array<long>"))
     keys = sets.where("node is not null").select("node", F.posexplode("bands").alias("band", "key")).select(
         "node", F.xxhash64("band", "key").alias("key"))
     shared = keys.groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high")
@@ -175,7 +175,25 @@ def jaccard_components(docs: DataFrame, n: int = 5, threshold: float = 0.8, miss
     named = firsts.join(linked, "node", "left").withColumn("component", F.coalesce("component", "node"))
     names = named.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     return sets.drop("bands").join(named.join(names, "component").select("node", "component_id"), "node", "left").select(
-        "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+        "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"), "text_hash")
+
+
+def without_near_copies(docs: DataFrame, **settings) -> DataFrame:
+    """The rows of ``docs`` without those that :func:`jaccard_components` links to an earlier one.
+
+    Of each component the row with the smallest doc_id stays, and of rows equal in
+    doc_id and text one.  Rows without doc_id or without words all stay.
+    """
+    rows = checkpointed(jaccard_components(docs, **settings).where("doc_id is not null").select(
+        "component_id", F.struct("doc_id", "text_hash").alias("row"), "n_shingles"))
+    first = rows.where("n_shingles > 0").groupBy("component_id").agg(F.min("row").alias("first"))
+    copies = rows.where("n_shingles > 0").join(first, "component_id").where("row <> first").select("row.*").distinct()
+    twice = rows.where("n_shingles > 0").groupBy("row").count().where("count > 1").select("row.*")
+    hashed = docs.withColumn("text_hash", F.xxhash64("text"))
+    key = ["doc_id", "text_hash"]
+    single = hashed.join(copies.unionByName(twice).distinct(), key, "left_anti").select(docs.columns)
+    return single.unionByName(hashed.join(twice, key, "left_semi").join(copies, key, "left_anti")
+                              .dropDuplicates(key).select(docs.columns))
 
 
 def link_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

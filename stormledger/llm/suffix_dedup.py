@@ -16,12 +16,14 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from stormledger.llm.text import PrefixHashes, mix, utf8_buffer
 
 SEED = 32  # bytes
 CHUNK_ROWS = 20_000
 NO_ID = -(1 << 63)
+OUTPUT = T.StructType().add("kept", "binary").add("spans", T.ArrayType(T.StructType().add("start", "long").add("end", "long")))
 _PLACE = np.uint64((1 << 28) - 1)
 
 
@@ -199,12 +201,14 @@ def _apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             out.append(b"".join(raw[a:b] for a, b in zip(at[::2], at[1::2], strict=True)))
             cuts.append(merged)
         yield pa.RecordBatch.from_arrays([
-            batch.column("doc"), batch.column("tie"), pa.array(out, pa.binary()),
-            pa.array(cuts, pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())])))], names=["doc", "tie", "kept", "spans"])
+            batch.column("row"), pa.array(out, pa.binary()),
+            pa.array(cuts, pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())])))], names=["row", "kept", "spans"])
 
 
 def remove_repeats(docs: DataFrame, width: int = 100) -> DataFrame:
-    """(doc_id, kept, spans) of every row of ``docs`` (doc_id, text): the bytes that stay, and the byte ranges removed.
+    """Every row of ``docs`` (doc_id, text, ...) with ``kept``, the bytes that stay, and ``spans``, the byte ranges removed.
+
+    All columns but text come back (an earlier ``kept`` or ``spans`` is replaced).
 
     Removed is every byte covered by a string of ``width`` bytes that also starts
     earlier: in a document of smaller doc_id, or before it in the same document.
@@ -214,9 +218,10 @@ def remove_repeats(docs: DataFrame, width: int = 100) -> DataFrame:
     """
     if not SEED < width <= 200:
         raise ValueError(f"width must be from {SEED + 1} to 200")
-    texts = docs.select(F.coalesce("doc_id", F.lit(NO_ID)).alias("doc"), F.coalesce("text", F.lit("")).alias("text"))
+    row = F.struct(*[f"`{c}`" for c in docs.columns if c not in ("text", "kept", "spans")]).alias("row")
+    texts = docs.select(F.coalesce("doc_id", F.lit(NO_ID)).alias("doc"), F.coalesce("text", F.lit("")).alias("text"), row)
     texts = texts.withColumn("tie", F.xxhash64("text"))
-    anchors = texts.mapInArrow(_anchors(width), "seed long, again boolean, doc long, tie long, mark long")
+    anchors = texts.select("doc", "tie", "text").mapInArrow(_anchors(width), "seed long, again boolean, doc long, tie long, mark long")
     marks = (anchors.withColumn("n", F.count("*").over(Window.partitionBy("seed"))).where("again or n > 1")
              .groupBy("doc", "tie").agg(F.collect_set("mark").alias("marks")))
     strings = texts.join(marks, ["doc", "tie"]).select("doc", "tie", "text", "marks").mapInArrow(
@@ -224,14 +229,30 @@ def remove_repeats(docs: DataFrame, width: int = 100) -> DataFrame:
     found = (strings.repartition("seed").sortWithinPartitions("seed")
              .mapInArrow(_repeats(width), "doc long, tie long, start long, end long")
              .groupBy("doc", "tie").agg(F.collect_set(F.struct("start", "end")).alias("found")))
-    return (texts.join(found, ["doc", "tie"], "left").select("doc", "tie", "text", "found")
-            .mapInArrow(_apply, "doc long, tie long, kept binary, spans array<struct<start: long, end: long>>")
-            .select(F.expr(f"nullif(doc, {NO_ID})").alias("doc_id"), "kept", "spans"))
+    schema = T.StructType([texts.schema["row"], *OUTPUT])
+    return (texts.join(found, ["doc", "tie"], "left").select("row", "text", "found").mapInArrow(_apply, schema)
+            .select("row.*", "kept", "spans"))
+
+
+def without_repeats(docs: DataFrame, width: int = 100) -> DataFrame:
+    """``docs`` with shortened texts, less those of which only white space is left.
+
+    Characters that a removed range cuts in two go with it, as do replacement
+    characters in shortened texts.  Other rows stay as they are, but a null text
+    becomes empty.
+    """
+    whole = F.col("kept").cast("string")
+    text = F.when(F.size("spans") == 0, whole).otherwise(F.replace(F.make_valid_utf8(whole), F.lit("\ufffd"), F.lit("")))
+    cut = remove_repeats(docs, width).withColumn("text", text).where("size(spans) = 0 or text rlike '[^ \\t-\\r]'")
+    if "n_chars" in docs.columns:
+        cut = cut.withColumn("n_chars", F.char_length("text").cast("long"))
+    return cut.select(docs.columns)
 
 
 def dedup_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document without strings of 100 bytes that occur earlier."""
     removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
-    return remove_repeats(spark.read.parquet(f"{data_dir}/documents.parquet")).select(
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
+    return remove_repeats(docs).select(
         "doc_id", (F.octet_length("kept") + removed).cast("long").alias("n_bytes"), removed.alias("n_removed"),
         F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
