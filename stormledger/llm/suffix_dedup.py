@@ -1,9 +1,10 @@
 """Removing passages that occur earlier in the corpus, by sorting suffixes column by column.
 
 Every window of fixed length has an anchor: the seed with the smallest hash inside
-it.  Equal windows have equal anchors at equal places, so only anchors whose seed
-occurs again need a closer look.  The stretches of text around those form a
-collection of short strings.  One symbol of every string is inserted each round,
+it.  Equal windows have equal anchors at equal places.  The windows of one anchor
+form a stretch of text; where a whole stretch occurred earlier, all its windows are
+repeats, and only anchors whose seed occurs in different stretches need a closer
+look.  Those stretches form a collection of short strings.  One symbol of every string is inserted each round,
 from right to left, which updates the sorted order of all suffixes and the common
 prefixes of neighbours; a common prefix as long as a window is a repeat.
 """
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stormledger.llm.text import PrefixHashes, mix, utf8_buffer
+from stormledger.operators.lineage import checkpointed
 
 SEED = 32  # bytes
 CHUNK_ROWS = 20_000
@@ -55,6 +57,16 @@ def find_anchors(buf: np.ndarray, at: np.ndarray, hashes: PrefixHashes, width: i
     return anchors[opens], windows[opens], windows[np.r_[opens[1:], len(windows)] - 1] if len(opens) else windows
 
 
+def later_copies(value: np.ndarray, doc: np.ndarray, tie: np.ndarray, mark: np.ndarray) -> np.ndarray:
+    """Which rows have the value of a row that comes before them by (doc, tie, mark)."""
+    order = np.lexsort((mark, tie, doc, value))
+    heads = np.r_[True, value[order][1:] != value[order][:-1]][:len(order)]
+    head = order[np.flatnonzero(heads)[np.cumsum(heads) - 1]] if len(order) else order
+    later = np.zeros(len(order), bool)
+    later[order] = (doc[head] != doc[order]) | (tie[head] != tie[order]) | (mark[head] != mark[order])
+    return later
+
+
 def _anchors(width: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _slices(batches, "text"):
@@ -64,16 +76,14 @@ def _anchors(width: int):
             hashes = PrefixHashes(buf)
             anchor, first, last = find_anchors(buf, at, hashes, width)
             text = np.searchsorted(at, first, "right") - 1
-            seed = hashes.of(anchor, anchor + SEED)
-            _, where, n = np.unique(seed, return_inverse=True, return_counts=True)
-            again = n[where] > 1  # known here already; one of each seed still meets those of other tasks
-            alone = np.ones(len(seed), bool)
-            alone[np.unique(seed, return_index=True)[1]] = False
-            spread = mix(anchor.astype(np.uint64) + seed)
+            seed, size = hashes.of(anchor, anchor + SEED), last - first
+            stretch = hashes.of(first, last + width) ^ mix((anchor - first).astype(np.uint64))
+            doc, tie = np.asarray(batch.column("doc"))[text], np.asarray(batch.column("tie"))[text]
+            mark = (first - at[text]) << 16 | (anchor - first) << 8 | size
+            again = later_copies(stretch, doc, tie, mark)  # known to be repeats without those of other tasks
             yield pa.RecordBatch.from_arrays([
-                pa.array(np.where(alone, spread, seed).view(np.int64)), pa.array(again),
-                batch.column("doc").take(pa.array(text)), batch.column("tie").take(pa.array(text)),
-                pa.array((first - at[text]) << 16 | (anchor - first) << 8 | (last - first))], names=["seed", "again", "doc", "tie", "mark"])
+                pa.array(np.where(again, mix(stretch + first.astype(np.uint64)), seed).view(np.int64)), pa.array(stretch.view(np.int64)),
+                pa.array(again), pa.array(doc), pa.array(tie), pa.array(mark)], names=["seed", "stretch", "again", "doc", "tie", "mark"])
     return run
 
 
@@ -85,24 +95,15 @@ def _strings(width: int):
             text = np.repeat(np.arange(len(batch)), np.asarray(marks.value_lengths()))
             mark = np.asarray(marks.flatten())
             first, before, more = at[text] + (mark >> 16), mark >> 8 & 255, mark & 255
-            hashes, size = PrefixHashes(buf), more + width
-            whole = hashes.of(first, first + size) ^ mix(before.astype(np.uint64))
-            doc, tie = np.asarray(batch.column("doc"))[text], np.asarray(batch.column("tie"))[text]
-            order = np.lexsort((mark, tie, doc, whole))
-            same = np.r_[False, whole[order][1:] == whole[order][:-1]][:len(order)]
-            later = np.zeros(len(order), bool)
-            heads = np.flatnonzero(~same)
-            head = order[heads[np.cumsum(~same) - 1]] if len(order) else order
-            later[order] = same & ~((doc[head] == doc[order]) & (tie[head] == tie[order]) & (mark[head] == mark[order]))
-            length = np.where(later, 0, size)  # a later copy of a whole stretch is a repeat throughout
+            length = more + width
             ends = np.cumsum(length)
             chars = buf[np.repeat(first - (ends - length), length) + np.arange(ends[-1] if len(ends) else 0)]
-            seed = hashes.of(first + before, first + before + SEED)
+            seed = PrefixHashes(buf).of(first + before, first + before + SEED)
             strings = pa.Array.from_buffers(pa.large_binary(), len(mark), [None, pa.py_buffer(np.r_[0, ends].astype(np.int64)),
                                                                            pa.py_buffer(chars)]).cast(pa.binary())
-            yield pa.RecordBatch.from_arrays([pa.array(np.where(later, mix(whole + first.astype(np.uint64)), seed).view(np.int64)),
-                                              pa.array(doc), pa.array(tie), pa.array(mark), strings],
-                                             names=["seed", "doc", "tie", "mark", "string"])
+            yield pa.RecordBatch.from_arrays([
+                pa.array(seed.view(np.int64)), batch.column("doc").take(pa.array(text)), batch.column("tie").take(pa.array(text)),
+                pa.array(mark), strings], names=["seed", "doc", "tie", "mark", "string"])
     return run
 
 
@@ -151,23 +152,17 @@ def _repeats(width: int):
 
     def spans(table: pa.Table) -> pa.RecordBatch:
         doc, tie, mark = (np.asarray(table.column(c)) for c in ("doc", "tie", "mark"))
-        strings = table.column("string").to_pylist()
-        whole = np.array([not s for s in strings])
-        rest, start, before = np.flatnonzero(~whole), mark >> 16, mark >> 8 & 255
-        order = np.lexsort((mark[rest] >> 16, tie[rest], doc[rest]))
-        o = rest[order]
-        fresh = np.r_[True, (doc[o][1:] != doc[o][:-1]) | (tie[o][1:] != tie[o][:-1]) | (mark[o][1:] != mark[o][:-1])][:len(o)]
-        rank = np.zeros(len(rest), np.int64)
+        order = np.lexsort((mark, tie, doc))
+        fresh = np.r_[True, (np.diff(doc[order]) != 0) | (np.diff(tie[order]) != 0) | (np.diff(mark[order]) != 0)]
+        rank = np.zeros(len(order), np.int64)
         rank[order] = np.cumsum(fresh)
-        found = repeated_windows([strings[i] for i in rest], before[rest], rank, width) if len(rest) else np.zeros((0, 1), bool)
+        before = mark >> 8 & 255
+        found = repeated_windows(table.column("string").to_pylist(), before, rank, width)
         edges = np.diff(np.pad(found, ((0, 0), (1, 1))).astype(np.int8), axis=1)
         (row, opens), (_, closes) = np.nonzero(edges == 1), np.nonzero(edges == -1)
-        of = rest[row]
-        zero = start[of] + before[of] - (width - SEED)
-        i = np.flatnonzero(whole)
-        return pa.RecordBatch.from_arrays([
-            pa.array(np.r_[doc[of], doc[i]]), pa.array(np.r_[tie[of], tie[i]]), pa.array(np.r_[zero + opens, start[i]]),
-            pa.array(np.r_[zero + closes, start[i] + (mark[i] & 255) + 1] + width - 1)], names=names)
+        zero = (mark >> 16)[row] + before[row] - (width - SEED)
+        return pa.RecordBatch.from_arrays([pa.array(doc[row]), pa.array(tie[row]), pa.array(zero + opens),
+                                           pa.array(zero + closes + width - 1)], names=names)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting, rows = [], 0
@@ -187,22 +182,29 @@ def _repeats(width: int):
     return run
 
 
-def _apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in _slices(batches, "text"):
-        out, cuts = [], []
-        for text, found in zip(batch.column("text").to_pylist(), batch.column("found").to_pylist(), strict=True):
-            raw, merged = text.encode(), []
-            for start, end in sorted((x["start"], x["end"]) for x in found or ()):
-                if merged and start <= merged[-1]["end"]:
-                    merged[-1]["end"] = max(merged[-1]["end"], end)
-                else:
-                    merged.append({"start": start, "end": end})
-            at = [0, *(x for m in merged for x in (m["start"], m["end"])), len(raw)]
-            out.append(b"".join(raw[a:b] for a, b in zip(at[::2], at[1::2], strict=True)))
-            cuts.append(merged)
-        yield pa.RecordBatch.from_arrays([
-            batch.column("row"), pa.array(out, pa.binary()),
-            pa.array(cuts, pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())])))], names=["row", "kept", "spans"])
+def _cut(width: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _slices(batches, "text"):
+            yield _without_spans(batch, width)
+    return run
+
+
+def _without_spans(batch: pa.RecordBatch, width: int) -> pa.RecordBatch:
+    out, cuts = [], []
+    for text, whole, found in zip(*(batch.column(c).to_pylist() for c in ("text", "copied", "found")), strict=True):
+        raw, merged = text.encode(), []
+        spans = [(m >> 16, (m >> 16) + (m & 255) + width) for m in whole or ()] + [(x["start"], x["end"]) for x in found or ()]
+        for start, end in sorted(spans):
+            if merged and start <= merged[-1]["end"]:
+                merged[-1]["end"] = max(merged[-1]["end"], end)
+            else:
+                merged.append({"start": start, "end": end})
+        at = [0, *(x for m in merged for x in (m["start"], m["end"])), len(raw)]
+        out.append(b"".join(raw[a:b] for a, b in zip(at[::2], at[1::2], strict=True)))
+        cuts.append(merged)
+    return pa.RecordBatch.from_arrays([
+        batch.column("row"), pa.array(out, pa.binary()),
+        pa.array(cuts, pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())])))], names=["row", "kept", "spans"])
 
 
 def remove_repeats(docs: DataFrame, width: int = 100) -> DataFrame:
@@ -220,17 +222,25 @@ def remove_repeats(docs: DataFrame, width: int = 100) -> DataFrame:
         raise ValueError(f"width must be from {SEED + 1} to 200")
     row = F.struct(*[f"`{c}`" for c in docs.columns if c not in ("text", "kept", "spans")]).alias("row")
     texts = docs.select(F.coalesce("doc_id", F.lit(NO_ID)).alias("doc"), F.coalesce("text", F.lit("")).alias("text"), row)
-    texts = texts.withColumn("tie", F.xxhash64("text"))
-    anchors = texts.select("doc", "tie", "text").mapInArrow(_anchors(width), "seed long, again boolean, doc long, tie long, mark long")
-    marks = (anchors.withColumn("n", F.count("*").over(Window.partitionBy("seed"))).where("again or n > 1")
-             .groupBy("doc", "tie").agg(F.collect_set("mark").alias("marks")))
-    strings = texts.join(marks, ["doc", "tie"]).select("doc", "tie", "text", "marks").mapInArrow(
+    repeated = docs.groupBy("doc_id").count().where("count > 1").limit(1).count()  # else doc_id alone tells texts apart
+    texts = texts.withColumn("tie", F.xxhash64("text") if repeated else F.lit(0).cast("long"))
+    anchors = texts.select("doc", "tie", "text").mapInArrow(
+        _anchors(width), "seed long, stretch long, again boolean, doc long, tie long, mark long")
+    seed, copy = Window.partitionBy("seed"), Window.partitionBy("seed", "stretch").orderBy("doc", "tie", "mark")
+    kinds = (anchors.withColumn("copied", F.col("again") | (F.rank().over(copy) > 1))
+             .withColumn("unclear", ~F.col("copied") & (F.min("stretch").over(seed) < F.max("stretch").over(seed)))
+             .where("copied or unclear"))
+    marks = checkpointed(kinds.groupBy("doc", "tie").agg(F.collect_set(F.when(F.col("copied"), F.col("mark"))).alias("copied"),
+                                                         F.collect_set(F.when(F.col("unclear"), F.col("mark"))).alias("marks")))
+    # All columns go along, so that both joins share one exchange of the texts.
+    strings = texts.join(marks.where("size(marks) > 0").drop("copied"), ["doc", "tie"]).mapInArrow(
         _strings(width), "seed long, doc long, tie long, mark long, string binary")
     found = (strings.repartition("seed").sortWithinPartitions("seed")
              .mapInArrow(_repeats(width), "doc long, tie long, start long, end long")
              .groupBy("doc", "tie").agg(F.collect_set(F.struct("start", "end")).alias("found")))
     schema = T.StructType([texts.schema["row"], *OUTPUT])
-    return (texts.join(found, ["doc", "tie"], "left").select("row", "text", "found").mapInArrow(_apply, schema)
+    return (texts.join(marks.drop("marks"), ["doc", "tie"], "left").join(found, ["doc", "tie"], "left")
+            .select("row", "text", "copied", "found").mapInArrow(_cut(width), schema)
             .select("row.*", "kept", "spans"))
 
 
