@@ -28,7 +28,7 @@ def with_sketch(df: DataFrame, text: str, into: str) -> DataFrame:
     """
     parts = ", ".join(f"get(_words, i + {k})" for k in range(SHINGLE_WORDS))
     grams = f"""transform(sequence(0, greatest(size(_words) - {SHINGLE_WORDS}, 0)), i -> xxhash64({parts}))"""
-    return (df.withColumn("_words", F.expr(f"split(trim(BOTH ' \\t\\n\\r\\f\\u000B' FROM {text}), '[ \\\\t-\\\\r]+')"))
+    return (df.withColumn("_words", F.expr(f"split(trim(BOTH ' \\t\\n\\r\\u000B\\u000C' FROM {text}), '[ \\\\t-\\\\r]+')"))
             .withColumn("_grams", F.expr(f"if(size(_words) = 1 and _words[0] = '', cast(array() as array<bigint>), {grams})"))
             .withColumn("_low", F.expr(f"filter(_grams, h -> h < {THRESHOLD})"))
             .withColumn("_low", F.array_distinct("_low"))

@@ -22,7 +22,7 @@ STRETCHES = 4096
 def word_count(text: str) -> Column:
     """Runs of characters other than ASCII white space (null: 0)."""
     return F.expr(f"if({text} is null or {text} rlike '^[ \\\\t-\\\\r]*$', 0L, "
-                  f"cast(size(split(trim(BOTH ' \\t\\n\\r\\f\\u000B' FROM {text}), '[ \\\\t-\\\\r]+')) as long))")
+                  f"cast(size(split(trim(BOTH ' \\t\\n\\r\\u000B\\u000C' FROM {text}), '[ \\\\t-\\\\r]+')) as long))")
 
 
 def source_targets(sizes: DataFrame, weights: tuple[int, ...], share: float, most: float) -> DataFrame:

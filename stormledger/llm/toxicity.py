@@ -8,6 +8,7 @@ group instead is made, and the loss penalises any change of the score between bo
 from __future__ import annotations
 
 import re
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -35,13 +36,14 @@ IDENTITY_TERMS = [
 BEGINNINGS = (4, 5, 6)  # bytes
 SEPARATORS = bytes(b for b in range(128) if not chr(b).isalpha())
 FILTER_BITS = 22
-_NEXT = {t: g[(i + 1) % len(g)] for g in IDENTITY_TERMS for i, t in enumerate(g)}
-_IDENTITY = re.compile(r"\b(" + "|".join(sorted(_NEXT, key=len, reverse=True)) + r")\b", re.IGNORECASE | re.ASCII)
+_OTHERS = {t: g[i + 1:] + g[:i] for g in IDENTITY_TERMS for i, t in enumerate(g)}
+_IDENTITY = re.compile(r"\b(" + "|".join(sorted(_OTHERS, key=len, reverse=True)) + r")\b", re.IGNORECASE | re.ASCII)
 
 
 def swap_identities(text: str) -> str:
-    """The text with every group of people replaced by another one of its kind."""
-    return _IDENTITY.sub(lambda m: _NEXT[m[0].lower()], text)
+    """The text with every group of people replaced by another one of its kind, picked by the text's checksum."""
+    pick = zlib.crc32(text.encode())
+    return _IDENTITY.sub(lambda m: _OTHERS[m[0].lower()][pick % len(_OTHERS[m[0].lower()])], text)
 
 
 def features(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -123,11 +125,12 @@ def fit_weights(labels: np.ndarray, own: list[list[int]], swapped: list[list[int
     (row, col), (row2, col2) = _flat(own), _flat(swapped)
     w, m, v, bias, mb, vb = np.zeros(n_features), np.zeros(n_features), np.zeros(n_features), 0.0, 0.0, 0.0
     share = np.where(labels == 1, 0.5 / max(1, labels.sum()), 0.5 / max(1, (1 - labels).sum()))
+    swaps = max(1, sum(a != b for a, b in zip(own, swapped, strict=True)))
     for step in range(1, steps + 1):
         z = np.bincount(row, w[col], len(labels))
         change = z - np.bincount(row2, w[col2], len(labels))
         miss = share * (1 / (1 + np.exp(-np.clip(z + bias, -30, 30))) - labels)
-        pull = 2 * fairness * change / len(labels)
+        pull = 2 * fairness * change / swaps
         g = np.bincount(col, (miss + pull)[row], n_features) - np.bincount(col2, pull[row2], n_features) + ridge * w
         m, v, mb, vb = 0.9 * m + 0.1 * g, 0.99 * v + 0.01 * g * g, 0.9 * mb + 0.1 * miss.sum(), 0.99 * vb + 0.01 * miss.sum() ** 2
         fix = np.sqrt(1 - 0.99 ** step) / (1 - 0.9 ** step) * 0.1
@@ -151,7 +154,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = 4000, mo
     counts = sample.mapInArrow(_count, "h long, n long, bad long").groupBy("h").agg(F.sum("n").alias("n"), F.sum("bad").alias("bad"))
     gap = F.abs(F.sqrt(F.col("bad") / bad) - F.sqrt((F.col("n") - F.col("bad")) / good))
     best = counts.where("n > 1").orderBy(F.desc(gap), "h").limit(most_features).select("h").collect()
-    groups = features(pa.array([" ".join(_NEXT)]))[0]
+    groups = features(pa.array([" ".join(_OTHERS)]))[0]
     known = np.unique(np.r_[np.array([r["h"] for r in best], np.int64).view(np.uint64), groups])
     model = ToxicityModel(known, np.zeros(len(known)), 0.0)
     rows = sample.mapInArrow(_rows(model), "label int, own array<long>, swapped array<long>").collect()
