@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stormledger.llm.components import connected_components
-from stormledger.llm.text import mix, ngram_sets
+from stormledger.llm.text import mix, ngram_sets, text_slices
 from stormledger.operators.lineage import checkpointed
 
 GROUPS = 32
@@ -55,17 +55,15 @@ def _describe(n: int, bands: int):
                         ("bands", pa.list_(pa.int64()))])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for whole in batches:
-            for at in range(0, whole.num_rows, 256):
-                batch = whole.slice(at, 256)
-                sets = ngram_sets(batch.column("text"), n)
-                full = [i for i, s in enumerate(sets) if len(s)]
-                keys = iter(_band_keys([sets[i] for i in full], bands) if full else [])
-                yield pa.RecordBatch.from_arrays([
-                    batch.column("doc_id").cast(pa.int64()), batch.column("text_hash"),
-                    pa.array([len(s) for s in sets], pa.int64()),
-                    pa.array([set_key(s) if len(s) else None for s in sets], pa.int64()),
-                    pa.array([next(keys) if len(s) else [] for s in sets], pa.list_(pa.int64()))], schema=schema)
+        for batch in text_slices(batches):
+            sets = ngram_sets(batch.column("text"), n)
+            full = [i for i, s in enumerate(sets) if len(s)]
+            keys = iter(_band_keys([sets[i] for i in full], bands) if full else [])
+            yield pa.RecordBatch.from_arrays([
+                batch.column("doc_id").cast(pa.int64()), batch.column("text_hash"),
+                pa.array([len(s) for s in sets], pa.int64()),
+                pa.array([set_key(s) if len(s) else None for s in sets], pa.int64()),
+                pa.array([next(keys) if len(s) else [] for s in sets], pa.list_(pa.int64()))], schema=schema)
     return run
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stormledger.llm.labelled import held_out, training_texts
-from stormledger.llm.text import PrefixHashes, Words, byte_set, find_words, mix, utf8_buffer
+from stormledger.llm.text import PrefixHashes, Words, byte_set, find_words, mix, text_slices, utf8_buffer
 
 # Kinds of characters whose share of a line is measured.
 KINDS = {
@@ -172,11 +172,9 @@ def train_quality(docs: DataFrame, labels: DataFrame, per_class: int = 2000) ->
 
 def _score(model: ChainModel):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for whole in batches:
-            for at in range(0, whole.num_rows, 500):
-                batch = whole.slice(at, 500)
-                yield pa.RecordBatch.from_arrays([batch.column("doc_id").cast(pa.int64()), pa.array(model.scores(batch.column("text")))],
-                                                 names=["doc_id", "score"])
+        for batch in text_slices(batches):
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id").cast(pa.int64()), pa.array(model.scores(batch.column("text")))],
+                                             names=["doc_id", "score"])
     return run
 
 

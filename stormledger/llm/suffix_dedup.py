@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from stormledger.llm.text import PrefixHashes, mix, utf8_buffer
+from stormledger.llm.text import PrefixHashes, mix, text_slices, utf8_buffer
 from stormledger.operators.lineage import checkpointed
 
 SEED = 32  # bytes
@@ -29,17 +29,6 @@ OUTPUT = T.StructType().add("kept", "binary").add("spans", T.ArrayType(T.StructT
 _PLACE = np.uint64((1 << 28) - 1)
 
 
-def _slices(batches: Iterator[pa.RecordBatch], column: str, rows: int = 500, size: int = 8 << 20) -> Iterator[pa.RecordBatch]:
-    """Parts of the batches with few rows and, unless one text is longer, few bytes."""
-    for batch in batches:
-        ends, at = np.cumsum(np.diff(utf8_buffer(batch.column(column))[1])), 0
-        while at < batch.num_rows:
-            begun = ends[at - 1] if at else 0
-            to = max(at + 1, min(at + rows, int(np.searchsorted(ends, begun + size, "right"))))
-            yield batch.slice(at, to - at)
-            at = to
-
-
 def find_anchors(buf: np.ndarray, at: np.ndarray, hashes: PrefixHashes, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(anchor, first window, last window) of every run of windows with one anchor, as places in the buffer."""
     places = np.arange(max(0, len(buf) - SEED + 1))
@@ -69,7 +58,7 @@ def later_copies(value: np.ndarray, doc: np.ndarray, tie: np.ndarray, mark: np.n
 
 def _anchors(width: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _slices(batches, "text"):
+        for batch in text_slices(batches):
             buf, at = utf8_buffer(batch.column("text"))
             if len(buf) < width:
                 continue
@@ -89,7 +78,7 @@ def _anchors(width: int):
 
 def _strings(width: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _slices(batches, "text"):
+        for batch in text_slices(batches):
             buf, at = utf8_buffer(batch.column("text"))
             marks = batch.column("marks")
             text = np.repeat(np.arange(len(batch)), np.asarray(marks.value_lengths()))
@@ -184,7 +173,7 @@ def _repeats(width: int):
 
 def _cut(width: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _slices(batches, "text"):
+        for batch in text_slices(batches):
             yield _without_spans(batch, width)
     return run
 

@@ -6,6 +6,7 @@ stores it, so words of many texts are found and hashed in a few array passes.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 
@@ -31,6 +32,18 @@ def utf8_buffer(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndar
     return raw[at[0]:at[-1]], at - at[0]
 
 
+def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text", rows: int = 500,
+                size: int = 1 << 20) -> Iterator[pa.RecordBatch]:
+    """Parts of the batches with few rows and, unless one text is longer, few bytes, which bounds a task's memory."""
+    for batch in batches:
+        ends, at = np.cumsum(np.diff(utf8_buffer(batch.column(column))[1])), 0
+        while at < batch.num_rows:
+            begun = ends[at - 1] if at else 0
+            to = max(at + 1, min(at + rows, int(np.searchsorted(ends, begun + size, "right"))))
+            yield batch.slice(at, to - at)
+            at = to
+
+
 def mix(h: np.ndarray) -> np.ndarray:
     """Spread the bits of 64-bit values (a bijection)."""
     h = h ^ (h >> np.uint64(30))
@@ -54,7 +67,7 @@ def byte_set(members: bytes) -> np.ndarray:
     return table
 
 
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=1)
 def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     inverse = np.uint64(pow(int(_RADIX), -1, 1 << 64))
     up, down = np.full(n, _RADIX), np.full(n, inverse)
@@ -68,7 +81,7 @@ class PrefixHashes:
     _letters = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
 
     def __init__(self, buf: np.ndarray):
-        self._up, self._down = _powers(1 << max(10, int(len(buf)).bit_length()))
+        self._up, self._down = _powers(max(1 << 21, 1 << int(len(buf)).bit_length()))
         self._sum = np.zeros(len(buf) + 1, np.uint64)
         np.cumsum(self._letters[buf] * self._up[:len(buf)], out=self._sum[1:])
 

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stormledger.llm.labelled import held_out, training_texts
-from stormledger.llm.text import PrefixHashes, find_words, lower_ascii, utf8_buffer
+from stormledger.llm.text import PrefixHashes, find_words, lower_ascii, text_slices, utf8_buffer
 
 # Words that name groups of people; each list's members can stand for one another.
 IDENTITY_TERMS = [
@@ -90,18 +90,16 @@ class ToxicityModel:
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for whole in batches:
-        for at in range(0, whole.num_rows, 500):
-            batch = whole.slice(at, 500)
-            found, of = features(batch.column("text"))
-            toxic = np.asarray(batch.column("label")).astype(np.int64)
-            order = np.lexsort((of, found))
-            found, of = found[order], of[order]
-            once = np.r_[True, (found[1:] != found[:-1]) | (of[1:] != of[:-1])][:len(found)]
-            known, where = np.unique(found[once], return_inverse=True)
-            yield pa.RecordBatch.from_arrays([
-                pa.array(known.view(np.int64)), pa.array(np.bincount(where, minlength=len(known)).astype(np.int64)),
-                pa.array(np.bincount(where, toxic[of[once]], len(known)).astype(np.int64))], names=["h", "n", "bad"])
+    for batch in text_slices(batches):
+        found, of = features(batch.column("text"))
+        toxic = np.asarray(batch.column("label")).astype(np.int64)
+        order = np.lexsort((of, found))
+        found, of = found[order], of[order]
+        once = np.r_[True, (found[1:] != found[:-1]) | (of[1:] != of[:-1])][:len(found)]
+        known, where = np.unique(found[once], return_inverse=True)
+        yield pa.RecordBatch.from_arrays([
+            pa.array(known.view(np.int64)), pa.array(np.bincount(where, minlength=len(known)).astype(np.int64)),
+            pa.array(np.bincount(where, toxic[of[once]], len(known)).astype(np.int64))], names=["h", "n", "bad"])
 
 
 def _rows(model: ToxicityModel):
@@ -165,11 +163,9 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = 4000, mo
 
 def _score(model: ToxicityModel):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for whole in batches:
-            for at in range(0, whole.num_rows, 500):
-                batch = whole.slice(at, 500)
-                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(model.scores(batch.column("text")))],
-                                                 names=[*batch.schema.names, "toxicity"])
+        for batch in text_slices(batches):
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(model.scores(batch.column("text")))],
+                                             names=[*batch.schema.names, "toxicity"])
     return run
 
 
