@@ -3,12 +3,9 @@
 ``percentile`` and ``median`` keep every value of a group in one aggregation
 buffer, which is fine for groups bounded by the calendar (one city's days)
 but not for groups that grow with the data (all cities, all city-years).
-Inputs up to a checked size are still sorted in one buffer per group; larger
-ones are sorted globally by (group, value) with range partitioning,
-so one group may span many tasks; each row's rank is its position inside
-its partition plus the number of rows of the same group in earlier
-partitions.  The sorted, numbered rows are checkpointed to the shared
-checkpoint folder so the numbering is stable and survives lost executors.
+Here equal values are counted first, so a value that most rows share is one
+row.  The counted values are sorted by range over all tasks, and the counts of
+earlier tasks tell where each value's ranks begin.
 """
 
 from __future__ import annotations
@@ -19,91 +16,43 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stormledger.operators.lineage import checkpointed
-from stormledger.session import checkpoint_root
 
 
-def ranked(df: DataFrame, order: list[str], by: list[str] | None = None) -> tuple[DataFrame, DataFrame]:
-    """Number rows 0, 1, ... in ascending ``order`` within each ``by`` group.
-
-    Returns the rows with ``_rank`` and ``_n`` (the group size) and a small
-    table of group sizes.  ``by`` must have few distinct values (years,
-    classes): groups themselves may be arbitrarily large.  Rows equal in all
-    order columns get consecutive ranks in an arbitrary order, so order on a
-    unique key when the assignment itself matters.
-    """
-    by = list(by or [])
-    checkpoint_root(df.sparkSession)
-    numbered = (df.orderBy(*[F.col(c).asc_nulls_first() for c in by + order])
-                .withColumn("_pid", F.spark_partition_id())
-                .withColumn("_pos", F.monotonically_increasing_id())
-                .checkpoint(eager=True))
-    blocks = numbered.groupBy("_pid", *by).agg(F.count(F.lit(1)).alias("_c"), F.min("_pos").alias("_first"))
-    before = (Window.partitionBy(*by) if by else Window.partitionBy()).orderBy("_pid") \
-        .rowsBetween(Window.unboundedPreceding, -1)
-    whole = Window.partitionBy(*by) if by else Window.partitionBy()
-    blocks = (blocks.withColumn("_off", F.coalesce(F.sum("_c").over(before), F.lit(0)))
-              .withColumn("_n", F.sum("_c").over(whole)))
-    # One row per (partition, group) pair: at most partitions + groups rows,
-    # and callers group by a handful of years or classes at most.
-    n_by = ["_pid", *by]
-    renamed = {c: f"_b{i}" for i, c in enumerate(n_by)}
-    small = F.broadcast(blocks.select(*[F.col(c).alias(renamed[c]) for c in n_by], "_off", "_first", "_n"))
-    on = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(renamed[c])) for c in n_by])
-    out = (numbered.join(small, on)
-           .withColumn("_rank", F.col("_off") + F.col("_pos") - F.col("_first"))
-           .withColumn("_n", F.col("_n").cast("bigint"))
-           .drop("_pid", "_pos", "_off", "_first", *renamed.values()))
-    sizes = blocks.groupBy(*by).agg(F.max("_n").cast("bigint").alias("_n"))
-    return out, sizes
-
-
-# Up to this many values in all, each group's values are sorted inside one
-# aggregation buffer (8 bytes a value); beyond it the distributed ranking runs.
-IN_TASK_LIMIT = 1_000_000
-
-
-def _pick_in_task(vals: DataFrame, targets: dict, by: list[str]) -> DataFrame:
-    arr = vals.groupBy(*by).agg(F.sort_array(F.collect_list("_v")).alias("_a"))
-    n = F.size("_a")
-    cols = []
-    for name, spec in targets.items():
-        lo, hi, frac = spec(n)
-        lo_v, hi_v = F.element_at("_a", (lo + 1).cast("int")), F.element_at("_a", (hi + 1).cast("int"))
-        cols.append((lo_v + (hi_v - lo_v) * frac).alias(name))
-    return arr.select(*by, n.cast("bigint").alias("n"), *cols)
+def _same(left: list[str], right: list[str]) -> Column:
+    return reduce(lambda a, b: a & b, [F.col(x).eqNullSafe(F.col(y)) for x, y in zip(left, right, strict=True)], F.lit(True))
 
 
 def _pick(df: DataFrame, value: str, targets: dict[str, tuple], by: list[str]) -> DataFrame:
     """Values at target positions.  ``targets`` maps an output name to a function of
     the group size column returning (lower rank, upper rank, fraction).
 
-    The values are checkpointed once (the upstream plan runs a single time)
-    and their number is checked: a bounded input is sorted per group in one
-    aggregation buffer, a larger one is ranked by a distributed sort so that
-    no task holds a whole group.
+    ``by`` must have few distinct values (years, classes); groups may be of any size.
     """
-    vals = checkpointed(df.where(F.col(value).isNotNull() & ~F.isnan(F.col(value)))
-                        .select(*by, F.col(value).alias("_v")))
-    if vals.limit(IN_TASK_LIMIT + 1).count() <= IN_TASK_LIMIT:
-        return _pick_in_task(vals, targets, by)
-    return _pick_ranked(vals, targets, by)
-
-
-def _pick_ranked(vals: DataFrame, targets: dict, by: list[str]) -> DataFrame:
-    rows, sizes = ranked(vals, ["_v"], by)
+    counted = (df.where(F.col(value).isNotNull() & ~F.isnan(F.col(value))).groupBy(*by, F.col(value).alias("_v"))
+               .agg(F.count(F.lit(1)).alias("_c")))
+    values = checkpointed(counted.orderBy(*by, "_v").withColumn("_pid", F.spark_partition_id()))
+    parts = values.groupBy(*by, "_pid").agg(F.sum("_c").alias("_in"))
+    earlier = Window.partitionBy(*by).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    parts = parts.select(*[F.col(c).alias(f"_b_{c}") for c in by], F.col("_pid").alias("_at"),
+                         F.coalesce(F.sum("_in").over(earlier), F.lit(0)).alias("_off"))
+    sizes = values.groupBy(*by).agg(F.sum("_c").alias("_n"))
     specs = [F.struct(F.lit(name).alias("name"), lo.alias("lo"), hi.alias("hi"), frac.alias("frac"))
              for name, (lo, hi, frac) in ((k, f(F.col("_n"))) for k, f in targets.items())]
     wanted = sizes.select(*by, "_n", F.explode(F.array(*specs)).alias("t")).select(*by, "_n", "t.*")
-    ranks = wanted.select(*by, F.explode(F.array_distinct(F.array("lo", "hi"))).alias("_rank"))
-    ranks = F.broadcast(ranks.distinct())  # two ranks per quantile and group
-    hits = rows.join(ranks, [*by, "_rank"] if by else ["_rank"], "left_semi").select(*by, "_rank", "_v")
-    hits = F.broadcast(hits)  # one row per wanted rank
-    lo_v = hits.select(*by, F.col("_rank").alias("lo"), F.col("_v").alias("_lo_v"))
-    hi_v = hits.select(*by, F.col("_rank").alias("hi"), F.col("_v").alias("_hi_v"))
-    got = (wanted.join(lo_v, [*by, "lo"], "left").join(hi_v, [*by, "hi"], "left")
-           .withColumn("_q", F.col("_lo_v") + (F.col("_hi_v") - F.col("_lo_v")) * F.col("frac")))
-    aggs = [F.max(F.when(F.col("name") == k, F.col("_q"))).alias(k) for k in targets]
-    return got.groupBy(*by).agg(F.max("_n").alias("n"), *aggs)
+    keys = [f"_b_{c}" for c in by]
+    inside = Window.partitionBy("_pid", *by).orderBy("_v")
+    # Both small sides have a row or a few for each task or quantile of each group.
+    rows = (values.withColumn("_end", F.sum("_c").over(inside))
+            .join(F.broadcast(parts), _same(["_pid", *by], ["_at", *keys])).drop("_at", *keys)
+            .withColumn("_end", F.col("_end") + F.col("_off")).withColumn("_start", F.col("_end") - F.col("_c")))
+    ranks = F.broadcast(wanted.select(*[F.col(c).alias(f"_b_{c}") for c in by], "_n", "name", "lo", "hi", "frac"))
+    meets = ((F.col("lo") >= F.col("_start")) & (F.col("lo") < F.col("_end"))) | (
+        (F.col("hi") >= F.col("_start")) & (F.col("hi") < F.col("_end")))
+    hits = rows.join(ranks, _same(by, keys) & meets)
+    pairs = hits.groupBy(*by, "_n", "name", "frac").agg(F.min("_v").alias("_lo"), F.max("_v").alias("_hi")).withColumn(
+        "_q", F.col("_lo") + (F.col("_hi") - F.col("_lo")) * F.col("frac"))
+    return pairs.groupBy(*by).agg(F.max("_n").alias("n"), *[
+        F.max(F.when(F.col("name") == k, F.col("_q"))).alias(k) for k in targets])
 
 
 def interpolated(q: float):

@@ -14,7 +14,7 @@ from stormledger.session import warehouse_root
 from stormledger.sources import disasters as dis
 from stormledger.sources import indicators as ind
 from stormledger.sources import weather as wx
-from stormledger.sources.tables import read_table, replace_table, table_path
+from stormledger.sources.tables import is_stored, read_table, replace_table, table_path
 
 log = logging.getLogger("stormledger")
 
@@ -135,10 +135,9 @@ def run_weather_landing(spark: SparkSession, payloads_path: str, cities_path: st
     """
     payloads = spark.read.parquet(payloads_path)
     cities = spark.read.parquet(cities_path)
-    try:
-        stored = wx.consolidate_weather(spark, store_path)
-    except Exception:  # an empty or missing store: every listed city is pending
-        stored = spark.createDataFrame([], wx.schemas.WEATHER_DAILY)
+    # With an empty or missing store every listed city is pending; any other fault must stop the run.
+    stored = (wx.consolidate_weather(spark, store_path) if is_stored(spark, store_path)
+              else spark.createDataFrame([], wx.schemas.WEATHER_DAILY))
     replace_table(wx.rejected_weather_payloads(payloads), quarantine_path)
     rows = checkpointed(wx.land_weather_payloads(payloads, cities, stored))
     wx.append_by_city(rows, store_path)

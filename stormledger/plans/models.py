@@ -16,6 +16,7 @@ from stormledger.operators import risk
 from stormledger.operators.splits import holdout_split, stratified_split
 from stormledger.plans import inputs
 from stormledger.session import warehouse_root
+from stormledger.sources.tables import latest_version
 
 log = logging.getLogger("stormledger")
 
@@ -132,11 +133,9 @@ def train_high_risk_classifier(spark: SparkSession, data_dir: str, trees: int =
 def _stored(spark: SparkSession, name: str, train, data_dir: str):
     """Load a stored model; train and store it first only when none is stored yet."""
     path = model_path(spark, name)
-    try:
-        return ml.load_model(path)
-    except Exception:  # no stored model at this path yet
+    if latest_version(spark, path) is None:
         train(spark, data_dir)
-        return ml.load_model(path)
+    return ml.load_model(path)
 
 
 def score_next_day_heat_risk(spark: SparkSession, data_dir: str) -> DataFrame:

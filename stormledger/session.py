@@ -57,13 +57,22 @@ def checkpoint_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or found
 
 
+def shared_root(spark: SparkSession) -> str:
+    """The configured shared folder itself, which outlives the session.
+
+    Spark's own checkpoint folder is a new one below it for every application.
+    """
+    own = checkpoint_root(spark)
+    return (spark.conf.get("spark.checkpoint.dir", None) or own).rstrip("/")
+
+
 def warehouse_root(spark: SparkSession) -> str:
-    """Folder under which jobs write their tables.
+    """Folder under which jobs write their tables, models and stream positions, for later sessions to find.
 
     Taken from ``stormledger.warehouse.dir`` when set, else a ``warehouse``
-    folder below the checkpoint folder.
+    folder below the shared folder.
     """
     configured = spark.conf.get(WAREHOUSE_CONF, None)
     if configured:
         return configured
-    return os.path.join(checkpoint_root(spark), "warehouse")
+    return os.path.join(shared_root(spark), "warehouse")

@@ -45,6 +45,13 @@ def new_version(path: str) -> str:
     return os.path.join(path, f"version={stamp}-{uuid.uuid4().hex[:8]}")
 
 
+def is_stored(spark: SparkSession, path: str) -> bool:
+    """Whether anything lies at ``path``; a store that cannot be reached raises instead of seeming empty."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hpath) and len(fs.listStatus(hpath)) > 0
+
+
 def latest_version(spark: SparkSession, path: str) -> str | None:
     """The newest version folder below ``path``, or None when there is none."""
     jvm = spark.sparkContext._jvm

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from stormledger import schemas
 from stormledger.functions.scalars import city_slug
@@ -69,12 +70,34 @@ def consolidate_weather(spark, path: str) -> DataFrame:
     df = spark.read.schema(schemas.WEATHER_DAILY).parquet(path)
     if df.isEmpty():
         raise FileNotFoundError(f"no stored daily weather under {path}")
-    return df
+    return df.select(WEATHER_COLUMNS)  # a folder for each city puts city last
+
+
+def _is_json(body: Column) -> Column:
+    """Whether the text is one JSON value and nothing else.
+
+    Put in brackets it must be an array of one element, and of two with another
+    one behind it, which rules out texts that go on after the value.
+    """
+    alone = F.json_array_length(F.concat(F.lit("["), body, F.lit("]")))
+    followed = F.json_array_length(F.concat(F.lit("["), body, F.lit(",0]")))
+    return F.coalesce((alone == 1) & (followed == 2), F.lit(False))
 
 
 def _parsed(payloads: DataFrame) -> DataFrame:
-    body = F.from_json(F.col("body"), schemas.WEATHER_BODY)
-    return payloads.withColumn("_daily", body.getField("daily"))
+    """Add the daily arrays in ``_daily``; elements are read as text first, so one that is no number becomes null."""
+    declared = schemas.WEATHER_BODY["daily"].dataType
+    as_text = T.StructType([T.StructField("daily", T.StructType([
+        T.StructField(f.name, T.ArrayType(T.StringType()) if isinstance(f.dataType, T.ArrayType) else f.dataType)
+        for f in declared.fields]))])
+    daily = F.from_json(F.col("body"), as_text).getField("daily")
+    fields = [F.transform(daily.getField(f.name), _reader(f.dataType.elementType)).alias(f.name)
+              if isinstance(f.dataType, T.ArrayType) else daily.getField(f.name).alias(f.name) for f in declared.fields]
+    return payloads.withColumn("_daily", F.when(daily.isNotNull(), F.struct(*fields)))
+
+
+def _reader(kind: T.DataType):
+    return lambda x: x.try_cast(kind)
 
 
 def _reason(status: Column, raw: Column, daily: Column) -> Column:
@@ -88,7 +111,7 @@ def _reason(status: Column, raw: Column, daily: Column) -> Column:
         ragged = ragged | (s != sizes[0])
     return (F.when(status != 200, F.lit("http_status"))
             .when(raw.isNull(), F.lit("no_body"))
-            .when(F.try_parse_json(raw).isNull(), F.lit("bad_json"))
+            .when(~_is_json(raw), F.lit("bad_json"))
             .when(lacks, F.lit("no_daily"))
             .when(ragged, F.lit("ragged")))
 

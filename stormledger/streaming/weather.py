@@ -22,7 +22,8 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from stormledger import schemas
-from stormledger.session import checkpoint_root
+from stormledger.session import warehouse_root
+from stormledger.sources.tables import is_stored
 from stormledger.sources import weather as wx
 from stormledger.streaming import kernels
 
@@ -51,7 +52,7 @@ ALERT_SCHEMA = T.StructType([
 def stream_folder(spark: SparkSession, name: str, *sources: str) -> str:
     """Checkpoint and result folder of a streaming job over given sources."""
     tag = hashlib.sha1("|".join(os.path.abspath(s) for s in sources).encode()).hexdigest()[:12]
-    return os.path.join(checkpoint_root(spark), "streams", f"{name}-{tag}")
+    return os.path.join(warehouse_root(spark), "streams", f"{name}-{tag}")
 
 
 def read_stream(spark: SparkSession, path: str, schema: T.StructType, files_per_batch: int | None = None) -> DataFrame:
@@ -83,10 +84,9 @@ def _run(query_df: DataFrame, folder: str, output_mode: str) -> None:
 def latest_results(spark: SparkSession, folder: str, keys: list[str], schema: T.StructType) -> DataFrame:
     """Per key, the row written by the latest batch."""
     path = os.path.join(folder, "results")
-    try:
-        rows = spark.read.parquet(path)
-    except Exception:  # nothing written yet
+    if not is_stored(spark, path):
         return spark.createDataFrame([], schema)
+    rows = spark.read.parquet(path)
     w = Window.partitionBy(*keys).orderBy(F.col("batch_id").desc())
     return (rows.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1)
             .select(*[f.name for f in schema.fields]))

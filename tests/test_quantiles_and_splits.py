@@ -59,14 +59,13 @@ def test_quota_allocation():
     assert sum(q.values()) == 3 and all(abs(q[c] - 0.2 * n) <= 1 for c, n in {0: 7, 1: 4}.items())
 
 
-def test_distributed_ranking_agrees_with_in_task_sort(spark, monkeypatch):
-    from stormledger.operators import quantiles as qmod
+def test_quantiles_where_most_values_are_equal(spark):
     rng = np.random.default_rng(5)
-    values = [float(v) for v in rng.integers(0, 50, 400)]
-    df = _frame(spark, values, [i % 4 for i in range(400)], 6)
+    values = [0.0 if i % 10 < 7 else float(v) for i, v in enumerate(rng.integers(0, 50, 4000))]
+    df = _frame(spark, values, [i % 4 for i in range(4000)], 6)
     spec = {"q1": 0.25, "m": 0.5, "q3": 0.9}
-    small = {r["g"]: r.asDict() for r in exact_quantiles(df, "v", spec, by=["g"]).collect()}
-    monkeypatch.setattr(qmod, "IN_TASK_LIMIT", 10)
-    large = {r["g"]: r.asDict() for r in exact_quantiles(df, "v", spec, by=["g"]).collect()}
-    assert small == large
-    assert upper_median(df, "v").first()["upper_median"] == sorted(values)[200]
+    for row in exact_quantiles(df, "v", spec, by=["g"]).collect():
+        mine = [v for i, v in enumerate(values) if i % 4 == row["g"]]
+        assert row["n"] == len(mine)
+        assert [row[k] for k in spec] == pytest.approx(list(np.quantile(mine, list(spec.values()))))
+    assert upper_median(df, "v").first()["upper_median"] == sorted(values)[2000]
