@@ -29,6 +29,7 @@ KINDS = {
 }
 SHARE_CUTS = (0.005, 0.03, 0.1, 0.3, 0.7)
 LENGTH_CUTS = (2, 4, 8, 16, 40, 100)  # words
+TRAINING_PART = 200  # texts whose features are found at a time, which bounds the memory of training
 REPEAT_CUTS = (0.1, 0.3, 0.5, 0.7, 0.9)
 
 
@@ -135,19 +136,23 @@ def _adam(size: int, gradient, steps: int, rate: float) -> np.ndarray:
 
 def fit_chain(texts: pa.Array, good: np.ndarray, ridge: float = 1e-3, steps: int = 150) -> ChainModel:
     """Maximise the likelihood of the documents' labels, then fit the score's scale to them."""
-    rows, lines = line_features(texts)
-    has_lines = np.diff(lines.first) > 0
+    parts = [texts.slice(at, TRAINING_PART) for at in range(0, len(texts), TRAINING_PART)]
+    found = [line_features(part) for part in parts]
+    rows = np.concatenate([r for r, _ in found])
+    first = np.r_[0, np.cumsum(np.concatenate([np.diff(lines.first) for _, lines in found]))]
+    of = np.repeat(np.arange(len(texts)), np.diff(first))
+    has_lines = np.diff(first) > 0
     share = np.where(good == 1, 0.5 / max(1, good.sum()), 0.5 / max(1, (1 - good).sum())) * has_lines
 
     def gradient(w: np.ndarray) -> np.ndarray:
-        bad, differ, all_good = ChainModel(w[:-1], w[-1]).marginals(rows @ w[:-1], lines.first)
+        bad, differ, all_good = ChainModel(w[:-1], w[-1]).marginals(rows @ w[:-1], first)
         p = np.exp(np.minimum(all_good, -1e-6))
         push = np.where(good == 1, share, -share * p / (1 - p))  # weight of each text's "all good" gradient
-        return np.r_[rows.T @ (push[lines.text] * bad), -(push[lines.text] * differ).sum()] + ridge * w
+        return np.r_[rows.T @ (push[of] * bad), -(push[of] * differ).sum()] + ridge * w
 
     w = _adam(rows.shape[1] + 1, gradient, steps, 0.05)
     model = ChainModel(w[:-1], float(w[-1]))
-    q = np.clip(model.good_share(texts), 1e-6, 1 - 1e-6)
+    q = np.clip(np.concatenate([model.good_share(part) for part in parts]), 1e-6, 1 - 1e-6)
     q = np.log(q / (1 - q))
 
     def miss(w: np.ndarray) -> np.ndarray:
