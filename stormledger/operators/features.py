@@ -116,6 +116,20 @@ def monthly_coverage(current: DataFrame, min_months: int = 24) -> DataFrame:
             .select("city", "first_month", "last_month", "months_with_data", "months_missing", "forecastable"))
 
 
-def select_series(current: DataFrame, city: str, value: str = "temperature_2m_mean") -> DataFrame:
-    """One city's dates and values in date order; the city filter reaches the Parquet scan."""
-    return current.where(F.col("city") == F.lit(city)).select("date", value).orderBy("date")
+def city_series(weather: DataFrame, city: str | None = None, value: str = "temperature_2m_mean") -> DataFrame:
+    """The daily values of ``weather``, or those of one city, by city and date."""
+    chosen = weather if city is None else weather.where(F.col("city") == F.lit(city))
+    return chosen.select("city", "date", value).orderBy("city", "date")
+
+
+def yearly_anomalies(monthly: DataFrame) -> DataFrame:
+    """Per city and year, the mean difference of its months from the city's normal for those months.
+
+    Months count alike, and a month without data counts neither in its year
+    nor in the normal, so a year that lacks its winter does not look warm.
+    """
+    normal = F.avg("mean_temp").over(Window.partitionBy("city", F.month("month")))
+    months = monthly.where(F.col("mean_temp").isNotNull()).withColumn("_diff", F.col("mean_temp") - normal)
+    mean = F.round(F.avg("_diff"), 4)
+    return (months.groupBy("city", F.year("month").alias("year"))
+            .agg(F.count(F.lit(1)).alias("n_months"), F.when(mean == 0, 0.0).otherwise(mean).alias("anomaly_c")))

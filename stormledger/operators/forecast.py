@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 
 
 from stormledger.functions.calendar import DAYS_PER_YEAR, span_years
+from stormledger.operators.lineage import checkpointed
 
 
 PERIOD = 12
@@ -269,12 +270,53 @@ def history_with_forecast(yearly: DataFrame, forecasts: DataFrame) -> DataFrame:
     return history.unionByName(ahead)
 
 
-# Trend-plus-season model: change points over the first 80 % of history,
-# yearly Fourier terms, and a ridge penalty on the slope changes.
-CHANGEPOINTS = 25
+def forecast_plausibility(monthly: DataFrame, yearly: DataFrame, forecast: DataFrame, table: DataFrame,
+                          margin: float = PLAUSIBLE_MARGIN) -> DataFrame:
+    """Each city's forecast range beside its observed range, by month and by calendar year."""
+    value = F.when(~F.isnan("forecast"), F.col("forecast"))
+    ahead = forecast.select("city", "month", value.alias("_f"))
+    by_year = ahead.groupBy("city", F.year("month")).agg(F.when(F.count_if(F.col("_f").isNull()) == 0, F.avg("_f")).alias("_f"))
+
+    def grain(name: str, seen: DataFrame, coming: DataFrame) -> DataFrame:
+        seen = seen.groupBy("city").agg(F.min("mean_temp").alias("hist_min"), F.max("mean_temp").alias("hist_max"))
+        coming = coming.groupBy("city").agg(F.min("_f").alias("forecast_min"), F.max("_f").alias("forecast_max"),
+                                            F.count_if(F.col("_f").isNull()).alias("_missing"))
+        near = ((F.col("_missing") == 0) & (F.col("forecast_min") >= F.col("hist_min") - margin)
+                & (F.col("forecast_max") <= F.col("hist_max") + margin))
+        return seen.join(coming, "city").select("city", F.lit(name).alias("grain"), "hist_min", "hist_max", "forecast_min",
+                                                "forecast_max", F.coalesce(near, F.lit(False)).alias("is_plausible"))
+
+    both = grain("month", monthly, ahead).unionByName(grain("year", yearly, by_year))
+    return both.join(table.select("city", "warming_trend_c_per_decade"), "city")
+
+
+def backtest(monthly: DataFrame, horizon: int = HORIZON) -> DataFrame:
+    """Errors of the forecasts of each city's last ``horizon`` months, made from the months before them.
+
+    The baseline predicts a month by the mean of the same calendar month in
+    the years before.  Cities whose earlier months cannot be fitted are left out.
+    """
+    cut = F.add_months(F.max("month").over(Window.partitionBy("city")), -horizon)
+    parts = monthly.select("city", "month", "mean_temp", (F.col("month") > cut).alias("_held"))
+    known, held = parts.where(~F.col("_held")), parts.where("_held")
+    normal = known.groupBy("city", F.month("month").alias("_m")).agg(F.avg("mean_temp").alias("_normal"))
+    ahead = ets_forecast(checkpointed(ets_components(known)), horizon).select("city", "month", "forecast")
+    pairs = (ahead.join(held, ["city", "month"]).withColumn("_m", F.month("month")).join(normal, ["city", "_m"], "left"))
+    return pairs.groupBy("city").agg(F.count("mean_temp").alias("n_months"),
+                                     F.avg(F.abs(F.col("forecast") - F.col("mean_temp"))).alias("mae_forecast"),
+                                     F.avg(F.abs(F.col("_normal") - F.col("mean_temp"))).alias("mae_baseline"))
+
+
+# Trend-plus-season model: change points over the first 80 % of history and
+# yearly Fourier terms, with a ridge penalty on every term but the mean.
+# A trend cannot be told from a season in less than two years, nor can the
+# finer season terms in less than one, so short histories get fewer terms.
+CHANGEPOINTS_PER_YEAR = 2.5
+MOST_CHANGEPOINTS = 25
 CHANGEPOINT_RANGE = 0.8
 FOURIER_ORDER = 10
-SLOPE_CHANGE_PENALTY = 10.0
+SLOPE_PENALTY = 10.0
+SEASON_PENALTY = 5.0
 FORECAST_DAYS = 730
 
 SEASONAL_SCHEMA = T.StructType([
@@ -290,28 +332,35 @@ SEASONAL_SCHEMA = T.StructType([
 def _design(days: np.ndarray, t: np.ndarray, cps: np.ndarray, order: int) -> np.ndarray:
     hinge = np.maximum(t[:, None] - cps[None, :], 0.0)
     ang = 2 * math.pi * days[:, None] * np.arange(1, order + 1)[None, :] / DAYS_PER_YEAR
-    return np.hstack([np.ones((len(t), 1)), t[:, None], hinge, np.sin(ang), np.cos(ang)])
+    return np.hstack([t[:, None], hinge, np.sin(ang), np.cos(ang)])
 
 
 def fit_seasonal_trend(days: np.ndarray, y: np.ndarray, horizon: int = FORECAST_DAYS):
     """Fit on ``(days, y)`` and return (all days, yhat, trend) for history plus ``horizon`` days."""
     start, end = days.min(), days.max()
-    scale = max(float(end - start), 1.0)
-    t = (days - start) / scale
-    n_cp = min(CHANGEPOINTS, max(len(days) - 2, 0))
-    cps = (np.quantile(t, np.linspace(0, CHANGEPOINT_RANGE, n_cp + 1)[1:]) if n_cp > 0 else np.empty(0))
-    x = _design(days, t, cps, FOURIER_ORDER)
-    y_scale = max(float(np.abs(y).max()), 1e-9)
-    penalty = np.zeros(x.shape[1])
-    penalty[2:2 + len(cps)] = SLOPE_CHANGE_PENALTY
-    a = np.vstack([x, np.diag(np.sqrt(penalty))[penalty > 0]])
-    b = np.concatenate([y / y_scale, np.zeros(int((penalty > 0).sum()))])
-    coef, *_ = np.linalg.lstsq(a, b, rcond=None)
+    years = float(end - start) / DAYS_PER_YEAR
+    has_trend = years >= 2
+    order = FOURIER_ORDER if has_trend else 3 if years >= 1 else 1
+    n_cp = min(MOST_CHANGEPOINTS, int(CHANGEPOINTS_PER_YEAR * years)) if has_trend else 0
+    t = (days - start) / DAYS_PER_YEAR
+    cps = np.quantile(t, np.linspace(0, CHANGEPOINT_RANGE, n_cp + 1)[1:]) if n_cp else np.empty(0)
+    x = _design(days, t, cps, order)
+    n_trend = 1 + len(cps)
+    if not has_trend:
+        x[:, 0] = 0.0
+    mean, spread = float(y.mean()), max(float(y.std()), 1e-9)
+    penalty = np.full(x.shape[1], SEASON_PENALTY)
+    penalty[:n_trend] = SLOPE_PENALTY
+    # The mean is a column of its own, free of any penalty.
+    a = np.vstack([np.hstack([np.ones((len(t), 1)), x]), np.hstack([np.zeros((len(penalty), 1)), np.diag(np.sqrt(penalty))])])
+    b = np.concatenate([(y - mean) / spread, np.zeros(len(penalty))])
+    level, *coef = np.linalg.lstsq(a, b, rcond=None)[0]
+    coef = np.array(coef)
     all_days = np.arange(start, end + horizon + 1)
-    t_all = (all_days - start) / scale
-    x_all = _design(all_days.astype(float), t_all, cps, FOURIER_ORDER)
-    trend = x_all[:, :2 + len(cps)] @ coef[:2 + len(cps)]
-    return all_days, x_all @ coef * y_scale, trend * y_scale
+    x_all = _design(all_days.astype(float), (all_days - start) / DAYS_PER_YEAR, cps, order)
+    trend = level + x_all[:, :n_trend] @ coef[:n_trend]
+    season = x_all[:, n_trend:] @ coef[n_trend:]
+    return all_days, mean + (trend + season) * spread, mean + trend * spread
 
 
 def seasonal_trend_forecast(current: DataFrame, value: str = "temperature_2m_mean",
@@ -340,12 +389,17 @@ def seasonal_trend_forecast(current: DataFrame, value: str = "temperature_2m_mea
 
 def trend_change(model: DataFrame) -> DataFrame:
     """Per city and year: mean ``yhat``; per city: trend change from the first observed
-    to the last forecast day, per decade, and that span in years."""
-    per_city = (model.groupBy("city")
-                .agg(F.min_by("trend", "date").alias("_t0"), F.max_by("trend", "date").alias("_t1"),
-                     F.min("date").alias("_d0"), F.max("date").alias("_d1")))
-    span = span_years(F.col("_d0"), F.col("_d1"))
-    per_city = per_city.select("city", span.alias("span_years"),
-                               ((F.col("_t1") - F.col("_t0")) / span * F.lit(10.0)).alias("trend_change_c_per_decade"))
-    yearly = model.groupBy("city", F.year("date").alias("year")).agg(F.avg("yhat").alias("mean_yhat"))
-    return yearly.join(per_city, "city").select("city", "year", "mean_yhat", "trend_change_c_per_decade", "span_years")
+    to the last forecast day, per decade, and that span in years.
+
+    The yearly rows carry their first and last day, so the model runs once.
+    """
+    ends = F.struct("date", "trend")
+    yearly = (model.groupBy("city", F.year("date").alias("year"))
+              .agg(F.avg("yhat").alias("mean_yhat"), F.min(ends).alias("_first"), F.max(ends).alias("_last")))
+    city = Window.partitionBy("city")
+    first, last = F.min("_first").over(city), F.max("_last").over(city)
+    span = span_years(F.col("_a.date"), F.col("_z.date"))
+    return (yearly.withColumns({"_a": first, "_z": last})
+            .select("city", "year", "mean_yhat",
+                    ((F.col("_z.trend") - F.col("_a.trend")) / span * F.lit(10.0)).alias("trend_change_c_per_decade"),
+                    span.alias("span_years")))

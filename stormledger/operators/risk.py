@@ -9,14 +9,15 @@ all cities in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stormledger.functions.scalars import log10_plus_one, log_target, safe_ratio
+from stormledger.functions.scalars import log10_plus_one, log_target, safe_ratio, thousands_text
 from stormledger.functions.stats import exact_avg, exact_sum, pearson, pearson_zero_filled
 from stormledger.operators.joins import scalar_row
 from stormledger.operators.lineage import checkpointed
 from stormledger.operators.quantiles import exact_median, exact_quantiles, upper_median
+from stormledger.sources.weather import current_readings
 
 # The risk ratio spreads total damage over a fixed ten years.
 RISK_YEARS = 10
@@ -43,6 +44,21 @@ def _ranked_top(df: DataFrame, order: list, k: int) -> DataFrame:
     return top.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
 
 
+def _ranked_all(df: DataFrame, order: list) -> DataFrame:
+    """Every row with its rank.
+
+    The sort spreads over all tasks; within a task ranks go on from the
+    number of rows in the tasks before it.
+    """
+    rows = checkpointed(df.orderBy(*order).withColumn("_task", F.spark_partition_id()))
+    earlier = Window.orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)  # one row for each task
+    begins = rows.groupBy("_task").agg(F.count(F.lit(1)).alias("_n")).select(
+        "_task", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    inside = F.row_number().over(Window.partitionBy("_task").orderBy(*order))
+    return (rows.withColumn("_at", inside).join(F.broadcast(begins), "_task")
+            .withColumn("rank", (F.col("_at") + F.col("_before")).cast("int")).drop("_task", "_at", "_before"))
+
+
 def city_summary(features: DataFrame) -> DataFrame:
     """Per city with coordinates: mean of its yearly temperatures and its total damage."""
     return (features.groupBy("city", "country", "lat", "lon")
@@ -140,6 +156,37 @@ def top_damage_cities(summary: DataFrame, k: int = 10) -> DataFrame:
                     (F.col("total_damage_usd") / F.lit(1e9)).alias("damage_billions")))
 
 
+def city_damage_ranking(summary: DataFrame) -> DataFrame:
+    """All cities by total damage, ties by city, with damage in billions to two decimals."""
+    order = [F.col("total_damage_usd").desc(), F.col("city").asc()]
+    return _ranked_all(summary, order).select("rank", "city", "country", "total_damage_usd",
+                                              F.round(F.col("total_damage_usd") / 1e9, 2).alias("damage_billions"))
+
+
+def kpi_cards(kpis: DataFrame) -> DataFrame:
+    """The headline figures as labelled display text; a missing figure has no text."""
+    figures = {
+        "Cities Tracked": F.col("n_cities").cast("string"),
+        "Global Avg Temp": _text("%.1f°C", F.col("avg_temp_c")),
+        "Total Disaster Events": thousands_text(F.col("total_events")),
+        "Total Damage (USD)": _text("$%.1fB", F.col("total_damage_usd") / 1e9),
+    }
+    return kpis.select(F.inline(F.array(*[F.struct(F.lit(k).alias("label"), v.alias("value")) for k, v in figures.items()])))
+
+
+def _text(pattern: str, x: Column) -> Column:
+    return F.when(x.isNotNull(), F.format_string(pattern, x))
+
+
+def model_risk_quadrants(heat_scores: DataFrame, year_scores: DataFrame, divider: float = 0.5) -> DataFrame:
+    """Cities with both model scores, split where a score reaches ``divider``."""
+    heat, damage = F.col("heat_risk_probability"), F.col("high_risk_probability")
+    name = F.concat(F.when(heat >= divider, "High Heat").otherwise("Low Heat"), F.lit(" / "),
+                    F.when(damage >= divider, "High Damage Prob").otherwise("Low Damage Prob"))
+    return (heat_scores.select("city", heat).join(year_scores.select("city", damage), "city")
+            .select("city", heat, damage, name.alias("quadrant")))
+
+
 def humanitarian_log_points(features: DataFrame) -> DataFrame:
     """Per city-year, base-10 log points of deaths and people affected."""
     return features.select("city", "country", "year",
@@ -275,10 +322,13 @@ def approx_spread_by_city(current: DataFrame, value: str = "temperature_2m_mean"
                     F.col("_q")[2].alias("q3"), "max_value"))
 
 
-def daily_spread_top_damage_cities(summary: DataFrame, current: DataFrame, k: int = 10) -> DataFrame:
-    """Daily mean temperature spread of the ``k`` most damaged cities; a city without readings has n 0."""
-    top = F.broadcast(top_damage_cities(summary, k).select("city"))  # at most k rows
-    spread = spread_by_city(current.join(top, "city", "left_semi"))
+def daily_spread_top_damage_cities(summary: DataFrame, weather: DataFrame, k: int = 10) -> DataFrame:
+    """Daily mean temperature spread of the ``k`` most damaged cities; a city without readings has n 0.
+
+    ``weather`` holds stored rows: other cities go before current readings are picked, which shuffles.
+    """
+    top = F.broadcast(checkpointed(top_damage_cities(summary, k).select("city")))  # at most k rows
+    spread = spread_by_city(current_readings(weather.join(top, "city", "left_semi")))
     return (top.join(spread, "city", "left")
             .select("city", F.coalesce("n", F.lit(0)).cast("bigint").alias("n"),
                     "min_value", "q1", "median", "q3", "max_value"))

@@ -71,6 +71,19 @@ SELECT f.city, target_date, coalesce(c.lat, rlat) AS lat, coalesce(c.lon, rlon)
 FROM f LEFT JOIN cities c ON c.city = f.city"""
 
 
+HEAT_WAVES_SQL = f"""WITH labelled AS ({EXTREME_HEAT_DAYS_SQL}),
+hot AS (SELECT *, date - CAST(row_number() OVER (PARTITION BY city ORDER BY date) AS INTEGER) AS run
+        FROM labelled WHERE is_extreme_heat_day = 1)
+SELECT city, min(date) AS start_date, max(date) AS end_date, count(*) AS n_days, max(temperature_2m_max) AS peak_temp_c,
+       avg(temperature_2m_max - climo_mean) AS mean_excess_c
+FROM hot GROUP BY city, run HAVING count(*) >= 3"""
+
+
+def heat_waves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each city's runs of at least three extreme-heat days, with length and severity."""
+    return clim.heat_waves(extreme_heat_days(spark, data_dir))
+
+
 def loo_climatology(spark: SparkSession, data_dir: str) -> DataFrame:
     """Leave-one-out baseline per city-day."""
     return clim.loo_climatology(inputs.current_weather(spark, data_dir))

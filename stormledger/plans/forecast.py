@@ -134,6 +134,24 @@ def build_temp_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     return table
 
 
+def forecast_plausibility(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecast ranges beside observed ranges, by month and by year; implausible ones are counted and stored as a list."""
+    current = checkpointed(inputs.current_weather(spark, data_dir).select("city", "date", "temperature_2m_mean"))
+    monthly = feat.monthly_mean(current)
+    comp = checkpointed(fc.ets_components(monthly))
+    ahead = fc.ets_forecast(comp)
+    checks = checkpointed(fc.forecast_plausibility(monthly, feat.yearly_mean(current), ahead, fc.forecast_table(comp, ahead)))
+    path = os.path.join(warehouse_root(spark), "forecasts", "implausible")
+    bad = replace_table(checks.where(~F.col("is_plausible")), path)
+    log.info("%s implausible forecasts, listed in %s", bad.count(), path)
+    return checks
+
+
+def backtest_temp_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Errors of the monthly forecasts over each city's last two years, against a seasonal average."""
+    return fc.backtest(checkpointed(feat.monthly_mean(inputs.current_weather(spark, data_dir))))
+
+
 def warming_trend_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, mean, sample deviation, extremes and quartiles of the fitted warming trends."""
     table = fitted_temp_forecasts(spark, data_dir)
@@ -147,7 +165,11 @@ def warming_trend_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fastest_warming(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
     """The ``k`` cities warming fastest per decade, implausible fits included."""
-    table = fitted_temp_forecasts(spark, data_dir)
+    return warming_ranks(fitted_temp_forecasts(spark, data_dir), k)
+
+
+def warming_ranks(table: DataFrame, k: int = 3) -> DataFrame:
+    """The ``k`` rows of a forecast table with the greatest warming trend."""
     order = [F.col("warming_trend_c_per_decade").desc_nulls_last(), F.col("city").asc()]
     return (_ranked_top(table, order, k)
             .select("rank", "city", "warming_trend_c_per_decade",

@@ -116,10 +116,29 @@ WHERE TRY_CAST(year AS DOUBLE) IS NOT NULL AND disaster_subroup IS NOT NULL
 UNION SELECT DISTINCT 'iso3', iso3 FROM dis""")
 
 
+def _stored_at(spark: SparkSession, *name: str) -> str:
+    """Where a landed table lies below the warehouse folder."""
+    return os.path.join(warehouse_root(spark), *name)
+
+
+def _set_aside(spark: SparkSession, payloads: DataFrame) -> None:
+    """Store the responses that cannot be landed, with the reason."""
+    replace_table(wx.rejected_weather_payloads(payloads), _stored_at(spark, "weather", "rejected"))
+
+
 def land_weather_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily rows to append for listed cities that have no stored weather yet."""
-    return wx.land_weather_payloads(inputs.weather_payloads(spark, data_dir), inputs.cities(spark, data_dir),
-                                    inputs.stored_weather(spark, data_dir))
+    """Daily rows of listed cities that have no weather in ``data_dir`` yet.
+
+    They are appended, one folder per city, to the landed weather below the
+    warehouse folder, which skips cities that an earlier run has landed.
+    Invalid responses are set aside there too.
+    """
+    payloads = inputs.weather_payloads(spark, data_dir)
+    _set_aside(spark, payloads)
+    rows = checkpointed(wx.land_weather_payloads(payloads, inputs.cities(spark, data_dir),
+                                                 inputs.stored_weather(spark, data_dir)))
+    wx.append_by_city(rows, _stored_at(spark, "weather", "landed"))
+    return rows
 
 
 def run_weather_landing(spark: SparkSession, payloads_path: str, cities_path: str, store_path: str,
@@ -151,9 +170,8 @@ def rejected_weather_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def consolidate_weather(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All stored daily rows as one table; fails when nothing is stored."""
-    df = wx.consolidate_weather(spark, table_path(data_dir, "weather_daily"))
-    return df
+    """Replace the consolidated daily table by all stored daily rows; fails when nothing is stored."""
+    return run_consolidation(spark, table_path(data_dir, "weather_daily"), _stored_at(spark, "weather", "consolidated"))
 
 
 def run_consolidation(spark: SparkSession, store_path: str, out_path: str) -> DataFrame:
@@ -166,9 +184,14 @@ def run_consolidation(spark: SparkSession, store_path: str, out_path: str) -> Da
 
 
 def upsert_weather_refetch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stored readings merged with valid responses, latest fetched values per city-day."""
-    return wx.upsert_weather(inputs.stored_weather(spark, data_dir), inputs.weather_payloads(spark, data_dir),
-                             inputs.cities(spark, data_dir))
+    """Stored readings merged with valid responses, latest fetched values per city-day.
+
+    The merged table is stored below the warehouse folder, and invalid responses are set aside there.
+    """
+    payloads = inputs.weather_payloads(spark, data_dir)
+    _set_aside(spark, payloads)
+    merged = wx.upsert_weather(inputs.stored_weather(spark, data_dir), payloads, inputs.cities(spark, data_dir))
+    return replace_table(merged, _stored_at(spark, "weather", "merged"))
 
 
 def run_weather_upsert(spark: SparkSession, store_path: str, payloads_path: str, cities_path: str,
@@ -217,14 +240,9 @@ def indicator_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def land_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
-    """GDP and population per coded country and year."""
-    return inputs.indicator_table(spark, data_dir)
-
-
-def run_indicator_landing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replace the stored indicator table and log coded countries without records."""
+    """Replace the stored table of GDP and population per coded country and year; log countries without records."""
     table = replace_table(inputs.indicator_table(spark, data_dir),
-                          os.path.join(warehouse_root(spark), "indicators", "worldbank"))
+                          _stored_at(spark, "indicators", "worldbank"))
     missing = [r["iso3"] for r in ind.coded_countries_without_records(table, inputs.country_codes(spark, data_dir))
                .orderBy("iso3").collect()]
     log.info("indicators: %s rows; coded countries without records: %s", table.count(), missing)
@@ -248,14 +266,9 @@ def unmapped_countries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_disasters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cleaned climate disaster table."""
-    return inputs.disaster_table(spark, data_dir)
-
-
-def run_disaster_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replace the stored disaster table and log tracked countries without a kept row."""
+    """Replace the stored table of cleaned climate disasters; log tracked countries without a kept row."""
     table = replace_table(inputs.disaster_table(spark, data_dir),
-                          os.path.join(warehouse_root(spark), "disasters", "emdat_disasters"))
+                          _stored_at(spark, "disasters", "emdat_disasters"))
     missing = [r["iso3"] for r in dis.countries_missing_disasters(inputs.country_codes(spark, data_dir), table)
                .orderBy("iso3").collect()]
     log.info("disasters: %s rows; tracked countries without a kept row: %s", table.count(), missing)

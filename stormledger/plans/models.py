@@ -32,7 +32,8 @@ def model_path(spark: SparkSession, name: str) -> str:
 
 def _fit(train: DataFrame, features: list[str], label: str, trees: int, depth: int, classifier: bool,
          weight_col: str | None = None):
-    return ml.gbt_pipeline(features, label, trees, depth, classifier, weight_col).fit(train)
+    unknown = ml.features_without_values(train, features)
+    return ml.gbt_pipeline(features, label, trees, depth, classifier, weight_col, unknown).fit(train)
 
 
 def _log_importances(model, features, name):
@@ -148,6 +149,11 @@ def score_next_day_heat_risk(spark: SparkSession, data_dir: str) -> DataFrame:
                          elevated(F.col("heat_risk_probability")).alias("elevated"))
 
 
+def model_risk_quadrants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cities in four quadrants by the stored models' heat and damage scores."""
+    return risk.model_risk_quadrants(score_next_day_heat_risk(spark, data_dir), score_latest_year_risk(spark, data_dir))
+
+
 def score_latest_year_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Probability that each city's most recent year is a high-damage year."""
     model = _stored(spark, "high_risk_classifier", train_high_risk_classifier, data_dir)

@@ -64,6 +64,16 @@ SELECT city, least(greatest((avg_temp_c - 10) / 20.0, 0.0), 1.0) AS temp_scale,
        sqrt(greatest(total_damage_usd, 1.0)) * 2.2 AS radius_app,
        3 + sqrt(total_damage_usd / greatest(1.0, (SELECT max(total_damage_usd) FROM summary))) * 14 AS radius_web
 FROM summary"""
+CITY_DAMAGE_RANKING_SQL = f"""WITH {FEATURE_CTES}, {CITY_SUMMARY_CTE}
+SELECT CAST(row_number() OVER (ORDER BY total_damage_usd DESC, city) AS INTEGER) AS rank, city, country, total_damage_usd,
+       round(total_damage_usd / 1e9, 2) AS damage_billions
+FROM summary"""
+KPI_CARDS_SQL = f"""WITH {FEATURE_CTES}
+SELECT unnest(['Cities Tracked', 'Global Avg Temp', 'Total Disaster Events', 'Total Damage (USD)']) AS label,
+       unnest([CAST(count(DISTINCT city) AS VARCHAR), printf('%.1f°C', avg(avg_temp_c)),
+               format('{{:,}}', CAST(coalesce(sum(disaster_event_count), 0) AS BIGINT)),
+               printf('$%.1fB', coalesce(sum(disaster_damage_usd), 0) / 1e9)]) AS value
+FROM features"""
 DAMAGE_SHARE_SQL = f"""WITH {FEATURE_CTES}, {CITY_SUMMARY_CTE}
 SELECT city, country, total_damage_usd, greatest(total_damage_usd, 1.0) AS floored_damage,
        greatest(total_damage_usd, 1.0) / (SELECT sum(greatest(total_damage_usd, 1.0)) FROM summary) AS share
@@ -186,6 +196,16 @@ def top_damage_cities(spark: SparkSession, data_dir: str) -> DataFrame:
     return risk.top_damage_cities(city_summary(spark, data_dir), 10)
 
 
+def city_damage_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All cities ranked by total damage, for the damage chart."""
+    return risk.city_damage_ranking(city_summary(spark, data_dir))
+
+
+def kpi_cards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The four headline figures as display text."""
+    return risk.kpi_cards(global_kpis(spark, data_dir))
+
+
 def humanitarian_log_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Base-10 log points of deaths and people affected per city-year."""
     return risk.humanitarian_log_points(inputs.feature_table(spark, data_dir))
@@ -238,7 +258,7 @@ def temperature_spread_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_spread_top_damage_cities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily temperature spread of the ten most damaged cities."""
-    return risk.daily_spread_top_damage_cities(city_summary(spark, data_dir), inputs.current_weather(spark, data_dir))
+    return risk.daily_spread_top_damage_cities(city_summary(spark, data_dir), inputs.stored_weather(spark, data_dir))
 
 
 def approx_daily_spread_by_city(spark: SparkSession, data_dir: str) -> DataFrame:

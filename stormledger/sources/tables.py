@@ -52,16 +52,35 @@ def is_stored(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath) and len(fs.listStatus(hpath)) > 0
 
 
+def mark_complete(spark: SparkSession, version: str) -> None:
+    """Mark a version folder as wholly written, as Spark's own writers do."""
+    marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(os.path.join(version, "_SUCCESS"))
+    marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(marker, True).close()
+
+
 def latest_version(spark: SparkSession, path: str) -> str | None:
-    """The newest version folder below ``path``, or None when there is none."""
+    """The newest wholly written version folder below ``path``, or None when there is none."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if not fs.exists(hpath):
         return None
-    names = sorted(st.getPath().getName() for st in fs.listStatus(hpath)
-                   if st.isDirectory() and st.getPath().getName().startswith("version="))
-    return os.path.join(path, names[-1]) if names else None
+    names = sorted((st.getPath().getName() for st in fs.listStatus(hpath)
+                    if st.isDirectory() and st.getPath().getName().startswith("version=")), reverse=True)
+    versions = (os.path.join(path, name) for name in names)
+    return next((v for v in versions if fs.exists(jvm.org.apache.hadoop.fs.Path(os.path.join(v, "_SUCCESS")))), None)
+
+
+def add_folders(spark: SparkSession, source: str, target: str) -> None:
+    """Move each partition folder of ``source`` into ``target`` in one step; folders already there stay as they are."""
+    jvm = spark.sparkContext._jvm
+    at = jvm.org.apache.hadoop.fs.Path(source)
+    fs = at.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    for folder in fs.listStatus(at):
+        name = folder.getPath().getName()
+        goal = jvm.org.apache.hadoop.fs.Path(jvm.org.apache.hadoop.fs.Path(target), name)
+        if folder.isDirectory() and not fs.exists(goal) and not fs.rename(folder.getPath(), goal):
+            raise OSError(f"could not move {name} into {target}")
 
 
 def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:

@@ -12,6 +12,9 @@ arrays.  They are validated, exploded to one row per day in the JVM
 
 from __future__ import annotations
 
+import os
+import uuid
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -20,6 +23,7 @@ from stormledger import schemas
 from stormledger.functions.scalars import city_slug
 from stormledger.operators.joins import scalar_row
 from stormledger.operators.lineage import checkpointed
+from stormledger.sources.tables import add_folders, is_stored, latest_version
 
 MEASURES = schemas.WEATHER_MEASURES
 DAILY_ARRAYS = ["time", *MEASURES]
@@ -64,10 +68,11 @@ def current_readings(weather: DataFrame) -> DataFrame:
 def consolidate_weather(spark, path: str) -> DataFrame:
     """Every stored daily row under ``path`` as one table with the declared schema.
 
-    Fails when nothing is stored: a missing folder raises on read and an
-    empty one raises here, never giving an empty result.
+    Of a table stored in versions only the newest is read.  Fails when
+    nothing is stored: a missing folder raises on read and an empty one
+    raises here, never giving an empty result.
     """
-    df = spark.read.schema(schemas.WEATHER_DAILY).parquet(path)
+    df = spark.read.schema(schemas.WEATHER_DAILY).parquet(latest_version(spark, path) or path)
     if df.isEmpty():
         raise FileNotFoundError(f"no stored daily weather under {path}")
     return df.select(WEATHER_COLUMNS)  # a folder for each city puts city last
@@ -236,7 +241,15 @@ def weather_row_counts(weather: DataFrame) -> DataFrame:
 def append_by_city(rows: DataFrame, store_path: str) -> None:
     """Append daily rows to the store, one folder per city.
 
-    Only rows of cities without a stored folder should be passed (see
-    :func:`land_weather_payloads`), so existing folders stay untouched.
+    Cities that are stored already are skipped.  The rows are written to a
+    folder that readers ignore, and each city's folder then moves into the
+    store in one step, so a stop leaves every city either whole or still to
+    be landed.
     """
-    rows.write.mode("append").partitionBy("city").parquet(store_path)
+    spark = rows.sparkSession
+    if is_stored(spark, store_path):
+        stored = spark.read.schema(schemas.WEATHER_DAILY).parquet(store_path)
+        rows = rows.join(stored.select("city").distinct(), "city", "left_anti")
+    staging = os.path.join(store_path, f"_landing-{uuid.uuid4().hex}")
+    rows.write.partitionBy("city").parquet(staging)
+    add_folders(spark, staging, store_path)

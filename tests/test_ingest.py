@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from stormledger.plans import ingest as pi
 from stormledger.sources import disasters, indicators
 from stormledger.sources import weather as wx
+from stormledger.session import warehouse_root
+from stormledger.sources.tables import latest_version, new_version, read_current, replace_table
 
 from conftest import check_against_sql
 
@@ -146,7 +148,6 @@ def test_display_formats(spark):
 
 
 def test_storing_jobs_write_new_versions(spark, small_dir):
-    from stormledger.sources.tables import read_current
     root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     out = os.path.join(root, "consolidated")
     first = pi.run_consolidation(spark, os.path.join(small_dir, "weather_daily.parquet"), out)
@@ -160,7 +161,31 @@ def test_storing_jobs_write_new_versions(spark, small_dir):
     expected = pi.upsert_weather_refetch(spark, small_dir)
     assert merged.exceptAll(expected.select(*merged.columns)).count() == 0
     assert read_current(spark, os.path.join(root, "merged")).count() == expected.count()
-    ind = pi.run_indicator_landing(spark, small_dir)
-    dis = pi.run_disaster_load(spark, small_dir)
-    assert ind.count() == pi.land_indicators(spark, small_dir).count()
-    assert dis.count() == pi.load_disasters(spark, small_dir).count()
+    ind = pi.land_indicators(spark, small_dir)
+    dis = pi.load_disasters(spark, small_dir)
+    assert read_current(spark, os.path.join(warehouse_root(spark), "indicators", "worldbank")).count() == ind.count() > 0
+    assert read_current(spark, os.path.join(warehouse_root(spark), "disasters", "emdat_disasters")).count() == dis.count() > 0
+    assert wx.consolidate_weather(spark, os.path.join(root, "merged")).count() == expected.count()  # the newest version alone
+
+
+def test_landed_cities_are_whole_and_stay(spark):
+    store = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "store")
+    rows = spark.createDataFrame([("A b", "2020-01-01", 1.0), ("É/c", "2020-01-01", 2.0), ("É/c", "2020-01-02", 3.0)],
+                                 "city string, d string, t double")
+    daily = rows.select("city", F.lit("X").alias("country"), F.lit(0.0).alias("lat"), F.lit(0.0).alias("lon"),
+                        F.to_date("d").alias("date"), *[F.col("t").alias(m) for m in wx.schemas.WEATHER_MEASURES],
+                        F.timestamp_seconds(F.lit(1)).alias("fetched_at"))
+    wx.append_by_city(daily.where("city = 'A b'"), store)
+    # What a run that stopped before moving its folders leaves behind is no part of the store.
+    daily.where("date = '2020-01-01'").write.partitionBy("city").parquet(os.path.join(store, "_landing-stopped"))
+    assert wx.consolidate_weather(spark, store).count() == 1
+    wx.append_by_city(daily, store)
+    wx.append_by_city(daily, store)
+    assert sorted(r["city"] for r in wx.consolidate_weather(spark, store).collect()) == ["A b", "É/c", "É/c"]
+
+
+def test_unfinished_versions_are_not_read(spark):
+    path = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "table")
+    replace_table(spark.range(3), path)
+    os.makedirs(new_version(path))
+    assert latest_version(spark, path) and read_current(spark, path).count() == 3
