@@ -1,10 +1,11 @@
 """Temperature forecasting per city: damped Holt-Winters and a trend-plus-season model.
 
-Series are shuffled by city once and each city's series (bounded by the
-calendar: at most one value per month or day of the record) is handled by
-one Arrow-batched pandas call in ``applyInPandas``; the recursions are
-NumPy loops over at most a few hundred steps, vectorised across candidate
-parameters when fitting.  Forecast horizons, summaries and plausibility
+Series are shuffled by city once; each city's series is bounded by the
+calendar: at most one value per month or day of the record.  With given
+parameters the recursion is a SQL ``aggregate`` over the months.  Fitting
+takes one Arrow-batched pandas call per city in ``applyInPandas``, with NumPy
+loops over at most a few hundred steps, vectorised across candidate
+parameters.  Forecast horizons, summaries and plausibility
 checks are Spark expressions over the components.
 """
 
@@ -164,6 +165,36 @@ def _empty_components() -> pd.DataFrame:
     return pd.DataFrame({f.name: pd.Series(dtype="object") for f in COMPONENT_SCHEMA.fields})
 
 
+def _fixed_components(monthly: DataFrame, params: dict, m: int = PERIOD) -> DataFrame:
+    """The recursion with given parameters, as one SQL ``aggregate`` over each city's months."""
+    a, b, g, p = (float(params[k]) for k in ("alpha", "beta", "gamma", "phi"))
+    damped, season = f"(s.level + {p}D * s.trend)", "s.seasons[0]"
+    seen = f"coalesce(x.y, {damped} + {season})"  # a missing month takes its fitted value
+    level = f"({a}D * ({seen} - {season}) + {1 - a}D * {damped})"
+    trend = f"({b}D * ({level} - s.level) + {1 - b}D * {p}D * s.trend)"
+    turned = f"({g}D * ({seen} - {damped}) + {1 - g}D * {season})"
+    steps = f"""aggregate(series,
+        named_struct('level', _l0, 'trend', _b0, 'seasons', transform(slice(series, 1, {m}), x -> x.y - _l0),
+                     'steps', cast(array() as array<struct<fitted:double,level:double,trend:double,season:double>>)),
+        (s, x) -> named_struct('level', {level}, 'trend', {trend}, 'seasons', concat(slice(s.seasons, 2, {m - 1}), array({turned})),
+                               'steps', concat(s.steps, array(named_struct(
+                                   'fitted', {damped} + {season}, 'level', {level}, 'trend', {trend}, 'season', {turned})))),
+        s -> s.steps)"""
+
+    def season_mean(first: int) -> str:
+        return f"aggregate(slice(series, {first}, {m}), 0D, (s, x) -> s + x.y) / {m}"
+
+    value = F.expr("nullif(cast(mean_temp as double), double('NaN'))").alias("y")
+    series = (monthly.groupBy("city").agg(F.array_sort(F.collect_list(F.struct("month", value))).alias("series"))
+              .where(f"size(series) >= {2 * m} and forall(slice(series, 1, {2 * m}), x -> x.y is not null)")
+              .withColumn("_l0", F.expr(season_mean(1)))
+              .withColumn("_b0", F.expr(f"({season_mean(m + 1)} - _l0) / {m}"))
+              .withColumn("steps", F.expr(steps)))
+    return (series.select("city", F.posexplode(F.arrays_zip("series", "steps")).alias("_pos", "_at"))
+            .select("city", "_at.series.month", (F.col("_pos") + 1).alias("t"), "_at.series.y", "_at.steps.*",
+                    *[F.lit(v).alias(k) for k, v in (("alpha", a), ("beta", b), ("gamma", g), ("phi", p))]))
+
+
 def ets_components(monthly: DataFrame, params: dict | None = None) -> DataFrame:
     """Level, trend, season and one-step fitted value per city-month.
 
@@ -171,7 +202,8 @@ def ets_components(monthly: DataFrame, params: dict | None = None) -> DataFrame:
     parameters are fitted by least squares.  Cities lacking two complete
     first seasons are left out.
     """
-    fixed = dict(params) if params is not None else None
+    if params is not None:
+        return _fixed_components(monthly, params)
 
     def per_city(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("month")
@@ -179,8 +211,7 @@ def ets_components(monthly: DataFrame, params: dict | None = None) -> DataFrame:
         init = initial_state(y)
         if init is None:
             return _empty_components()
-        chosen = (fixed["alpha"], fixed["beta"], fixed["gamma"], fixed["phi"]) if fixed else fit_parameters(y)
-        return _components_frame(pdf["city"].iloc[0], pdf["month"].to_numpy(), y, chosen, init)
+        return _components_frame(pdf["city"].iloc[0], pdf["month"].to_numpy(), y, fit_parameters(y), init)
 
     return (monthly.select("city", "month", "mean_temp")
             .groupBy("city").applyInPandas(per_city, COMPONENT_SCHEMA))

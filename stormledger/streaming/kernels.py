@@ -1,8 +1,7 @@
 """Per-group state kernels for ``applyInPandasWithState``.
 
-Each group's state holds the current readings of one city-year or one
-city and day of year: at most one row per calendar day, so state per key is
-bounded by the calendar.  A new batch is merged into the state (latest
+Each group's state holds the current readings of one city-year: at most one
+row per calendar day, so state per key is bounded by the calendar. A new batch is merged into the state (latest
 ``fetched_at`` wins per date; exact repeats collapse), and the group's
 result rows are recomputed from the merged state.  Results therefore do not
 depend on arrival order or on how often the stream restarts.
@@ -17,7 +16,6 @@ import pandas as pd
 MEASURES = ["temperature_2m_max", "temperature_2m_min", "temperature_2m_mean", "precipitation_sum",
             "windspeed_10m_max"]
 STATE_FIELDS = ["day", "fetched", *MEASURES]
-ZERO_SPREAD = 1e-9
 EPOCH = np.datetime64("1970-01-01", "D")
 
 
@@ -78,21 +76,3 @@ def yearly_weather(rows: pd.DataFrame, hot: float = 35.0, heavy: float = 50.0) -
         "heavy_rain_days": int(np.sum(np.nan_to_num(rain, nan=-np.inf) >= heavy)),
         "avg_max_windspeed": agg(np.mean, wind),
     }
-
-
-def leave_one_out(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Mean and population spread of the other values, per value; exact 0 when the others agree."""
-    n = len(values)
-    lo, hi = values.min(), values.max()
-    d = values - lo
-    s, ss = d.sum(), (d * d).sum()
-    mean_d = (s - d) / (n - 1)
-    var = (ss - d * d) / (n - 1) - mean_d * mean_d
-    std = np.sqrt(np.where(var > 0, var, 0.0))
-    cmin, cmax = int((values == lo).sum()), int((values == hi).sum())
-    same = (lo == hi) | ((values == lo) & (cmin == 1) & (cmax == n - 1)) | \
-        ((values == hi) & (cmax == 1) & (cmin == n - 1))
-    same_value = np.where(lo == hi, lo, np.where(values == lo, hi, lo))
-    mean = np.where(same, same_value, lo + mean_d)
-    std = np.where(same | (std < ZERO_SPREAD), 0.0, std)
-    return mean, std

@@ -1,12 +1,12 @@
 """Streaming jobs over arriving daily readings and archive responses.
 
-Each job reads its tables as file streams, keeps per-key state in the
-state store (checkpointed below the session's checkpoint folder, so a
-restart resumes from the last committed offsets), and writes every
-micro-batch's updated keys to a result folder named by batch id.  A batch
+Each job reads its tables as file streams, with positions stored below the
+warehouse folder, so a restart resumes from the last committed offsets.
+Every micro-batch writes to a result folder named by batch id.  A batch
 replayed after a failure writes the same rows again in a new attempt
-folder; the current result is, per key, one row of the latest batch, so a
-replay never duplicates or loses rows and nothing is deleted.
+folder; readers take one row per key, so a replay never duplicates or loses
+rows and nothing is deleted.  Only the yearly job keeps state in the state
+store, one city-year a key; the others merge stored batches when they are read.
 """
 
 from __future__ import annotations
@@ -22,6 +22,8 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from stormledger import schemas
+from stormledger.functions.calendar import day_of_year
+from stormledger.operators import climatology as clim
 from stormledger.session import warehouse_root
 from stormledger.sources.tables import is_stored
 from stormledger.sources import weather as wx
@@ -45,8 +47,9 @@ ALERT_SCHEMA = T.StructType([
     T.StructField("day_of_year", T.IntegerType()), T.StructField("temperature_2m_max", T.DoubleType()),
     T.StructField("n_other", T.LongType()), T.StructField("climo_mean", T.DoubleType()),
     T.StructField("climo_std", T.DoubleType()), T.StructField("zscore", T.DoubleType()),
-    T.StructField("is_extreme_heat_day", T.IntegerType()), T.StructField("present", T.BooleanType()),
+    T.StructField("is_extreme_heat_day", T.IntegerType()),
 ])
+DAYS_PER_PART = 31  # days of year kept together in the log of readings
 
 
 def stream_folder(spark: SparkSession, name: str, *sources: str) -> str:
@@ -66,29 +69,36 @@ def read_stream(spark: SparkSession, path: str, schema: T.StructType, files_per_
     return reader.parquet(path)
 
 
+def _attempt_folder(path: str, batch_id: int) -> str:
+    return os.path.join(path, f"batch_id={batch_id}", f"attempt=a{uuid.uuid4().hex[:12]}")
+
+
 def _batch_writer(results: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        attempt = uuid.uuid4().hex[:12]
-        batch.write.mode("errorifexists").parquet(os.path.join(results, f"batch_id={batch_id}", f"attempt={attempt}"))
+        batch.write.mode("errorifexists").parquet(_attempt_folder(results, batch_id))
     return write
 
 
-def _run(query_df: DataFrame, folder: str, output_mode: str) -> None:
+def _run(query_df: DataFrame, folder: str, output_mode: str, on_batch=None) -> None:
     q = (query_df.writeStream.outputMode(output_mode)
          .option("checkpointLocation", os.path.join(folder, "checkpoint"))
-         .foreachBatch(_batch_writer(os.path.join(folder, "results")))
+         .foreachBatch(on_batch or _batch_writer(os.path.join(folder, "results")))
          .trigger(availableNow=True).start())
     q.awaitTermination()
 
 
-def latest_results(spark: SparkSession, folder: str, keys: list[str], schema: T.StructType) -> DataFrame:
-    """Per key, the row written by the latest batch."""
+def stored_batches(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
+    """Everything that batches have written, with the ``batch_id`` of each row."""
     path = os.path.join(folder, "results")
     if not is_stored(spark, path):
-        return spark.createDataFrame([], schema)
-    rows = spark.read.parquet(path)
+        return spark.createDataFrame([], schema).withColumn("batch_id", F.lit(0))
+    return spark.read.parquet(path)
+
+
+def latest_results(spark: SparkSession, folder: str, keys: list[str], schema: T.StructType) -> DataFrame:
+    """Per key, the row written by the latest batch."""
     w = Window.partitionBy(*keys).orderBy(F.col("batch_id").desc())
-    return (rows.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1)
+    return (stored_batches(spark, folder, schema).withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1)
             .select(*[f.name for f in schema.fields]))
 
 
@@ -117,61 +127,47 @@ def stream_city_year_weather(spark: SparkSession, weather_path: str, files_per_b
     return latest_results(spark, folder, ["city", "year"], YEARLY_SCHEMA)
 
 
-def _alert_update(key, batches, state):
-    prior = state.get if state.exists else None
-    rows = kernels.merge_state(prior, batches)
-    state.update(kernels.state_tuple(rows))
-    city, doy = key
-    x = rows["temperature_2m_max"].astype("float64").to_numpy()
-    dates = (kernels.EPOCH + rows["day"].to_numpy().astype("int64")).astype("datetime64[D]")
-    ok = ~pd.isna(x)
-    out = pd.DataFrame({"city": city, "date": dates, "day_of_year": int(doy), "temperature_2m_max": x,
-                        "n_other": 0, "climo_mean": None, "climo_std": None, "zscore": None,
-                        "is_extreme_heat_day": 0, "present": False})
-    vals = x[ok]
-    if len(vals) > 1:
-        mean, std = kernels.leave_one_out(vals)
-        z = [(v - m) / s if s > 0 else None for v, m, s in zip(vals, mean, std)]
-        label = [int((zz >= 2.0) if s > 0 else (v > m)) for v, m, s, zz in zip(vals, mean, std, z)]
-        idx = out.index[ok]
-        out["climo_mean"] = out["climo_mean"].astype(object)
-        out["climo_std"] = out["climo_std"].astype(object)
-        out["zscore"] = out["zscore"].astype(object)
-        out.loc[idx, "n_other"] = len(vals) - 1
-        out.loc[idx, "climo_mean"] = list(mean)
-        out.loc[idx, "climo_std"] = list(std)
-        out.loc[idx, "zscore"] = z
-        out.loc[idx, "is_extreme_heat_day"] = label
-        out.loc[idx, "present"] = True
-    out["temperature_2m_max"] = [None if pd.isna(v) else float(v) for v in out["temperature_2m_max"]]
-    yield out
+def _label_batch(folder: str):
+    """Add a batch's readings to the log and label anew the days of year that it touches, city by city."""
+    log, results = os.path.join(folder, "readings"), os.path.join(folder, "results")
+    logged = T.StructType([*schemas.WEATHER_DAILY.fields, T.StructField("part", T.IntegerType())])
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        spark, arrived = batch.sparkSession, _attempt_folder(log, batch_id)
+        part = F.floor((day_of_year(F.col("date")) - 1) / DAYS_PER_PART).cast("int")
+        batch.withColumn("part", part).write.partitionBy("part").parquet(arrived)
+        fresh = spark.read.schema(logged).parquet(arrived)
+        parts = [r["part"] for r in fresh.select("part").distinct().collect()]  # a dozen at most
+        touched = fresh.select("city", day_of_year(F.col("date")).alias("day_of_year")).distinct()
+        known = (spark.read.schema(logged).parquet(log).where(F.col("part").isin(parts))
+                 .withColumn("day_of_year", day_of_year(F.col("date"))).join(touched, ["city", "day_of_year"], "left_semi"))
+        labels = clim.extreme_heat_days(wx.latest_readings(known))
+        # A day of year without labels keeps a row without a date, which replaces what earlier batches said of it.
+        touched.join(labels, ["city", "day_of_year"], "left").write.parquet(_attempt_folder(results, batch_id))
+    return update
 
 
 def stream_extreme_heat_alerts(spark: SparkSession, weather_path: str, files_per_batch: int | None = None) -> DataFrame:
     """Label arriving readings against the same day of year in the city's other years.
 
-    State per city and day of year holds its current readings; every batch
-    recomputes the group's labels, so earlier days change as later years or
-    revisions arrive.  Days whose current reading lost its maximum, or that
-    are alone in their group, are written as absent.
+    Readings are logged by part of the year.  Every batch labels its cities'
+    days of year again from the log, with the expressions of the batch job, so
+    earlier days change as later years or revisions arrive.
     """
     folder = stream_folder(spark, "extreme_heat_alerts", weather_path)
-    readings = read_stream(spark, weather_path, schemas.WEATHER_DAILY, files_per_batch)
-    keyed = readings.withColumn("day_of_year", F.dayofyear("date"))
-    updates = keyed.groupBy("city", "day_of_year").applyInPandasWithState(
-        _alert_update, ALERT_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout)
-    _run(updates, folder, "update")
-    latest = latest_results(spark, folder, ["city", "date"], ALERT_SCHEMA)
-    return latest.where(F.col("present")).drop("present")
+    _run(read_stream(spark, weather_path, schemas.WEATHER_DAILY, files_per_batch), folder, "append", _label_batch(folder))
+    age = F.rank().over(Window.partitionBy("city", "day_of_year").orderBy(F.desc("batch_id")))
+    return (stored_batches(spark, folder, ALERT_SCHEMA).withColumn("_age", age).where("_age = 1 and date is not null")
+            .dropDuplicates(["city", "date"]).select(*ALERT_SCHEMA.names))
 
 
 def stream_weather_landing(spark: SparkSession, weather_path: str, payloads_path: str, cities: DataFrame,
                            files_per_batch: int | None = None) -> DataFrame:
     """Land stored readings and archive responses as they arrive; latest fetched values per city-day.
 
-    Invalid responses go to a quarantine folder with their reason.  The
-    merge is a streaming aggregation keyed by city and date whose state
-    keeps the row with the greatest ``fetched_at``.
+    Invalid responses go to a quarantine folder with their reason.  Rows are
+    stored as they arrive, without state or shuffle, and the row with the
+    greatest ``fetched_at`` is picked when the table is read.
     """
     folder = stream_folder(spark, "weather_landing", weather_path, payloads_path)
     stored = read_stream(spark, weather_path, schemas.WEATHER_DAILY, files_per_batch)
@@ -184,9 +180,6 @@ def stream_weather_landing(spark: SparkSession, weather_path: str, payloads_path
          .trigger(availableNow=True).start(os.path.join(folder, "quarantine")))
     fresh = wx.explode_payloads(checked.where(F.col("reason").isNull()).drop("reason"), cities)
     both = stored.select(*wx.WEATHER_COLUMNS).unionByName(fresh)
-    others = [c for c in wx.WEATHER_COLUMNS if c not in ("city", "date")]
-    merged = both.groupBy("city", "date").agg(
-        F.max_by(F.struct(*others), F.col("fetched_at")).alias("_row")).select("city", "date", "_row.*")
-    _run(merged, folder, "update")
+    _run(both, folder, "append")
     q.awaitTermination()
-    return latest_results(spark, folder, ["city", "date"], schemas.WEATHER_DAILY).select(*wx.WEATHER_COLUMNS)
+    return wx.latest_readings(stored_batches(spark, folder, schemas.WEATHER_DAILY))
