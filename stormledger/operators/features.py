@@ -39,6 +39,22 @@ def city_year_weather(current: DataFrame, hot: float = HOT_DAY_C, heavy: float =
             .select(*schemas.CITY_YEAR_WEATHER_COLUMNS))
 
 
+def changed_city_years(before: DataFrame, fresh: DataFrame) -> DataFrame:
+    """City-years in which ``fresh`` readings add days to ``before`` or revise them, with both counts.
+
+    Both hold one reading per city and date.  A day is revised when a reading
+    fetched later differs in any measure (a null equals a null).
+    """
+    measures = F.struct(*schemas.WEATHER_MEASURES)
+    old = before.select("city", "date", measures.alias("_old"), F.col("fetched_at").alias("_then"))
+    days = fresh.select("city", "date", measures.alias("_new"), "fetched_at").join(old, ["city", "date"], "left")
+    added = F.col("_old").isNull()
+    revised = ~added & (F.col("fetched_at") > F.col("_then")) & ~F.col("_old").eqNullSafe(F.col("_new"))
+    return (days.groupBy("city", F.year("date").alias("year"))
+            .agg(F.count_if(added).alias("added_days"), F.count_if(revised).alias("revised_days"))
+            .where("added_days + revised_days > 0"))
+
+
 def country_year_disasters(disasters: DataFrame) -> DataFrame:
     """Per country code and year: events, deaths, people affected and adjusted damage.
 
