@@ -252,11 +252,16 @@ def disguise(source: str, pick: np.random.Generator) -> str:
 
 
 def train_extractor(pages: DataFrame, sample: int = 300, seed: int = 5) -> BoostedTrees:
-    """Learn from at most ``sample`` pages that mark their article plainly, each also in other layouts.
+    """Learn from at most ``sample`` different pages that mark their article plainly, each also in other layouts.
 
     Without such pages the trees are fitted to one built-in page.
     """
-    rows = pages.select("html").where("html ilike '%<article%</article>%'").orderBy(F.xxhash64("html"), "html").limit(sample).collect()
+    marked = pages.select("html", F.xxhash64("html").alias("h"))
+    plainly = "html ilike '%<article%</article>%'"
+    # Only hashes are ranked, so that no more pages than the sample reach the driver, however many tasks there are.
+    least = [r["h"] for r in marked.where(plainly).select("h").distinct().orderBy("h").limit(sample).collect()]
+    rows = (marked.where(F.col("h") <= least[-1]).where(plainly).groupBy("h").agg(F.min("html").alias("html")).orderBy("h").collect()
+            if least else [])
     sources = [r["html"] for r in rows] or ["<body><nav><a>Home</a></nav><article><h1>Title</h1><p>Some text of a page.</p></article></body>"]
     pick, shown, labels = np.random.default_rng(seed), [], []
     parsed = [(parse(s), s) for s in sources]
