@@ -12,7 +12,7 @@ import base64
 import os
 import zlib
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +24,7 @@ from stormledger.operators.lineage import checkpointed
 
 # The vocabulary's split pattern: contractions, words, numbers, signs and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+SPECIAL_TOKENS = {"<|endoftext|>": 50256}  # one token wherever it stands in a text; not in the ranks file
 END_OF_DOCUMENT = 0
 
 
@@ -34,7 +35,7 @@ def load_encoder(ranks_file: str):
 
     with open(ranks_file, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=SPECIAL_TOKENS)
 
 
 def cut_lengths(tokens: int, capacity: int) -> list[int]:
@@ -47,7 +48,7 @@ def _cut(ranks_file: str, capacity: int):
     names = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "worker", "place"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = load_encoder(ranks_file).encode_ordinary
+        encode = partial(load_encoder(ranks_file).encode, allowed_special="all")
         worker, placed = TaskContext.get().partitionId(), dict.fromkeys((1 << b for b in range(capacity.bit_length())), 0)
         for whole in batches:
             for at in range(0, whole.num_rows, 500):

@@ -148,7 +148,9 @@ def test_packed_pieces_hold_every_token_once(docs, nothing):
     tokenizers = pytest.importorskip("tokenizers")
     folder = os.environ["TOKENIZER_DIR"]
     plain = tokenizers.Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
-    plain.encode_special_tokens = True
+    # Made up for the test: texts that hold the vocabulary's own marker.
+    marked = [(1000, "<|endoftext|>"), (1001, "one  <|endoftext|>\n two<|endoftext|><|endoftext|>three <|endoftext|")]
+    docs = docs.select("doc_id", "text").union(docs.sparkSession.createDataFrame(marked, "doc_id long, text string"))
     pieces, sequences = defaultdict(list), defaultdict(list)
     ranks = os.path.join(folder, "byte_bpe_50k.tiktoken")
     for r in packing.pack(docs, ranks, capacity=256).collect():
