@@ -7,6 +7,10 @@ repeats, and only anchors whose seed occurs in different stretches need a closer
 look.  Those stretches form a collection of short strings.  One symbol of every string is inserted each round,
 from right to left, which updates the sorted order of all suffixes and the common
 prefixes of neighbours; a common prefix as long as a window is a repeat.
+
+The strings of a very common seed are dealt over several tasks.  Each finds the
+repeats among its own strings and passes on the first holder of every window; of
+those holders, only the earliest of all keeps the window.
 """
 
 from __future__ import annotations
@@ -80,9 +84,11 @@ def _strings(width: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
             buf, at = utf8_buffer(batch.column("text"))
-            marks = batch.column("marks")
-            text = np.repeat(np.arange(len(batch)), np.asarray(marks.value_lengths()))
-            mark = np.asarray(marks.flatten())
+            marks, dealt = batch.column("marks"), batch.column("dealt")
+            text = np.repeat(np.tile(np.arange(len(batch)), 2), np.r_[np.asarray(marks.value_lengths()), np.asarray(dealt.value_lengths())])
+            alone, dealt = np.asarray(marks.flatten()), dealt.flatten()
+            mark = np.r_[alone, np.asarray(dealt.field("mark"))].astype(np.int64)
+            part = np.r_[np.zeros(len(alone)), np.asarray(dealt.field("part"))].astype(np.int64)
             first, before, more = at[text] + (mark >> 16), mark >> 8 & 255, mark & 255
             length = more + width
             ends = np.cumsum(length)
@@ -92,7 +98,7 @@ def _strings(width: int):
                                                                            pa.py_buffer(chars)]).cast(pa.binary())
             yield pa.RecordBatch.from_arrays([
                 pa.array(seed.view(np.int64)), batch.column("doc").take(pa.array(text)), batch.column("tie").take(pa.array(text)),
-                pa.array(mark), strings], names=["seed", "doc", "tie", "mark", "string"])
+                pa.array(mark), pa.array(part), strings], names=["seed", "doc", "tie", "mark", "part", "string"])
     return run
 
 
@@ -137,21 +143,35 @@ def repeated_windows(strings: list[bytes], before: np.ndarray, rank: np.ndarray,
 
 
 def _repeats(width: int):
-    names = ["doc", "tie", "start", "end"]
+    """Spans that repeat an earlier string (``window`` is null), and first holders of the windows of dealt seeds."""
+    names = ["doc", "tie", "start", "end", "seed", "window"]
 
-    def spans(table: pa.Table) -> pa.RecordBatch:
-        doc, tie, mark = (np.asarray(table.column(c)) for c in ("doc", "tie", "mark"))
+    def spans(table: pa.Table) -> Iterator[pa.RecordBatch]:
+        seed, doc, tie, mark, part = (np.asarray(table.column(c)) for c in ("seed", "doc", "tie", "mark", "part"))
         order = np.lexsort((mark, tie, doc))
         fresh = np.r_[True, (np.diff(doc[order]) != 0) | (np.diff(tie[order]) != 0) | (np.diff(mark[order]) != 0)]
         rank = np.zeros(len(order), np.int64)
         rank[order] = np.cumsum(fresh)
-        before = mark >> 8 & 255
-        found = repeated_windows(table.column("string").to_pylist(), before, rank, width)
+        before, strings = mark >> 8 & 255, table.column("string").to_pylist()
+        found = repeated_windows(strings, before, rank, width)
         edges = np.diff(np.pad(found, ((0, 0), (1, 1))).astype(np.int8), axis=1)
         (row, opens), (_, closes) = np.nonzero(edges == 1), np.nonzero(edges == -1)
-        zero = (mark >> 16)[row] + before[row] - (width - SEED)
-        return pa.RecordBatch.from_arrays([pa.array(doc[row]), pa.array(tie[row]), pa.array(zero + opens),
-                                           pa.array(zero + closes + width - 1)], names=names)
+        zero = (mark >> 16) + before - (width - SEED)
+        none = pa.nulls(len(row), pa.int64())
+        yield pa.RecordBatch.from_arrays([pa.array(doc[row]), pa.array(tie[row]), pa.array(zero[row] + opens),
+                                          pa.array(zero[row] + closes + width - 1), none, none], names=names)
+        dealt = order[fresh & (part[order] > 0)]  # equal rows fare alike, so one of them is enough
+        for at in range(0, len(dealt), 1000):
+            rows = dealt[at:at + 1000]
+            sizes = (mark[rows] & 255) + 1  # windows of each string
+            row, ends = np.repeat(rows, sizes), np.cumsum(sizes)
+            place = np.arange(len(row)) - np.repeat(ends - sizes, sizes)
+            starts = np.repeat(np.cumsum(sizes + width - 1) - (sizes + width - 1), sizes) + place
+            first = ~found[row, place + (width - SEED) - before[row]]
+            row, start, starts = row[first], ((mark[row] >> 16) + place)[first], starts[first]
+            window = PrefixHashes(np.frombuffer(b"".join([strings[i] for i in rows]), np.uint8)).of(starts, starts + width)
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in (
+                doc[row], tie[row], start, start + width, seed[row], window.view(np.int64))], names=names)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting, rows = [], 0
@@ -162,12 +182,13 @@ def _repeats(width: int):
                 continue
             table = pa.Table.from_batches(waiting).combine_chunks()
             seeds = np.asarray(table.column("seed"))
-            cut = int(np.searchsorted(seeds, seeds[-1]))  # the last seed may go on in the next batch
+            # The last seed may go on in the next batch; only the strings of a dealt seed need not stay together.
+            cut = len(table) if table.column("part")[-1].as_py() else int(np.searchsorted(seeds, seeds[-1]))
             if cut:
-                yield spans(table.slice(0, cut))
+                yield from spans(table.slice(0, cut))
             waiting, rows = table.slice(cut).to_batches(), len(table) - cut
         if rows:
-            yield spans(pa.Table.from_batches(waiting))
+            yield from spans(pa.Table.from_batches(waiting))
     return run
 
 
@@ -217,18 +238,26 @@ def remove_repeats(docs: DataFrame, width: int = 100) -> DataFrame:
         _anchors(width), "seed long, stretch long, again boolean, doc long, tie long, mark long")
     seed, copy = Window.partitionBy("seed"), Window.partitionBy("seed", "stretch").orderBy("doc", "tie", "mark")
     kinds = (anchors.withColumn("copied", F.col("again") | (F.rank().over(copy) > 1))
-             .withColumn("unclear", ~F.col("copied") & (F.min("stretch").over(seed) < F.max("stretch").over(seed)))
+             .withColumns({"unclear": ~F.col("copied") & (F.min("stretch").over(seed) < F.max("stretch").over(seed)),
+                           "parts": F.ceil(F.count("*").over(seed) / CHUNK_ROWS)})  # copies count too, which saves an exchange
              .where("copied or unclear"))
-    marks = checkpointed(kinds.groupBy("doc", "tie").agg(F.collect_set(F.when(F.col("copied"), F.col("mark"))).alias("copied"),
-                                                         F.collect_set(F.when(F.col("unclear"), F.col("mark"))).alias("marks")))
+    marks = checkpointed(kinds.groupBy("doc", "tie").agg(
+        F.collect_set(F.when(F.col("copied"), F.col("mark"))).alias("copied"),
+        F.collect_set(F.expr("if(unclear and parts = 1, mark, null)")).alias("marks"),
+        F.collect_set(F.expr("if(unclear and parts > 1, struct(mark, 1 + pmod(xxhash64(doc, tie, mark), parts) as part), null)"))
+        .alias("dealt")))
     # All columns go along, so that both joins share one exchange of the texts.
-    strings = texts.join(marks.where("size(marks) > 0").drop("copied"), ["doc", "tie"]).mapInArrow(
-        _strings(width), "seed long, doc long, tie long, mark long, string binary")
-    found = (strings.repartition("seed").sortWithinPartitions("seed")
-             .mapInArrow(_repeats(width), "doc long, tie long, start long, end long")
-             .groupBy("doc", "tie").agg(F.collect_set(F.struct("start", "end")).alias("found")))
+    strings = texts.join(marks.where("size(marks) > 0 or size(dealt) > 0").drop("copied"), ["doc", "tie"]).mapInArrow(
+        _strings(width), "seed long, doc long, tie long, mark long, part long, string binary")
+    found = strings.repartition("seed", "part").sortWithinPartitions("seed").mapInArrow(
+        _repeats(width), "doc long, tie long, start long, end long, seed long, window long")
+    if marks.where("size(dealt) > 0").limit(1).count():
+        # Spans that are repeats already take part under keys of their own, which spreads them over all tasks.
+        holders = Window.partitionBy(F.col("window").isNull(), F.coalesce("seed", "doc"), F.coalesce("window", "start")).orderBy("doc", "tie", "start")
+        found = found.withColumn("holder", F.rank().over(holders)).where("window is null or holder > 1")
+    found = found.groupBy("doc", "tie").agg(F.collect_set(F.struct("start", "end")).alias("found"))
     schema = T.StructType([texts.schema["row"], *OUTPUT])
-    return (texts.join(marks.drop("marks"), ["doc", "tie"], "left").join(found, ["doc", "tie"], "left")
+    return (texts.join(marks.drop("marks", "dealt"), ["doc", "tie"], "left").join(found, ["doc", "tie"], "left")
             .select("row", "text", "copied", "found").mapInArrow(_cut(width), schema)
             .select("row.*", "kept", "spans"))
 

@@ -129,21 +129,50 @@ def test_top_products_match_all_products(spark):
     assert {tuple(r) for r in found} == want
 
 
-def test_passages_are_removed_byte_for_byte(docs, nothing):
-    seen, want = set(), {}
-    for i, text in sorted(texts_of(docs).items()):
+def without_earlier_strings(texts: dict[int, str], width: int = 100) -> dict[int, bytes]:
+    seen, left = set(), {}
+    for i, text in sorted(texts.items()):
         raw = text.encode()
         covered = np.zeros(len(raw), bool)
-        for at in range(len(raw) - 99):
-            covered[at:at + 100] |= raw[at:at + 100] in seen
-            seen.add(raw[at:at + 100])
-        want[i] = bytes(b for b, c in zip(raw, covered, strict=True) if not c)
+        for at in range(len(raw) - width + 1):
+            covered[at:at + width] |= raw[at:at + width] in seen
+            seen.add(raw[at:at + width])
+        left[i] = bytes(b for b, c in zip(raw, covered, strict=True) if not c)
+    return left
+
+
+def test_passages_are_removed_byte_for_byte(docs, nothing):
     rows = suffix_dedup.remove_repeats(docs.withColumn("kept", docs.lang)).collect()
-    assert {r["doc_id"]: bytes(r["kept"]) for r in rows} == want
+    assert {r["doc_id"]: bytes(r["kept"]) for r in rows} == without_earlier_strings(texts_of(docs))
     assert all(r["lang"] == "en" for r in rows)
     assert suffix_dedup.without_repeats(nothing).columns == docs.columns
 
 
+def test_common_passage_is_compared_in_bounded_parts(spark, monkeypatch):
+    rnd = random.Random(6)
+    some = lambda n: "".join(rnd.choice("abcdefgh ") for _ in range(n))
+    passage, edges = some(150), [some(40) for _ in range(60)]  # some documents also share text beside the passage
+    texts = {i: some(80) + rnd.choice(edges)[rnd.randrange(40):] + passage + rnd.choice(edges)[:rnd.randrange(40)] + some(80)
+             for i in range(600)}
+    compare, most = suffix_dedup.repeated_windows, 200
+
+    def bounded(strings, *args):
+        assert len(strings) <= most
+        return compare(strings, *args)
+
+    monkeypatch.setattr(suffix_dedup, "CHUNK_ROWS", most // 2)
+    monkeypatch.setattr(suffix_dedup, "repeated_windows", bounded)
+    batch_rows = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    usual = spark.conf.get(batch_rows)
+    spark.conf.set(batch_rows, str(most // 2))
+    try:
+        docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string").repartition(5)
+        rows = suffix_dedup.remove_repeats(docs).collect()
+    finally:
+        spark.conf.set(batch_rows, usual)
+    assert {r["doc_id"]: bytes(r["kept"]) for r in rows} == without_earlier_strings(texts)
+
+
 def test_packed_pieces_hold_every_token_once(docs, nothing):
     tokenizers = pytest.importorskip("tokenizers")
     folder = os.environ["TOKENIZER_DIR"]
