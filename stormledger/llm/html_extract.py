@@ -19,11 +19,13 @@ from pyspark.sql import functions as F
 
 from stormledger.llm.boosting import STEPS, BoostedTrees, fit_trees
 
+# As browsers read them: a quote opens a value only after "=", and elsewhere ">" ends the tag.  A quote that never closes opens none.
+_ATTRIBUTES = r"(?:\s+|/(?!>)|[^\s/>][^\s/>=]*+(?:\s*=\s*(?:\"[^\"]*\"|'[^']*'|[^\s>]*))?)*+"
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|$)|<!\[CDATA\[.*?(?:\]\]>|$)|<[!?][^>]*(?:>|$)"
-    r"|<(?P<raw>script|style|noscript|template|svg|iframe|textarea|select|title)\b(?P<rawattrs>(?:[^>\"']|\"[^\"]*\"|'[^']*')*)>"
-    r"(?:.*?)(?:</(?P=raw)\s*>|$)"
-    r"|<(?P<end>/?)(?P<tag>[a-z][a-z0-9:-]*)(?P<attrs>(?:[^>\"']|\"[^\"]*\"|'[^']*')*)(?:>|$)", re.IGNORECASE | re.DOTALL)
+    r"|<(?P<raw>script|style|noscript|template|(?P<svg>svg)|iframe|textarea|select|title)(?=[\s/>])" + _ATTRIBUTES +
+    r"(?:(?(svg)/>|(?!))|/?>.*?(?:</(?P=raw)\s*>|$))"  # of these, only svg can end at its own tag
+    r"|<(?P<end>/?)(?P<tag>[a-z][a-z0-9:-]*)(?P<attrs>" + _ATTRIBUTES + r")/?(?:>|$)", re.IGNORECASE | re.DOTALL)
 _ATTRIBUTE = re.compile(r"\b(?:class|id|role|itemprop|aria-label)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
 _PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 

@@ -285,3 +285,14 @@ def test_main_text_without_its_surroundings(spark):
     found = {r["page_id"]: r["text"] for r in html_extract.main_texts(pages, html_extract.train_extractor(pages)).collect()}
     assert found[3] == "Fish & chips\nFirst3 bold words here\nSecond one"
     assert found[98] == found[99] == "" and len(found) == len(rows)
+
+
+@pytest.mark.parametrize(("source", "text"), [  # malformed on purpose
+    ("<p>One <img alt='Bob's dog'>two, it's <b>three</b></p>", "One two, it's three"),
+    ("<p>One <svg class=\"icon\" width='1'/>two</p><svg><text>no</text></svg>three", "One twothree"),
+    ("<svg width=1/>no</svg>one", "one"),
+    ("<script src='a'/>no</script>one <a title='x > y' href=/b>two</a>", "one two"),
+    ("<p title=\"never closed>one</p> two", "one two"),
+])
+def test_no_text_is_lost_to_malformed_tags(source, text):
+    assert "".join(part for _, _, part in html_extract.parse(source).texts) == text
