@@ -125,13 +125,13 @@ def repeated_windows(strings: list[bytes], before: np.ndarray, rank: np.ndarray,
     row, ends = np.repeat(np.arange(n), sizes), np.cumsum(sizes)
     columns[np.arange(len(row)) - (ends - sizes)[row] + (lead - before)[row], row] = \
         np.frombuffer(b"".join(strings), np.uint8).astype(np.uint16) + 1
-    order, common = np.arange(n), np.zeros(n, np.uint8)  # common[i]: of the suffixes at places i - 1 and i
+    order, common = np.arange(n), np.zeros(n, np.uint16)  # common[i]: of the suffixes at places i - 1 and i
     repeated = np.zeros((n, lead + 1), bool)
     for c in range(len(columns) - 1, -1, -1):
         symbol = columns[c][order]
         moved = np.argsort(symbol, kind="stable")
         order, symbol = order[moved], symbol[moved]
-        grown = np.zeros(n, np.uint8)
+        grown = np.zeros(n, np.uint16)
         i = np.flatnonzero((symbol[1:] == symbol[:-1]) & (symbol[1:] > 0)) + 1
         grown[i] = _range_least(common, moved[i - 1] + 1, moved[i]) + 1
         common = grown

@@ -148,6 +148,14 @@ def test_passages_are_removed_byte_for_byte(docs, nothing):
     assert suffix_dedup.without_repeats(nothing).columns == docs.columns
 
 
+def test_long_strings_keep_their_common_prefixes():
+    rnd, width = random.Random(8), 200
+    same = bytes(rnd.choice(b"abcdefgh") for _ in range(330))
+    before = np.array([width - suffix_dedup.SEED] * 2)
+    found = suffix_dedup.repeated_windows([same + b"x", same + b"y"], before, np.array([1, 2]), width)
+    assert not found[0].any() and found[1].tolist() == [at + width <= len(same) for at in range(width - suffix_dedup.SEED + 1)]
+
+
 def test_common_passage_is_compared_in_bounded_parts(spark, monkeypatch):
     rnd = random.Random(6)
     some = lambda n: "".join(rnd.choice("abcdefgh ") for _ in range(n))
