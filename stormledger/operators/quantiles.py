@@ -6,17 +6,27 @@ but not for groups that grow with the data (all cities, all city-years).
 Here equal values are counted first, so a value that most rows share is one
 row.  The counted values are sorted by range over all tasks, and the counts of
 earlier tasks tell where each value's ranks begin.
+
+Quantiles of whole columns need no sort: mergeable sketches of all columns
+bracket the wanted ranks in one pass, and only the values in the brackets are
+counted and ranked (:func:`column_quantiles`).
 """
 
 from __future__ import annotations
 
+import math
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stormledger.operators.joins import scalar_row
 from stormledger.operators.lineage import checkpointed
 
+# Ranks that a quantile sketch finds are off by one in this many rows at most.
+SKETCH_ACCURACY = 10_000
+
 
 def _same(left: list[str], right: list[str]) -> Column:
     return reduce(lambda a, b: a & b, [F.col(x).eqNullSafe(F.col(y)) for x, y in zip(left, right, strict=True)], F.lit(True))
@@ -87,3 +97,49 @@ def upper_median(df: DataFrame, value: str, by: list[str] | None = None, name: s
 def exact_median(df: DataFrame, value: str, by: list[str] | None = None, name: str = "median") -> DataFrame:
     """The interpolated median: the mean of the two middle values for an even count."""
     return exact_quantiles(df, value, {name: 0.5}, by)
+
+
+def column_quantiles(df: DataFrame, wanted: dict[str, tuple[str, float]], interpolate: bool = True) -> dict[str, float | None]:
+    """Exact quantiles of several columns at once, as numbers; None for a column without values.
+
+    ``wanted`` maps a name to a column and a share from 0 to 1.  The quantile is
+    interpolated between neighbours or, with ``interpolate`` off, the element at
+    0-based position ``floor(n * share)`` of the n ascending values.  Nulls and NaN
+    are no values.
+
+    ``df`` is read four times and should be stored: for the numbers of values, for
+    sketches that bracket the wanted ranks, for the numbers of values below the
+    brackets, and for the values inside, which are about four in 10,000 and their
+    ties.  No rows are sorted but those last, counted ones.
+    """
+    values = {c: F.when(~F.isnan(c), F.col(c).cast("double")) for c, _ in wanted.values()}
+    sizes = scalar_row(df.agg(*[F.count(v).alias(c) for c, v in values.items()]))
+    ranks: dict[str, tuple[int, int, float]] = {}
+    for name, (column, share) in wanted.items():
+        if n := sizes[column]:
+            at = (n - 1) * share if interpolate else min(n - 1, math.floor(n * share))
+            ranks[name] = math.floor(at), math.ceil(at), at - math.floor(at)
+    if not ranks:
+        return dict.fromkeys(wanted)
+
+    def bracket(name: str) -> Column:
+        n, (low, high, _) = sizes[wanted[name][0]], ranks[name]
+        slack = 2 + 2 * n // SKETCH_ACCURACY
+        ends = [max(0.0, (low - slack) / n), min(1.0, (high + 1 + slack) / n)]
+        return F.percentile_approx(values[wanted[name][0]], ends, SKETCH_ACCURACY).alias(name)
+
+    of = {name: values[wanted[name][0]] for name in ranks}
+    brackets = scalar_row(df.agg(*map(bracket, ranks)))
+    below = scalar_row(df.agg(*[F.count_if(v < brackets[name][0]).alias(name) for name, v in of.items()]))
+    inside = F.array_compact(F.array(*[
+        F.when(v.between(*brackets[name]), F.struct(F.lit(name).alias("name"), v.alias("value"), F.lit(below[name]).alias("below")))
+        for name, v in of.items()]))
+    counted = df.select(F.inline(inside)).groupBy("name", "below", "value").agg(F.count(F.lit(1)).alias("n"))
+    end = F.col("below") + F.sum("n").over(Window.partitionBy("name").orderBy("value"))
+    hit = reduce(lambda a, b: a | b, [
+        (F.col("name") == name) & (F.col("end") > rank) & (F.col("end") - F.col("n") <= rank)
+        for name, (low, high, _) in ranks.items() for rank in (low, high)])
+    found: dict[str, list[float]] = {}
+    for r in counted.withColumn("end", end).where(hit).orderBy("name", "value").collect():  # two values a name at most
+        found.setdefault(r["name"], []).append(r["value"])
+    return {name: found[name][0] + (found[name][-1] - found[name][0]) * ranks[name][2] if name in ranks else None for name in wanted}

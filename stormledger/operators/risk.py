@@ -3,8 +3,8 @@
 Per-city aggregates shuffle on the city with map-side pre-aggregation.
 Global figures (medians, totals, maxima) are one-row aggregates whose
 single row is read as a scalar and applied as a literal; exact medians over
-cities come from :mod:`stormledger.operators.quantiles`, which never holds
-all cities in one task.
+cities come from :mod:`stormledger.operators.quantiles`, which finds those of
+several columns together and never holds all cities in one task.
 """
 
 from __future__ import annotations
@@ -13,10 +13,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stormledger.functions.scalars import log10_plus_one, log_target, safe_ratio, thousands_text
-from stormledger.functions.stats import exact_avg, exact_sum, pearson, pearson_zero_filled
+from stormledger.functions.stats import exact_avg, exact_sum
+from stormledger.operators.correlation import correlations
 from stormledger.operators.joins import scalar_row
 from stormledger.operators.lineage import checkpointed
-from stormledger.operators.quantiles import exact_median, exact_quantiles, upper_median
+from stormledger.operators.quantiles import column_quantiles, exact_quantiles
 from stormledger.sources.weather import current_readings
 
 # The risk ratio spreads total damage over a fixed ten years.
@@ -77,17 +78,11 @@ def risk_matrix(features: DataFrame, years: int = RISK_YEARS) -> DataFrame:
     return agg.withColumn("damage_pct_gdp", ratio)
 
 
-def _scalar_median(df: DataFrame, col: str) -> float | None:
-    got = exact_median(df, col).collect()
-    return got[0]["median"] if got else None
-
-
 def risk_quadrants(risk: DataFrame) -> DataFrame:
     """Cities split by hot days and damage ratio against their interpolated medians; ties go high."""
     risk = checkpointed(risk)
-    hot_median = _scalar_median(risk, "avg_hot_days")
-    ratio_median = _scalar_median(risk, "damage_pct_gdp")
-    return _quadrants(risk, hot_median, ratio_median)
+    medians = column_quantiles(risk, {"hot": ("avg_hot_days", 0.5), "ratio": ("damage_pct_gdp", 0.5)})
+    return _quadrants(risk, medians["hot"], medians["ratio"])
 
 
 def _quadrants(risk: DataFrame, hot_median, ratio_median) -> DataFrame:
@@ -123,10 +118,8 @@ def priority_cities(quadrants: DataFrame, k: int = 5) -> DataFrame:
 def temperature_damage_quadrants(summary: DataFrame) -> DataFrame:
     """Cities split by mean temperature and total damage against upper medians (element floor(n/2))."""
     summary = checkpointed(summary)
-    t = upper_median(summary, "avg_temp_c").collect()
-    d = upper_median(summary, "total_damage_usd").collect()
-    td = F.lit(t[0]["upper_median"] if t else None).cast("double")
-    dd = F.lit(d[0]["upper_median"] if d else None).cast("double")
+    dividers = column_quantiles(summary, {"temp": ("avg_temp_c", 0.5), "damage": ("total_damage_usd", 0.5)}, interpolate=False)
+    td, dd = (F.lit(dividers[k]).cast("double") for k in ("temp", "damage"))
     return summary.select(
         "city", "avg_temp_c", "total_damage_usd", td.alias("temp_divider"), dd.alias("damage_divider"),
         F.coalesce(F.col("avg_temp_c") >= td, F.lit(False)).alias("warm"),
@@ -254,8 +247,7 @@ def label_high_risk_years(features: DataFrame, q: float = 0.75) -> DataFrame:
     """Damage as % of GDP, its natural log1p, and label 1 at or above the global ``q`` quantile."""
     ratio = safe_ratio(F.col("disaster_damage_usd"), F.col("gdp_current_usd")) * F.lit(100.0)
     rows = checkpointed(features.select("city", "year", ratio.alias("damage_pct_gdp")))
-    got = exact_quantiles(rows, "damage_pct_gdp", {"threshold": q}).collect()
-    thr = F.lit(got[0]["threshold"] if got else None).cast("double")
+    thr = F.lit(column_quantiles(rows, {"threshold": ("damage_pct_gdp", q)})["threshold"]).cast("double")
     return rows.select(
         "city", "year", "damage_pct_gdp", log_target(F.col("damage_pct_gdp")).alias("log_damage_pct"),
         thr.alias("threshold"),
@@ -263,32 +255,15 @@ def label_high_risk_years(features: DataFrame, q: float = 0.75) -> DataFrame:
 
 
 def correlation_matrix(features: DataFrame, cols: list[str] | None = None) -> DataFrame:
-    """Pearson r for every ordered column pair over pairwise-complete rows, in one aggregate."""
-    cols = cols or CORRELATION_COLUMNS
-    return _pairs(features, cols, pearson)
+    """Pearson r for every ordered column pair over pairwise-complete rows."""
+    return correlations(features, cols or CORRELATION_COLUMNS)
 
 
 def browser_correlation_matrix(features: DataFrame, cols: list[str] | None = None) -> DataFrame:
     """Pearson r with nulls read as 0 and constant columns giving 0."""
     cols = cols or BROWSER_CORRELATION_COLUMNS
-    return _pairs(features, cols, pearson_zero_filled)
-
-
-def _pairs(features: DataFrame, cols: list[str], fn) -> DataFrame:
-    """Every ordered pair's r from one grouped aggregate over (pair, x, y) rows.
-
-    Each feature row is expanded in place to one row per unordered pair and
-    pre-aggregated map side, so the shuffle carries one partial aggregate
-    per pair and task whatever the number of rows.
-    """
-    upper = [(a, b) for i, a in enumerate(cols) for b in cols[i:]]
-    pairs = F.array(*[F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"), F.col(a).cast("double").alias("x"),
-                               F.col(b).cast("double").alias("y")) for a, b in upper])
-    r = features.select(F.inline(pairs)).groupBy("a", "b").agg(fn(F.col("x"), F.col("y")).alias("r"))
-    one = F.struct(F.col("a").alias("col_x"), F.col("b").alias("col_y"), F.col("r"))
-    mirrored = F.struct(F.col("b").alias("col_x"), F.col("a").alias("col_y"), F.col("r"))
-    both = F.when(F.col("a") == F.col("b"), F.array(one)).otherwise(F.array(one, mirrored))
-    return r.select(F.inline(both))
+    filled = features.select(*[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in cols])
+    return correlations(filled, cols).fillna(0.0, ["r"])
 
 
 def temperature_spread_by_year(features: DataFrame) -> DataFrame:
@@ -340,9 +315,8 @@ def damage_target_profile(features: DataFrame) -> DataFrame:
     features = checkpointed(features.select("disaster_damage_usd"))
     counts = scalar_row(features.agg(F.count(F.lit(1)).alias("n_rows"), F.count_if(d == 0).alias("n_zero"),
                                      F.count_if(d > 0).alias("n_positive"), F.max(d).alias("max_damage_usd")))
-    med = exact_median(features, "disaster_damage_usd").collect()
-    row = (counts["n_rows"], counts["n_zero"], counts["n_positive"], counts["max_damage_usd"],
-           med[0]["median"] if med else None)
+    median = column_quantiles(features, {"median": ("disaster_damage_usd", 0.5)})["median"]
+    row = (counts["n_rows"], counts["n_zero"], counts["n_positive"], counts["max_damage_usd"], median)
     return features.sparkSession.createDataFrame(
         [row], "n_rows bigint, n_zero bigint, n_positive bigint, max_damage_usd double, median_damage_usd double")
 

@@ -114,10 +114,9 @@ def test_high_risk_labels_small_cases(spark):
 
 
 def test_pairwise_complete_correlation_small_case(spark):
-    from stormledger.operators.risk import _pairs
-    from stormledger.functions.stats import pearson
+    from stormledger.operators.correlation import correlations
     df = spark.createDataFrame([(1.0, 1.0, 7.0), (2.0, None, 7.0), (4.0, 3.0, 7.0), (5.0, 9.0, 7.0)],
                                "x double, y double, k double")
-    got = {(r["col_x"], r["col_y"]): r["r"] for r in _pairs(df, ["x", "y", "k"], pearson).collect()}
+    got = {(r["col_x"], r["col_y"]): r["r"] for r in correlations(df, ["x", "y", "k"]).collect()}
     assert got[("x", "y")] == pytest.approx(0.846154, rel=1e-5) and got[("y", "x")] == got[("x", "y")]
     assert got[("x", "k")] is None and got[("k", "k")] is None and got[("x", "x")] == pytest.approx(1.0)

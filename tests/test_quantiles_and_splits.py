@@ -1,12 +1,13 @@
 """Distributed exact quantiles and seeded splits against brute force."""
 
 import numpy as np
+import pandas as pd
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from stormledger.operators.quantiles import exact_quantiles, upper_median
+from stormledger.operators.quantiles import column_quantiles, exact_quantiles, upper_median
 from stormledger.operators.splits import holdout_split, stratified_quotas, stratified_split
 
 
@@ -37,6 +38,21 @@ def test_grouped_quantiles_match_numpy(spark, values, parts):
         assert got[g]["n"] == len(vals)
 
 
+def test_quantiles_of_several_columns_match_numpy(spark):
+    rng = np.random.default_rng(8)
+    n = 60_000
+    columns = {"ties": np.where(rng.random(n) < 0.5, 0.0, 1.0), "days": rng.integers(0, 40, n).astype(float),
+               "damage": rng.lognormal(20, 4, n), "few": np.where(np.arange(n) < 5, rng.normal(size=n), np.nan), "none": np.full(n, np.nan)}
+    df = spark.createDataFrame(pd.DataFrame(columns)).withColumn("few", F.nanvl("few", F.lit(None))).repartition(6)
+    wanted = {f"{c} {q}": (c, q) for c in columns for q in (0.0, 0.25, 0.5, 0.9, 1.0)}
+    linear, element = column_quantiles(df, wanted), column_quantiles(df, wanted, interpolate=False)
+    for name, (column, q) in wanted.items():
+        values = np.sort(columns[column][~np.isnan(columns[column])])
+        assert linear[name] == (pytest.approx(np.quantile(values, q), rel=1e-12) if len(values) else None)
+        assert element[name] == (values[min(len(values) - 1, int(len(values) * q))] if len(values) else None)
+    assert column_quantiles(df.limit(0), {"m": ("days", 0.5)}) == {"m": None}
+
+
 def test_holdout_split_exact_and_stable(spark):
     df = spark.range(103).select(F.col("id").cast("string").alias("k"))
     a = holdout_split(df, ["k"])

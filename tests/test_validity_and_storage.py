@@ -6,9 +6,12 @@ import json
 import subprocess
 import sys
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import functions as F
 
-from stormledger.functions.stats import pearson, pearson_zero_filled
+from stormledger.operators.correlation import correlations
+from stormledger.operators.risk import browser_correlation_matrix
 from stormledger.schemas import WEATHER_MEASURES
 from stormledger.session import WAREHOUSE_CONF
 from stormledger.sources.weather import classify_payloads
@@ -32,9 +35,23 @@ def test_response_text_must_be_one_json_value(spark):
 
 def test_constant_columns_have_no_correlation(spark):
     rows = spark.range(0, 1300, 1, 13).select(F.lit(0.1).alias("x"), F.rand(3).alias("y"))
-    found = rows.agg(pearson(F.col("x"), F.col("y")).alias("a"), pearson(F.col("x"), F.col("x")).alias("b"),
-                     pearson_zero_filled(F.col("x"), F.col("y")).alias("c"), pearson(F.col("y"), F.col("y")).alias("d")).first()
-    assert found["a"] is None and found["b"] is None and found["c"] == 0 and round(found["d"], 9) == 1
+    found = {(r["col_x"], r["col_y"]): r["r"] for r in correlations(rows, ["x", "y"]).collect()}
+    assert found["x", "y"] is None and found["x", "x"] is None and found["y", "y"] == 1
+    assert browser_correlation_matrix(rows, ["x", "y"]).where("r = 0").count() == 3
+
+
+def test_correlations_merge_over_batches(spark):
+    rng = np.random.default_rng(5)
+    shared = rng.normal(size=5000)
+    data = pd.DataFrame({"a": shared + 1e9, "b": 3 * shared + rng.normal(size=5000), "c": rng.lognormal(25, 2, 5000), "d": rng.normal(size=5000)})
+    for column in data:  # each pair then has rows of its own
+        data.loc[rng.random(5000) < 0.3, column] = None
+    data.loc[1:, "d"] = None
+    found = correlations(spark.createDataFrame(data).repartition(7), [*data]).toPandas().pivot(index="col_x", columns="col_y", values="r")
+    want = data.corr()
+    want.loc["d"] = want["d"] = np.nan
+    assert np.allclose(found.astype(float), want, rtol=1e-7, equal_nan=True) and found.equals(found.T)
+    assert correlations(spark.createDataFrame(data).limit(0), ["a", "b"]).where("r is null").count() == 4
 
 
 def test_two_sessions_find_the_same_warehouse(tmp_path):
