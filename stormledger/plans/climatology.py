@@ -11,22 +11,26 @@ from stormledger.plans import inputs
 from stormledger.plans.features import CURRENT_READINGS_SQL
 
 # DuckDB statements stating what the jobs return.  The baseline is computed
-# by brute force over the other readings of the same city and day of year.
+# by brute force over the other readings of the same city and day of year,
+# and the label in whole numbers of ten-thousandths of a degree.
 LOO_SQL = f"""WITH {CURRENT_READINGS_SQL},
 r AS (SELECT city, date, CAST(dayofyear(date) AS INTEGER) AS day_of_year, temperature_2m_max
       FROM current WHERE temperature_2m_max IS NOT NULL),
 o AS (SELECT a.city, a.date, a.day_of_year, a.temperature_2m_max, count(b.temperature_2m_max) AS n_other,
              avg(b.temperature_2m_max) AS m, var_pop(b.temperature_2m_max) AS v,
-             min(b.temperature_2m_max) AS lo, max(b.temperature_2m_max) AS hi
+             min(b.temperature_2m_max) AS lo, max(b.temperature_2m_max) AS hi,
+             CAST(round(a.temperature_2m_max * 10000) AS HUGEINT) AS t,
+             sum(CAST(round(b.temperature_2m_max * 10000) AS HUGEINT)) AS s1,
+             sum(CAST(round(b.temperature_2m_max * 10000) AS HUGEINT) * CAST(round(b.temperature_2m_max * 10000) AS HUGEINT)) AS s2
       FROM r a JOIN r b ON a.city = b.city AND a.day_of_year = b.day_of_year AND a.date <> b.date
       GROUP BY ALL),
 loo AS (SELECT city, date, day_of_year, temperature_2m_max, n_other,
                CASE WHEN lo = hi THEN lo ELSE m END AS climo_mean,
-               CASE WHEN lo = hi OR sqrt(greatest(v, 0)) < 1e-9 THEN 0.0 ELSE sqrt(greatest(v, 0)) END AS climo_std
+               CASE WHEN lo = hi THEN 0.0 ELSE sqrt(greatest(v, 0)) END AS climo_std,
+               n_other * t > s1 AND (n_other * t - s1) * (n_other * t - s1) >= 4 * (n_other * s2 - s1 * s1) AS hot
         FROM o),
-labelled AS (SELECT *, CASE WHEN climo_std > 0 THEN (temperature_2m_max - climo_mean) / climo_std END AS zscore,
-                    CAST(CASE WHEN climo_std > 0 THEN (temperature_2m_max - climo_mean) / climo_std >= 2.0
-                              ELSE temperature_2m_max > climo_mean END AS INTEGER) AS is_extreme_heat_day
+labelled AS (SELECT * EXCLUDE (hot), CASE WHEN climo_std > 0 THEN (temperature_2m_max - climo_mean) / climo_std END AS zscore,
+                    CAST(hot AS INTEGER) AS is_extreme_heat_day
              FROM loo)"""
 LOO_CLIMATOLOGY_SQL = LOO_SQL + " SELECT * EXCLUDE (zscore, is_extreme_heat_day) FROM labelled"
 EXTREME_HEAT_DAYS_SQL = LOO_SQL + " SELECT * FROM labelled"

@@ -1,9 +1,14 @@
 """Heat baselines, labels and training rows against brute-force DuckDB statements."""
 
+import random
+from fractions import Fraction
+from functools import reduce
+
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stormledger.operators import climatology as clim
@@ -61,6 +66,27 @@ def test_identical_readings_are_not_extreme(spark):
     assert all(r["climo_std"] == 0.0 and r["climo_mean"] == 10.1 and r["is_extreme_heat_day"] == 0 for r in rows)
 
 
+def test_exact_ties_with_the_limit_are_extreme(spark):
+    """Others at mean - s and mean + s in equal number spread by s, so mean + 2 s is a tie."""
+    rnd, cases = random.Random(7), {}
+    for case in range(12):
+        s, mean, pairs = rnd.randint(1, 90), rnd.randint(-200, 400), rnd.randint(1, 8)
+        for label in (0, 1):
+            cases[f"{case} {label}"] = [(mean - s) / 10, (mean + s) / 10] * pairs + [(mean + 2 * s - 1 + label) / 10]
+    days = reduce(DataFrame.union, [_days(spark, values, 2001).withColumn("city", F.lit(city)) for city, values in cases.items()])
+    found = {(r["city"], r["date"].year - 2001): r["is_extreme_heat_day"] for r in clim.extreme_heat_days(days).collect()}
+    for city, values in cases.items():
+        exact = [Fraction(round(10 * v), 10) for v in values]
+        assert [found[city, i] for i in range(len(values))] == [exact_label(exact, i) for i in range(len(values))]
+        assert found[city, len(values) - 1] == int(city[-1])
+
+
+def exact_label(values: list[Fraction], i: int) -> int:
+    others = values[:i] + values[i + 1:]
+    mean = sum(others) / len(others)
+    return int(values[i] > mean and (values[i] - mean) ** 2 >= 4 * sum((v - mean) ** 2 for v in others) / len(others))
+
+
 def test_lone_day_has_no_baseline(spark):
     assert clim.loo_climatology(_days(spark, [10.0], 2001)).count() == 0
 
