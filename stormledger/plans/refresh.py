@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import logging
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,11 +11,10 @@ from stormledger import schemas
 from stormledger.operators import features as feat
 from stormledger.operators.lineage import checkpointed
 from stormledger.plans import inputs
-from stormledger.plans.features import CITY_YEAR_WEATHER_SQL, DISASTERS_SQL, FEATURES_SQL, INDICATORS_SQL, build_city_year_features
+from stormledger.plans.features import CITY_YEAR_WEATHER_SQL, DISASTERS_SQL, FEATURES_SQL, INDICATORS_SQL, build_city_year_features, features_path
 from stormledger.plans.ingest import UPSERT_WEATHER_REFETCH_SQL
-from stormledger.session import warehouse_root
 from stormledger.sources import weather as wx
-from stormledger.sources.tables import latest_version, read_current, replace_table
+from stormledger.sources.tables import latest_version, read_partitions, replace_partitions
 
 log = logging.getLogger("stormledger")
 
@@ -39,7 +37,8 @@ def refresh_changed_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Returns those rows with the number of days added and revised.  Stored days
     are read in full only for changed city-years.  In the stored feature table,
-    which is built first where there is none, all other rows stay as they are.
+    which is built first where there is none, only years with such rows are
+    written again, and all other rows stay as they are.
     """
     stored, cities = inputs.stored_weather(spark, data_dir), inputs.cities(spark, data_dir)
     responses = wx.valid_payloads(inputs.weather_payloads(spark, data_dir))
@@ -57,10 +56,12 @@ def refresh_changed_features(spark: SparkSession, data_dir: str) -> DataFrame:
     columns = schemas.CITY_YEAR_FEATURE_COLUMNS
     rows = checkpointed(rows.join(changes, ["city", "year"]).select(*columns, "added_days", "revised_days"))
 
-    path = os.path.join(warehouse_root(spark), "features", "city_year_features")
-    if latest_version(spark, path) is None:
+    if latest_version(spark, features_path(spark)) is None:
         build_city_year_features(spark, data_dir)
-    others = read_current(spark, path).join(rows, ["city", "year"], "left_anti")
-    replace_table(others.select(*columns).unionByName(rows.select(*columns)), path)
+    years = [r["year"] for r in rows.select("year").distinct().collect()]  # bounded by the calendar
+    if years:
+        others = read_partitions(spark, features_path(spark), "year").where(F.col("year").isin(years)).join(
+            rows, ["city", "year"], "left_anti")
+        replace_partitions(others.select(*columns).unionByName(rows.select(*columns)), features_path(spark), "year")
     log.info("city_year_features: %s city-years refreshed", rows.count())
     return rows

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime
 import os
+import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -58,17 +59,22 @@ def mark_complete(spark: SparkSession, version: str) -> None:
     marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(marker, True).close()
 
 
+def _versions(spark: SparkSession, path: str) -> list[str]:
+    """Wholly written version folders below ``path``, newest first."""
+    names = sorted((n for n in folder_names(spark, path) if n.startswith("version=")), reverse=True)
+    return [v for v in (os.path.join(path, n) for n in names) if is_stored(spark, os.path.join(v, "_SUCCESS"))]
+
+
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders below ``path``; none when it is missing."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return [st.getPath().getName() for st in fs.listStatus(hpath) if st.isDirectory()] if fs.exists(hpath) else []
+
+
 def latest_version(spark: SparkSession, path: str) -> str | None:
     """The newest wholly written version folder below ``path``, or None when there is none."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(hpath):
-        return None
-    names = sorted((st.getPath().getName() for st in fs.listStatus(hpath)
-                    if st.isDirectory() and st.getPath().getName().startswith("version=")), reverse=True)
-    versions = (os.path.join(path, name) for name in names)
-    return next((v for v in versions if fs.exists(jvm.org.apache.hadoop.fs.Path(os.path.join(v, "_SUCCESS")))), None)
+    return next(iter(_versions(spark, path)), None)
 
 
 def add_folders(spark: SparkSession, source: str, target: str) -> None:
@@ -105,3 +111,68 @@ def read_current(spark: SparkSession, path: str) -> DataFrame:
     if found is None:
         raise FileNotFoundError(f"no stored version under {path}")
     return spark.read.parquet(found)
+
+
+# Ends the name of a version that holds some partitions of a table only.
+_PART = "-part"
+
+
+def replace_partitions(df: DataFrame, path: str, by: str, whole: bool = False) -> DataFrame:
+    """Store ``df`` by the values of ``by``; each of its partitions replaces what readers found before.
+
+    Only partitions that ``df`` has rows of are written.  With ``whole``, all other
+    partitions are gone as well.  Nothing is deleted: a run writes a new version
+    folder and :func:`read_partitions` takes each partition from the newest version
+    that has it, so a failed run changes nothing.  ``by`` must have few values.
+    """
+    df.write.partitionBy(by).parquet(new_version(path) + ("" if whole else _PART))
+    return read_partitions(df.sparkSession, path, by, df.schema).select(df.columns)
+
+
+def read_partitions(spark: SparkSession, path: str, by: str, schema: T.StructType | None = None) -> DataFrame:
+    """The table stored with :func:`replace_partitions`, each partition as last written.
+
+    Without rows a table can only be read with its ``schema``.
+    """
+    chosen: dict[str, str] = {}
+    versions = _versions(spark, path)
+    for version in versions:
+        for name in folder_names(spark, version):
+            if name.startswith(f"{by}="):
+                chosen.setdefault(name, os.path.join(version, name))
+        if not version.endswith(_PART):
+            break
+    if not versions:
+        raise FileNotFoundError(f"no stored version under {path}")
+    reader = spark.read.option("basePath", path)
+    return (reader.schema(schema) if schema else reader).parquet(*(chosen.values() or versions[:1])).drop("version")
+
+
+def replace_bucketed(df: DataFrame, path: str, key: str, order: list[str], buckets: int | None = None) -> DataFrame:
+    """Store ``df`` in buckets by ``key``, sorted by ``order`` within them, as the newest version at ``path``.
+
+    Joins, windows and groups by ``key`` over the stored table need no shuffle.  There
+    are as many buckets as a shuffle has partitions, unless ``buckets`` says
+    otherwise; each is written by one task as one file.
+    """
+    buckets = buckets or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    target = f"{new_version(path)}-{buckets}"
+    (df.repartition(buckets, key).write.bucketBy(buckets, key).sortBy(*order).option("path", target)
+     .saveAsTable(_table_name(target)))
+    return df.sparkSession.table(_table_name(target))
+
+
+def read_bucketed(spark: SparkSession, path: str, key: str, order: list[str]) -> DataFrame:
+    """The newest version of a table stored with :func:`replace_bucketed`, also from an earlier session."""
+    found = latest_version(spark, path)
+    if found is None:
+        raise FileNotFoundError(f"no stored version under {path}")
+    if not spark.catalog.tableExists(_table_name(found)):
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in spark.read.parquet(found).schema)
+        spark.sql(f"CREATE TABLE {_table_name(found)} ({columns}) USING parquet CLUSTERED BY ({key}) "
+                  f"SORTED BY ({', '.join(order)}) INTO {found.rpartition('-')[2]} BUCKETS LOCATION '{found}'")
+    return spark.table(_table_name(found))
+
+
+def _table_name(version: str) -> str:
+    return "stored_" + re.sub(r"\W", "_", os.path.basename(version).partition("=")[2]).lower()

@@ -6,11 +6,10 @@ import tempfile
 import pytest
 
 from stormledger.plans import inputs
-from stormledger.plans.features import build_city_year_features
+from stormledger.plans.features import build_city_year_features, features_path
 from stormledger.plans.refresh import REFRESH_CHANGED_FEATURES_SQL, refresh_changed_features
-from stormledger.session import warehouse_root
 from stormledger.sources import weather as wx
-from stormledger.sources.tables import read_current
+from stormledger.sources.tables import folder_names, latest_version, read_partitions
 
 from conftest import TABLES, assert_same_rows, check_against_sql
 
@@ -22,11 +21,13 @@ def test_refreshed_rows_match_sql(spark, request, which):
 
 def test_other_rows_stay_and_merged_readings_change_nothing(spark, small_dir):
     build_city_year_features(spark, small_dir)
-    path = os.path.join(warehouse_root(spark), "features", "city_year_features")
-    before = read_current(spark, path)
+    path = features_path(spark)
+    before = read_partitions(spark, path, "year")
     rows = refresh_changed_features(spark, small_dir)
-    after, keys = read_current(spark, path), ["city", "year"]
+    after, keys = read_partitions(spark, path, "year"), ["city", "year"]
     assert rows.count() > 0
+    written = [name for name in folder_names(spark, latest_version(spark, path)) if name.startswith("year=")]
+    assert sorted(written) == sorted(f"year={r['year']}" for r in rows.select("year").distinct().collect())
     assert_same_rows(after.join(rows, keys, "left_anti").toPandas(), before.join(rows, keys, "left_anti").toPandas())
     assert_same_rows(after.join(rows.select(keys), keys, "left_semi").select(before.columns).toPandas(),
                      rows.select(before.columns).toPandas())
