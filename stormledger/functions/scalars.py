@@ -54,7 +54,7 @@ def signed_trend_text(trend: Column, digits: int = 1) -> Column:
 
 def percent_text(ratio_pct: Column, digits: int = 2) -> Column:
     """A percentage for display, for example ``0.04%``."""
-    return F.concat(F.format_number(ratio_pct, digits), F.lit("%"))
+    return F.when(ratio_pct.isNotNull(), F.format_string(f"%.{digits}f%%", ratio_pct))
 
 
 def thousands_text(x: Column) -> Column:
@@ -64,4 +64,4 @@ def thousands_text(x: Column) -> Column:
 
 def billions_text(usd: Column, digits: int = 2) -> Column:
     """Dollars in billions for display, for example ``$3.43B``."""
-    return F.concat(F.lit("$"), F.format_number(usd / F.lit(1e9), digits), F.lit("B"))
+    return F.when(usd.isNotNull(), F.format_string(f"$%.{digits}fB", usd / F.lit(1e9)))

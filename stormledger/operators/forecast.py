@@ -321,6 +321,22 @@ def forecast_plausibility(monthly: DataFrame, yearly: DataFrame, forecast: DataF
     return both.join(table.select("city", "warming_trend_c_per_decade"), "city")
 
 
+def unfitted_cities(monthly: DataFrame) -> DataFrame:
+    """Cities whose monthly series cannot be fitted, with its length, the months missing in it and the reason.
+
+    A fit needs two complete seasons at the start.  The reason is the first that
+    applies: no temperature at all, a series shorter than two seasons, or a month
+    missing among the first two seasons.
+    """
+    early = F.row_number().over(Window.partitionBy("city").orderBy("month")) <= 2 * PERIOD
+    missing = F.col("mean_temp").isNull()
+    counts = monthly.withColumn("_early", early).groupBy("city").agg(
+        F.count(F.lit(1)).alias("n_months"), F.count_if(missing).alias("n_missing"), F.count_if(missing & F.col("_early")).alias("_gaps"))
+    reason = (F.when(F.col("n_missing") == F.col("n_months"), "no_data").when(F.col("n_months") < 2 * PERIOD, "short_history")
+              .when(F.col("_gaps") > 0, "early_gap"))
+    return counts.select("city", "n_months", "n_missing", reason.alias("reason")).where("reason is not null")
+
+
 def backtest(monthly: DataFrame, horizon: int = HORIZON) -> DataFrame:
     """Errors of the forecasts of each city's last ``horizon`` months, made from the months before them.
 

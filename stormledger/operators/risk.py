@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stormledger.functions.scalars import log10_plus_one, log_target, safe_ratio, thousands_text
+from stormledger.functions.scalars import (billions_text, elevated, log10_plus_one, log_target, percent_text, safe_ratio,
+                                           thousands_text)
 from stormledger.functions.stats import exact_avg, exact_sum
 from stormledger.operators.correlation import correlations
 from stormledger.operators.joins import scalar_row
@@ -160,15 +161,28 @@ def kpi_cards(kpis: DataFrame) -> DataFrame:
     """The headline figures as labelled display text; a missing figure has no text."""
     figures = {
         "Cities Tracked": F.col("n_cities").cast("string"),
-        "Global Avg Temp": _text("%.1f°C", F.col("avg_temp_c")),
+        "Global Avg Temp": F.when(F.col("avg_temp_c").isNotNull(), F.format_string("%.1f°C", "avg_temp_c")),
         "Total Disaster Events": thousands_text(F.col("total_events")),
-        "Total Damage (USD)": _text("$%.1fB", F.col("total_damage_usd") / 1e9),
+        "Total Damage (USD)": billions_text(F.col("total_damage_usd"), 1),
     }
     return kpis.select(F.inline(F.array(*[F.struct(F.lit(k).alias("label"), v.alias("value")) for k, v in figures.items()])))
 
 
-def _text(pattern: str, x: Column) -> Column:
-    return F.when(x.isNotNull(), F.format_string(pattern, x))
+def city_risk_cards(summary: DataFrame, heat_scores: DataFrame, year_scores: DataFrame) -> DataFrame:
+    """Each city's damage and both model scores, as numbers and as the city view shows them.
+
+    Badges follow the unrounded scores.  A city without a score has neither text nor badge for it.
+    """
+    cards = (summary.select("city", "total_damage_usd").join(heat_scores.select("city", "heat_risk_probability"), "city", "left")
+             .join(year_scores.select("city", "high_risk_probability"), "city", "left"))
+
+    def shown(name: str) -> list[Column]:
+        score = F.col(f"{name}_probability")
+        badge = F.when(elevated(score), "Elevated").when(score.isNotNull(), "Normal")
+        return [score, percent_text(score * 100, 0).alias(f"{name}_text"), badge.alias(f"{name}_badge")]
+
+    return cards.select("city", "total_damage_usd", billions_text(F.col("total_damage_usd"), 1).alias("damage_text"),
+                        *shown("heat_risk"), *shown("high_risk"))
 
 
 def model_risk_quadrants(heat_scores: DataFrame, year_scores: DataFrame, divider: float = 0.5) -> DataFrame:

@@ -8,6 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stormledger.functions.scalars import high_warming, signed_trend_text
 from stormledger.operators import features as feat
 from stormledger.operators import forecast as fc
 from stormledger.operators.lineage import checkpointed
@@ -16,7 +17,7 @@ from stormledger.operators.risk import _ranked_top
 from stormledger.plans import inputs
 from stormledger.plans.features import CURRENT_READINGS_SQL
 from stormledger.session import warehouse_root
-from stormledger.sources.tables import replace_table
+from stormledger.sources.tables import contents_tag, latest_version, read_current, replace_table, table_path
 from stormledger.sources.weather import city_locations
 
 log = logging.getLogger("stormledger")
@@ -70,6 +71,12 @@ FROM (SELECT city, arg_min(level, t) AS l_first, arg_max(level, t) AS l_last, mi
 JOIN (SELECT city, avg(forecast) FILTER (WHERE horizon <= 12) AS y1, avg(forecast) FILTER (WHERE horizon > 12) AS y2,
              min(forecast) AS lo, max(forecast) AS hi, count(*) FILTER (WHERE forecast IS NULL) AS missing
       FROM fc GROUP BY city) f ON f.city = c.city"""
+CITIES_WITHOUT_FORECAST_SQL = _ets_statement() + """,
+s AS (SELECT city, count(*) AS n_months, count(*) - count(mean_temp) AS n_missing,
+             count(*) FILTER (WHERE t <= 24 AND mean_temp IS NULL) AS gaps FROM monthly GROUP BY city)
+SELECT city, n_months, n_missing,
+       CASE WHEN n_missing = n_months THEN 'no_data' WHEN n_months < 24 THEN 'short_history' ELSE 'early_gap' END AS reason
+FROM s WHERE n_missing = n_months OR n_months < 24 OR gaps > 0"""
 YEARLY_FIT_REPORT_SQL = _ets_statement() + """,
 a AS (SELECT city, CAST(year(date) AS INTEGER) AS year, avg(temperature_2m_mean) AS actual_mean FROM current
       WHERE city IN (SELECT city FROM comp) GROUP BY 1, 2),
@@ -117,23 +124,43 @@ def fitted_temp_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     return fc.forecast_table(comp, fc.ets_forecast(comp))
 
 
+def _forecasts_path(spark: SparkSession, data_dir: str) -> str:
+    """Where the forecasts made from the present daily readings of a data folder are stored."""
+    tag = contents_tag(spark, table_path(data_dir, "weather_daily"))
+    return os.path.join(warehouse_root(spark), "forecasts", "city_temp_forecasts", tag)
+
+
 def build_temp_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit every city's monthly series, store the forecast table and log the checks.
 
     Cities without two complete first seasons cannot be fitted; they are
-    logged and skipped.  Implausible fits are kept and listed.
+    listed beside the forecasts with the reason.  Implausible fits are kept and counted.
     """
-    current = inputs.current_weather(spark, data_dir)
+    return store_temp_forecasts(spark, inputs.current_weather(spark, data_dir), _forecasts_path(spark, data_dir))
+
+
+def store_temp_forecasts(spark: SparkSession, current: DataFrame, path: str) -> DataFrame:
+    """Fit and store forecasts of ``current`` readings at ``path``, and the cities without one below ``unfitted``."""
     monthly = checkpointed(feat.monthly_mean(current))
     comp = checkpointed(fc.ets_components(monthly))
-    table = replace_table(fc.forecast_table(comp, fc.ets_forecast(comp)),
-                          os.path.join(warehouse_root(spark), "forecasts", "city_temp_forecasts"))
-    skipped = monthly.select("city").distinct().join(table.select("city"), "city", "left_anti").count()
-    bad = table.where(~F.col("is_plausible")).count()
-    log.info("city_temp_forecasts: %s cities fitted, %s skipped, %s implausible", table.count(), skipped, bad)
+    table = replace_table(fc.forecast_table(comp, fc.ets_forecast(comp)), path)
+    skipped = replace_table(fc.unfitted_cities(monthly), os.path.join(path, "unfitted"))
+    log.info("city_temp_forecasts: %s cities fitted, %s implausible; not fitted: %s", table.count(),
+             table.where(~F.col("is_plausible")).count(), {r["reason"]: r["count"] for r in skipped.groupBy("reason").count().collect()})
     return table
 
 
+def stored_temp_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored forecast table; it is built first when there is none for the present readings."""
+    path = _forecasts_path(spark, data_dir)
+    return build_temp_forecasts(spark, data_dir) if latest_version(spark, path) is None else read_current(spark, path)
+
+
+def cities_without_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cities that could not be given a temperature forecast, and why."""
+    return fc.unfitted_cities(feat.monthly_mean(inputs.current_weather(spark, data_dir)))
+
+
 def forecast_plausibility(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast ranges beside observed ranges, by month and by year; implausible ones are counted and stored as a list."""
     current = checkpointed(inputs.current_weather(spark, data_dir).select("city", "date", "temperature_2m_mean"))
@@ -154,7 +181,7 @@ def backtest_temp_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def warming_trend_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, mean, sample deviation, extremes and quartiles of the fitted warming trends."""
-    table = fitted_temp_forecasts(spark, data_dir)
+    table = stored_temp_forecasts(spark, data_dir)
     col = "warming_trend_c_per_decade"
     moments = table.agg(F.count(col).alias("count"), F.avg(col).alias("mean"), F.stddev_samp(col).alias("std"),
                         F.min(col).alias("min"), F.max(col).alias("max"))
@@ -165,7 +192,7 @@ def warming_trend_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fastest_warming(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
     """The ``k`` cities warming fastest per decade, implausible fits included."""
-    return warming_ranks(fitted_temp_forecasts(spark, data_dir), k)
+    return warming_ranks(stored_temp_forecasts(spark, data_dir), k)
 
 
 def warming_ranks(table: DataFrame, k: int = 3) -> DataFrame:
@@ -179,13 +206,20 @@ def warming_ranks(table: DataFrame, k: int = 3) -> DataFrame:
 def history_with_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Yearly mean temperature history with the two forecast years appended."""
     current = inputs.current_weather(spark, data_dir)
-    return fc.history_with_forecast(feat.yearly_mean(current), fitted_temp_forecasts(spark, data_dir))
+    return fc.history_with_forecast(feat.yearly_mean(current), stored_temp_forecasts(spark, data_dir))
 
 
 def city_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each city's location beside its forecast row, when it has one."""
+    """Each city's location beside its forecast row, when it has one.
+
+    ``high_warming`` flags trends above half a degree per decade and ``trend_text``
+    is the trend as the city view shows it; both are null without a forecast.
+    """
     locations = city_locations(inputs.stored_weather(spark, data_dir))
-    return locations.join(fitted_temp_forecasts(spark, data_dir), "city", "left")
+    trend = F.col("warming_trend_c_per_decade")
+    return (locations.join(stored_temp_forecasts(spark, data_dir), "city", "left")
+            .withColumn("high_warming", high_warming(trend))
+            .withColumn("trend_text", F.when(trend.isNotNull(), F.concat(signed_trend_text(trend), F.lit("°C/decade")))))
 
 
 def seasonal_trend_forecast(spark: SparkSession, data_dir: str) -> DataFrame:

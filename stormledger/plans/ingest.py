@@ -121,7 +121,7 @@ def _stored_at(spark: SparkSession, *name: str) -> str:
     return os.path.join(warehouse_root(spark), *name)
 
 
-def _set_aside(spark: SparkSession, payloads: DataFrame) -> None:
+def set_aside(spark: SparkSession, payloads: DataFrame) -> None:
     """Store the responses that cannot be landed, with the reason."""
     replace_table(wx.rejected_weather_payloads(payloads), _stored_at(spark, "weather", "rejected"))
 
@@ -133,8 +133,8 @@ def land_weather_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse folder, which skips cities that an earlier run has landed.
     Invalid responses are set aside there too.
     """
-    payloads = inputs.weather_payloads(spark, data_dir)
-    _set_aside(spark, payloads)
+    payloads = checkpointed(wx.classify_payloads(inputs.weather_payloads(spark, data_dir)))
+    set_aside(spark, payloads)
     rows = checkpointed(wx.land_weather_payloads(payloads, inputs.cities(spark, data_dir),
                                                  inputs.stored_weather(spark, data_dir)))
     wx.append_by_city(rows, _stored_at(spark, "weather", "landed"))
@@ -152,7 +152,7 @@ def run_weather_landing(spark: SparkSession, payloads_path: str, cities_path: st
     the append, so the append writes exactly what was computed.  Returns the
     rows this run appended.
     """
-    payloads = spark.read.parquet(payloads_path)
+    payloads = checkpointed(wx.classify_payloads(spark.read.parquet(payloads_path)))
     cities = spark.read.parquet(cities_path)
     # With an empty or missing store every listed city is pending; any other fault must stop the run.
     stored = (wx.consolidate_weather(spark, store_path) if is_stored(spark, store_path)
@@ -188,8 +188,8 @@ def upsert_weather_refetch(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The merged table is stored below the warehouse folder, and invalid responses are set aside there.
     """
-    payloads = inputs.weather_payloads(spark, data_dir)
-    _set_aside(spark, payloads)
+    payloads = checkpointed(wx.classify_payloads(inputs.weather_payloads(spark, data_dir)))
+    set_aside(spark, payloads)
     merged = wx.upsert_weather(inputs.stored_weather(spark, data_dir), payloads, inputs.cities(spark, data_dir))
     return replace_table(merged, _stored_at(spark, "weather", "merged"))
 
@@ -202,7 +202,7 @@ def run_weather_upsert(spark: SparkSession, store_path: str, payloads_path: str,
     failed run leaves the previous store intact; merging again with the
     same responses gives the same rows.
     """
-    payloads = spark.read.parquet(payloads_path)
+    payloads = checkpointed(wx.classify_payloads(spark.read.parquet(payloads_path)))
     replace_table(wx.rejected_weather_payloads(payloads), quarantine_path)
     merged = wx.upsert_weather(wx.consolidate_weather(spark, store_path), payloads, spark.read.parquet(cities_path))
     return replace_table(merged, out_path, partition_by=None)

@@ -43,14 +43,19 @@ def _log_importances(model, features, name):
 
 def train_heat_anomaly_model(spark: SparkSession, data_dir: str, trees: int = HEAT_TREES,
                              depth: int = HEAT_DEPTH) -> DataFrame:
-    """Train the next-day extreme-heat classifier, store it and return held-out metrics.
+    """Train the next-day extreme-heat classifier, store it and return held-out metrics."""
+    return store_heat_model(inputs.current_weather(spark, data_dir), trees, depth)
+
+
+def store_heat_model(current: DataFrame, trees: int = HEAT_TREES, depth: int = HEAT_DEPTH) -> DataFrame:
+    """Train the extreme-heat classifier on current readings, store it and return held-out metrics.
 
     Stratified 80/20 split; positives weigh negatives ÷ positives of the
     training rows; metrics are unweighted.
     """
-    features = schemas.HEAT_MODEL_FEATURES
+    spark, features = current.sparkSession, schemas.HEAT_MODEL_FEATURES
     label = "is_extreme_heat_day"
-    frame = clim.heat_training_frame(inputs.current_weather(spark, data_dir))
+    frame = clim.heat_training_frame(current)
     rows = ml.materialise(ml.as_double(stratified_split(frame, ["city", "date"], label), features))
     try:
         train = ml.class_weights(rows.where(~F.col("is_test")), label)
@@ -89,8 +94,7 @@ def train_damage_regressor(spark: SparkSession, data_dir: str, trees: int = YEAR
         rows.unpersist()
 
 
-def _labelled_years(spark: SparkSession, data_dir: str) -> DataFrame:
-    feats = _year_rows(spark, data_dir)
+def _labelled_years(feats: DataFrame) -> DataFrame:
     labels = risk.label_high_risk_years(feats)
     return feats.join(labels.drop("threshold"), ["city", "year"])
 
@@ -98,8 +102,13 @@ def _labelled_years(spark: SparkSession, data_dir: str) -> DataFrame:
 def train_damage_ratio_regressor(spark: SparkSession, data_dir: str, trees: int = YEAR_TREES,
                                  depth: int = YEAR_DEPTH) -> DataFrame:
     """Train the log damage-to-GDP regressor, store it and return R² and MAE."""
-    features = schemas.YEAR_MODEL_FEATURES
-    labelled = _labelled_years(spark, data_dir).where(F.col("damage_pct_gdp").isNotNull())
+    return store_damage_ratio_model(_year_rows(spark, data_dir), trees, depth)
+
+
+def store_damage_ratio_model(table: DataFrame, trees: int = YEAR_TREES, depth: int = YEAR_DEPTH) -> DataFrame:
+    """Train the damage-to-GDP regressor on a feature table, store it and return R² and MAE."""
+    spark, features = table.sparkSession, schemas.YEAR_MODEL_FEATURES
+    labelled = _labelled_years(table).where(F.col("damage_pct_gdp").isNotNull())
     rows = ml.materialise(ml.as_double(holdout_split(labelled, ["city", "year"]), features))
     try:
         model = _fit(rows.where(~F.col("is_test")), features, "log_damage_pct", trees, depth, False)
@@ -116,9 +125,14 @@ def train_damage_ratio_regressor(spark: SparkSession, data_dir: str, trees: int
 def train_high_risk_classifier(spark: SparkSession, data_dir: str, trees: int = YEAR_TREES,
                                depth: int = YEAR_DEPTH) -> DataFrame:
     """Train the top-quartile damage-year classifier (unweighted), store it and return metrics."""
-    features = schemas.YEAR_MODEL_FEATURES
+    return store_high_risk_model(_year_rows(spark, data_dir), trees, depth)
+
+
+def store_high_risk_model(table: DataFrame, trees: int = YEAR_TREES, depth: int = YEAR_DEPTH) -> DataFrame:
+    """Train the top-quartile damage-year classifier on a feature table, store it and return metrics."""
+    spark, features = table.sparkSession, schemas.YEAR_MODEL_FEATURES
     label = "is_high_risk_year"
-    labelled = _labelled_years(spark, data_dir)
+    labelled = _labelled_years(table)
     rows = ml.materialise(ml.as_double(stratified_split(labelled, ["city", "year"], label), features))
     try:
         pos = ml.scalar_row(rows.agg(F.sum(label).alias("p"), F.avg(label).alias("r")))
@@ -154,6 +168,12 @@ def model_risk_quadrants(spark: SparkSession, data_dir: str) -> DataFrame:
     return risk.model_risk_quadrants(score_next_day_heat_risk(spark, data_dir), score_latest_year_risk(spark, data_dir))
 
 
+def city_risk_cards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Damage and both live risk scores of every city, with the text and badges of the city view."""
+    summary = risk.city_summary(_year_rows(spark, data_dir))
+    return risk.city_risk_cards(summary, score_next_day_heat_risk(spark, data_dir), score_latest_year_risk(spark, data_dir))
+
+
 def score_latest_year_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Probability that each city's most recent year is a high-damage year."""
     model = _stored(spark, "high_risk_classifier", train_high_risk_classifier, data_dir)

@@ -11,7 +11,8 @@ from stormledger import schemas
 from stormledger.operators import features as feat
 from stormledger.operators.lineage import checkpointed
 from stormledger.plans import inputs
-from stormledger.plans.features import CITY_YEAR_WEATHER_SQL, DISASTERS_SQL, FEATURES_SQL, INDICATORS_SQL, build_city_year_features, features_path
+from stormledger.plans.features import (CITY_YEAR_WEATHER_SQL, DISASTERS_SQL, FEATURES_SQL, INDICATORS_SQL,
+                                        build_city_year_features, features_path)
 from stormledger.plans.ingest import UPSERT_WEATHER_REFETCH_SQL
 from stormledger.sources import weather as wx
 from stormledger.sources.tables import latest_version, read_partitions, replace_partitions

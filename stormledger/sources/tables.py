@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime
+import hashlib
 import os
 import re
 import uuid
@@ -53,6 +54,15 @@ def is_stored(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath) and len(fs.listStatus(hpath)) > 0
 
 
+def contents_tag(spark: SparkSession, path: str) -> str:
+    """A short name for what a table holds now: it changes with the table's place, size and newest change."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    now = fs.getContentSummary(hpath)
+    state = (path, now.getLength(), now.getFileCount(), fs.getFileStatus(hpath).getModificationTime())
+    return hashlib.sha1(repr(state).encode()).hexdigest()[:12]
+
+
 def mark_complete(spark: SparkSession, version: str) -> None:
     """Mark a version folder as wholly written, as Spark's own writers do."""
     marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(os.path.join(version, "_SUCCESS"))

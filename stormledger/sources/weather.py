@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import os
 import uuid
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -78,53 +79,46 @@ def consolidate_weather(spark, path: str) -> DataFrame:
     return df.select(WEATHER_COLUMNS)  # a folder for each city puts city last
 
 
-def _is_json(body: Column) -> Column:
-    """Whether the text is one JSON value and nothing else.
+def _parsed(body: Column, kind: T.DataType) -> Column:
+    """The text as one JSON value of ``kind`` in strict JSON, null when it is none or goes on after the value.
 
-    Put in brackets it must be an array of one element, and of two with another
-    one behind it, which rules out texts that go on after the value.
+    The text is read as the first of two elements.  The other one holds the text's
+    length, so it can only be found where it was put: right behind the value.
     """
-    alone = F.json_array_length(F.concat(F.lit("["), body, F.lit("]")))
-    followed = F.json_array_length(F.concat(F.lit("["), body, F.lit(",0]")))
-    return F.coalesce((alone == 1) & (followed == 2), F.lit(False))
-
-
-def _parsed(payloads: DataFrame) -> DataFrame:
-    """Add the daily arrays in ``_daily``; elements are read as text first, so one that is no number becomes null."""
-    declared = schemas.WEATHER_BODY["daily"].dataType
-    as_text = T.StructType([T.StructField("daily", T.StructType([
-        T.StructField(f.name, T.ArrayType(T.StringType()) if isinstance(f.dataType, T.ArrayType) else f.dataType)
-        for f in declared.fields]))])
-    daily = F.from_json(F.col("body"), as_text).getField("daily")
-    fields = [F.transform(daily.getField(f.name), _reader(f.dataType.elementType)).alias(f.name)
-              if isinstance(f.dataType, T.ArrayType) else daily.getField(f.name).alias(f.name) for f in declared.fields]
-    return payloads.withColumn("_daily", F.when(daily.isNotNull(), F.struct(*fields)))
+    length = F.octet_length(body)
+    pair = T.StructType([T.StructField("value", kind), T.StructField("length", T.IntegerType())])
+    text = F.concat(F.lit('[{"value":'), body, F.lit('},{"length":'), length.cast("string"), F.lit("}]"))
+    found = F.from_json(text, T.ArrayType(pair), {"allowSingleQuotes": "false"})
+    return F.when((F.size(found) == 2) & (F.get(found, F.lit(1)).getField("length") == length), F.get(found, F.lit(0)).getField("value"))
 
 
 def _reader(kind: T.DataType):
     return lambda x: x.try_cast(kind)
 
 
-def _reason(status: Column, raw: Column, daily: Column) -> Column:
-    arrays = [daily.getField(a) for a in DAILY_ARRAYS]
-    lacks = daily.isNull()
-    for a in arrays:
-        lacks = lacks | a.isNull()
-    sizes = [F.size(a) for a in arrays]
-    ragged = F.lit(False)
-    for s in sizes[1:]:
-        ragged = ragged | (s != sizes[0])
-    return (F.when(status != 200, F.lit("http_status"))
-            .when(raw.isNull(), F.lit("no_body"))
-            .when(~_is_json(raw), F.lit("bad_json"))
-            .when(lacks, F.lit("no_daily"))
-            .when(ragged, F.lit("ragged")))
-
-
 def classify_payloads(payloads: DataFrame) -> DataFrame:
-    """Each landed response with ``reason``: null when valid, else the first failed check."""
-    p = _parsed(payloads)
-    return p.withColumn("reason", _reason(F.col("http_status"), F.col("body"), F.col("_daily")))
+    """Each landed response with ``reason``: null when valid, else the first failed check.
+
+    ``_daily`` holds the daily arrays of valid responses.  Elements are read as text
+    first, so one that is no number becomes null.  Only answers with status 200 are
+    parsed, and once; those without daily values are then looked at again, to tell
+    other JSON from broken text.  Responses that have been classified stay as they are.
+    """
+    if "reason" in payloads.columns:
+        return payloads
+    declared = schemas.WEATHER_BODY["daily"].dataType
+    arrays = [f for f in declared.fields if isinstance(f.dataType, T.ArrayType)]
+    texts = T.StructType([T.StructField("daily", T.StructType([T.StructField(f.name, T.ArrayType(T.StringType())) for f in arrays]))])
+    body, text = F.col("body"), F.col("_text")
+    read = payloads.withColumn("_text", _parsed(F.when(F.col("http_status") == 200, body), texts).getField("daily"))
+    lacks = reduce(lambda a, b: a | b, [text.getField(a).isNull() for a in DAILY_ARRAYS], text.isNull())
+    sizes = [F.size(text.getField(a)) for a in DAILY_ARRAYS]
+    reason = (F.when(F.col("http_status") != 200, "http_status")
+              .when(body.isNull(), "no_body")
+              .when(lacks, F.when(_parsed(body, T.StringType()).isNull() & ~body.rlike(r"^\s*null\s*$"), "bad_json").otherwise("no_daily"))
+              .when(reduce(lambda a, b: a | b, [s != sizes[0] for s in sizes[1:]]), "ragged"))
+    daily = F.struct(*[F.transform(text.getField(f.name), _reader(f.dataType.elementType)).alias(f.name) for f in arrays])
+    return (read.withColumn("reason", reason).withColumn("_daily", F.when(F.col("reason").isNull(), daily)).drop("_text"))
 
 
 def rejected_weather_payloads(payloads: DataFrame) -> DataFrame:
@@ -206,6 +200,17 @@ def upsert_weather(stored: DataFrame, payloads: DataFrame, cities: DataFrame) ->
     return latest_readings(stored.select(*WEATHER_COLUMNS).unionByName(fresh))
 
 
+def with_listed_locations(readings: DataFrame, cities: DataFrame) -> DataFrame:
+    """Readings with country and coordinates as the city list has them, so that a city has one of each.
+
+    Cities that are no longer listed keep their own.
+    """
+    place = ["country", "lat", "lon"]
+    listed = cities.select("city", F.struct(*place).alias("_listed"))
+    return readings.join(listed, "city", "left").withColumns(
+        {c: F.coalesce(F.col("_listed").getField(c), F.col(c)) for c in place}).select(readings.columns)
+
+
 def conflicting_weather_days(weather: DataFrame) -> DataFrame:
     """City-days stored as at least two distinct rows, for review before merging.
 

@@ -7,18 +7,24 @@ from pyspark.sql import functions as F
 from conftest import check_against_sql
 from stormledger.operators import forecast as fc
 from stormledger.operators import models as ml
+from stormledger.operators import risk
 from stormledger.plans import climatology as pc
 from stormledger.plans import features as pf
 from stormledger.plans import forecast as pfc
+from stormledger.plans import inputs
 from stormledger.plans import models as pm
 from stormledger.plans import report as prep
 from stormledger.plans import risk as pr
+from stormledger.plans.rebuild import rebuild_all_tables
+from stormledger.sources.tables import latest_version, read_partitions
+from stormledger.sources.weather import upsert_weather
 
 CASES = [
     ("damage_ranking", pr.city_damage_ranking, pr.CITY_DAMAGE_RANKING_SQL),
     ("kpi_cards", pr.kpi_cards, pr.KPI_CARDS_SQL),
     ("heat_waves", pc.heat_waves, pc.HEAT_WAVES_SQL),
     ("anomalies", pf.yearly_temperature_anomalies, pf.YEARLY_TEMPERATURE_ANOMALIES_SQL),
+    ("without_forecast", pfc.cities_without_forecast, pfc.CITIES_WITHOUT_FORECAST_SQL),
     ("series", pf.city_temperature_series, pf.CITY_TEMPERATURE_SERIES_SQL),
 ]
 
@@ -48,6 +54,61 @@ def test_forecast_checks_and_backtest(spark, small_dir):
     assert len(errors) and errors.n_months.max() <= 24 and errors.mae_forecast.median() < 4
 
 
+def test_reports_follow_the_stored_forecasts(spark, small_dir):
+    table = pfc.build_temp_forecasts(spark, small_dir).toPandas().set_index("city")
+    path = pfc._forecasts_path(spark, small_dir)
+    built, trend = latest_version(spark, path), table.warming_trend_c_per_decade
+    left_out = pfc.cities_without_forecast(spark, small_dir).toPandas()
+    stored = inputs.stored_weather(spark, small_dir)
+    assert {*table.index} | {*left_out.city} == {r["city"] for r in stored.select("city").distinct().collect()}
+    assert not {*table.index} & {*left_out.city}
+
+    summary = pfc.warming_trend_summary(spark, small_dir).toPandas().iloc[0]
+    assert summary.to_numpy(dtype=float) == pytest.approx(trend.describe().to_numpy())
+    fastest = pfc.fastest_warming(spark, small_dir).toPandas()
+    assert fastest.city.tolist() == trend.sort_values(ascending=False).index[:3].tolist() and fastest["rank"].tolist() == [1, 2, 3]
+
+    profile = pfc.city_profile(spark, small_dir).toPandas().set_index("city")
+    assert {*profile.index} == {*table.index} | {*left_out.city}
+    for city, row in profile.iterrows():
+        if city in table.index:
+            assert row.high_warming == (trend[city] > 0.5) and row.trend_text == f"{trend[city]:+.1f}°C/decade"
+        else:
+            assert row.high_warming is None and row.trend_text is None
+    history = pfc.history_with_forecast(spark, small_dir).toPandas()
+    ahead = history[history.actual_temp.isna()].groupby("city").forecast_temp.apply(list)
+    for city, row in table.iterrows():
+        assert ahead[city][-2:] == pytest.approx([row.avg_temp_forecast_year1, row.avg_temp_forecast_year2])
+    assert latest_version(spark, path) == built  # nothing was fitted again
+
+
+def test_cards_show_what_their_numbers_say(spark):
+    frame = lambda name, rows: spark.createDataFrame(rows, f"city string, {name} double")
+    cards = risk.city_risk_cards(frame("total_damage_usd", [("a", 1234.54e9), ("b", 0.0), ("c", 2e8)]),
+                                 frame("heat_risk_probability", [("a", 0.4961), ("b", 0.5)]),
+                                 frame("high_risk_probability", [("a", 0.071), ("b", 1.0), ("c", 0.0)]))
+    assert {r["city"]: (r["damage_text"], r["heat_risk_text"], r["heat_risk_badge"], r["high_risk_text"], r["high_risk_badge"])
+            for r in cards.collect()} == {"a": ("$1234.5B", "50%", "Normal", "7%", "Normal"), "b": ("$0.0B", "50%", "Elevated", "100%", "Elevated"),
+                                          "c": ("$0.2B", None, None, "0%", "Normal")}
+
+
+def test_rebuilt_tables_match_the_single_jobs(spark, small_dir):
+    found = {r["table_name"]: (r["n_rows"], r["n_keys"]) for r in rebuild_all_tables(spark, small_dir, heat_trees=1, year_trees=1).collect()}
+    merged = upsert_weather(inputs.stored_weather(spark, small_dir), inputs.weather_payloads(spark, small_dir),
+                            inputs.cities(spark, small_dir)).toPandas()
+    years = {(c, d.year) for c, d in zip(merged.city, merged.date, strict=True)}
+    assert found["weather_daily"] == (len(merged), merged.city.nunique())
+    assert found["features"] == (len(years), merged.city.nunique()) == (features_table(spark).count(), merged.city.nunique())
+    for name, table in (("indicators", inputs.indicator_table), ("disasters", inputs.disaster_table)):
+        rows = table(spark, small_dir).toPandas()
+        assert found[name] == (len(rows), rows.iso3.nunique())
+    assert found["forecasts"][0] == found["forecasts"][1] > 0
+
+
+def features_table(spark):
+    return read_partitions(spark, pf.features_path(spark), "year")
+
+
 def test_training_copes_with_a_feature_without_values(spark):
     rows = spark.range(60).select(F.col("id").cast("double").alias("a"), F.lit(None).cast("double").alias("b"),
                                   (F.col("id") > 30).cast("int").alias("y"))

@@ -26,6 +26,8 @@ def test_response_text_must_be_one_json_value(spark):
         "closed": (good + "] x", "bad_json"), "empty": ("", "bad_json"), "cut": (good[:-3], "bad_json"),
         "twice": (good[:-1] + ', "latitude": 3.0}', None), "quoted": (quoted, None), "other": ("[1, 2]", "no_daily"),
         "ragged": (json.dumps({"daily": daily | {"time": []}}), "ragged"), "none": (None, "no_body"),
+        "single quotes": ("{'a':1}", "bad_json"), "one single quote": (good[:-1] + ", 'a': 1}", "bad_json"), "word": ("null", "no_daily"),
+        "number": (" 5 ", "no_daily"), "closes itself": ("1},{", "bad_json"), "no daily": ('{"daily": null}', "no_daily"),
     }
     rows = [(k, 200, b) for k, (b, _) in bodies.items()]
     found = {r["city"]: r for r in classify_payloads(spark.createDataFrame(rows, "city string, http_status int, body string")).collect()}
