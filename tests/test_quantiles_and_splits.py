@@ -7,6 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from stormledger.operators import splits
 from stormledger.operators.quantiles import column_quantiles, exact_quantiles, upper_median
 from stormledger.operators.splits import holdout_split, stratified_quotas, stratified_split
 
@@ -70,6 +71,17 @@ def test_stratified_split_keeps_class_shares(spark):
     assert all(abs(per[c] - 0.2 * sizes[c]) <= 1 for c in sizes)
 
 
+def test_large_buckets_are_divided_by_further_bits(spark, monkeypatch):
+    df = spark.range(3000).select((F.col("id") % 2500).alias("k"), (F.col("id") % 2500 % 3 == 0).cast("int").alias("y"))
+    usual = sorted(tuple(r) for r in stratified_split(df, ["k"], "y").collect())
+    monkeypatch.setattr(splits, "BUCKET_BITS", 4)
+    monkeypatch.setattr(splits, "MOST_RANKED", 5)
+    assert sorted(tuple(r) for r in stratified_split(df, ["k"], "y").collect()) == usual
+    scores = sorted((r["s"], r["k"]) for r in df.where("y = 1").select("k", F.xxhash64(F.lit(42), "k").alias("s")).collect())
+    tests = {k for k, y, test in usual if y == 1 and test}
+    assert tests == {k for _, k in scores[:stratified_quotas({0: df.where("y = 0").count(), 1: len(scores)})[1]]}
+
+
 def test_quota_allocation():
     q = stratified_quotas({0: 7, 1: 4})
     assert sum(q.values()) == 3 and all(abs(q[c] - 0.2 * n) <= 1 for c, n in {0: 7, 1: 4}.items())
