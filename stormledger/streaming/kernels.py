@@ -1,7 +1,8 @@
 """Per-group state kernels for ``applyInPandasWithState``.
 
-Each group's state holds the current readings of one city-year: at most one
-row per calendar day, so state per key is bounded by the calendar. A new batch is merged into the state (latest
+Each group's state holds current readings of one city, of a year or of a part of
+all years: at most one row per calendar day, so state per key is bounded by the
+calendar.  A new batch is merged into the state (latest
 ``fetched_at`` wins per date; exact repeats collapse), and the group's
 result rows are recomputed from the merged state.  Results therefore do not
 depend on arrival order or on how often the stream restarts.
@@ -15,7 +16,6 @@ import pandas as pd
 
 MEASURES = ["temperature_2m_max", "temperature_2m_min", "temperature_2m_mean", "precipitation_sum",
             "windspeed_10m_max"]
-STATE_FIELDS = ["day", "fetched", *MEASURES]
 EPOCH = np.datetime64("1970-01-01", "D")
 
 
@@ -23,29 +23,25 @@ def _days(dates: pd.Series) -> np.ndarray:
     return (pd.to_datetime(dates).to_numpy().astype("datetime64[D]") - EPOCH).astype("int64")
 
 
-def _micros(ts: pd.Series) -> np.ndarray:
-    t = pd.to_datetime(ts, utc=True)
-    return (t.astype("int64") // 1000).to_numpy() if t.dt.unit == "ns" else t.astype("int64").to_numpy()
-
-
-def merge_state(state_row, batches) -> pd.DataFrame:
+def merge_state(state_row, batches, measures: list[str] = MEASURES) -> pd.DataFrame:
     """Stored readings of the group merged with the new rows; latest fetched per day."""
-    parts = []
+    fields, parts = ["day", "fetched", *measures], []
     if state_row is not None:
-        parts.append(pd.DataFrame({f: list(v) for f, v in zip(STATE_FIELDS, state_row)}))
+        parts.append(pd.DataFrame({f: list(v) for f, v in zip(fields, state_row)}))
     for pdf in batches:
         part = pd.DataFrame({"day": _days(pdf["date"]), "fetched": pdf["fetched_at"].astype("int64")})
-        for m in MEASURES:
+        for m in measures:
             part[m] = pdf[m].astype("float64").to_numpy()
         parts.append(part)
-    rows = pd.concat(parts, ignore_index=True) if parts else pd.DataFrame(columns=STATE_FIELDS)
+    rows = pd.concat(parts, ignore_index=True) if parts else pd.DataFrame(columns=fields)
     rows = rows.sort_values(["day", "fetched"], kind="mergesort")
     return rows.drop_duplicates("day", keep="last").reset_index(drop=True)
 
 
 def state_tuple(rows: pd.DataFrame) -> tuple:
+    """The merged readings as the group's new state, one array for each column."""
     out = []
-    for f in STATE_FIELDS:
+    for f in rows.columns:
         vals = rows[f].tolist()
         if f in ("day", "fetched"):
             out.append([int(v) for v in vals])
@@ -54,8 +50,10 @@ def state_tuple(rows: pd.DataFrame) -> tuple:
     return tuple(out)
 
 
-def _opt(v):
-    return None if v is None or (isinstance(v, float) and np.isnan(v)) else float(v)
+def readings_of_days(rows: pd.DataFrame, dates: pd.Series) -> pd.DataFrame:
+    """Rows of the merged readings, of any year, whose day of year is that of one of ``dates``."""
+    day = pd.to_datetime(rows["day"], unit="D")
+    return rows.assign(date=day.dt.date)[day.dt.dayofyear.isin(pd.to_datetime(dates).dt.dayofyear)]
 
 
 def yearly_weather(rows: pd.DataFrame, hot: float = 35.0, heavy: float = 50.0) -> dict:

@@ -5,8 +5,9 @@ warehouse folder, so a restart resumes from the last committed offsets.
 Every micro-batch writes to a result folder named by batch id.  A batch
 replayed after a failure writes the same rows again in a new attempt
 folder; readers take one row per key, so a replay never duplicates or loses
-rows and nothing is deleted.  Only the yearly job keeps state in the state
-store, one city-year a key; the others merge stored batches when they are read.
+rows and nothing is deleted.  Yearly weather keeps one city-year a key in the
+state store, and heat labels one month's worth of days of all years; landed
+readings are merged when they are read.
 """
 
 from __future__ import annotations
@@ -49,7 +50,14 @@ ALERT_SCHEMA = T.StructType([
     T.StructField("climo_std", T.DoubleType()), T.StructField("zscore", T.DoubleType()),
     T.StructField("is_extreme_heat_day", T.IntegerType()),
 ])
-DAYS_PER_PART = 31  # days of year kept together in the log of readings
+DAYS_PER_PART = 31  # days of year whose readings are one state
+HEAT_STATE_SCHEMA = T.StructType([
+    T.StructField("day", T.ArrayType(T.LongType())), T.StructField("fetched", T.ArrayType(T.LongType())),
+    T.StructField("temperature_2m_max", T.ArrayType(T.DoubleType())),
+])
+HEAT_READING_SCHEMA = T.StructType([
+    T.StructField("city", T.StringType()), T.StructField("date", T.DateType()), T.StructField("temperature_2m_max", T.DoubleType()),
+])
 
 
 def stream_folder(spark: SparkSession, name: str, *sources: str) -> str:
@@ -127,35 +135,39 @@ def stream_city_year_weather(spark: SparkSession, weather_path: str, files_per_b
     return latest_results(spark, folder, ["city", "year"], YEARLY_SCHEMA)
 
 
-def _label_batch(folder: str):
-    """Add a batch's readings to the log and label anew the days of year that it touches, city by city."""
-    log, results = os.path.join(folder, "readings"), os.path.join(folder, "results")
-    logged = T.StructType([*schemas.WEATHER_DAILY.fields, T.StructField("part", T.IntegerType())])
-
-    def update(batch: DataFrame, batch_id: int) -> None:
-        spark, arrived = batch.sparkSession, _attempt_folder(log, batch_id)
-        part = F.floor((day_of_year(F.col("date")) - 1) / DAYS_PER_PART).cast("int")
-        batch.withColumn("part", part).write.partitionBy("part").parquet(arrived)
-        fresh = spark.read.schema(logged).parquet(arrived)
-        parts = [r["part"] for r in fresh.select("part").distinct().collect()]  # a dozen at most
-        touched = fresh.select("city", day_of_year(F.col("date")).alias("day_of_year")).distinct()
-        known = (spark.read.schema(logged).parquet(log).where(F.col("part").isin(parts))
-                 .withColumn("day_of_year", day_of_year(F.col("date"))).join(touched, ["city", "day_of_year"], "left_semi"))
-        labels = clim.extreme_heat_days(wx.latest_readings(known))
+def _season_update(key, batches, state):
+    """Merge new readings into the state and give back all years' readings of the days of year they touch."""
+    batches = list(batches)
+    rows = kernels.merge_state(state.get if state.exists else None, batches, ["temperature_2m_max"])
+    state.update(kernels.state_tuple(rows))
+    touched = kernels.readings_of_days(rows, pd.concat([b["date"] for b in batches]))
+    yield touched.assign(city=key[0])[HEAT_READING_SCHEMA.names]
+
+
+def _label_writer(results: str):
+    def write(batch: DataFrame, batch_id: int) -> None:
+        readings = batch.persist()  # state is updated once
+        touched = readings.select("city", day_of_year(F.col("date")).alias("day_of_year")).distinct()
         # A day of year without labels keeps a row without a date, which replaces what earlier batches said of it.
-        touched.join(labels, ["city", "day_of_year"], "left").write.parquet(_attempt_folder(results, batch_id))
-    return update
+        touched.join(clim.extreme_heat_days(readings), ["city", "day_of_year"], "left").write.parquet(_attempt_folder(results, batch_id))
+        readings.unpersist()
+    return write
 
 
 def stream_extreme_heat_alerts(spark: SparkSession, weather_path: str, files_per_batch: int | None = None) -> DataFrame:
     """Label arriving readings against the same day of year in the city's other years.
 
-    Readings are logged by part of the year.  Every batch labels its cities'
-    days of year again from the log, with the expressions of the batch job, so
+    State per city and part of the year holds the current maxima of all years.  A
+    batch reads its own rows only; the state adds the other years' readings of the
+    same days, and these are labelled with the expressions of the batch job, so
     earlier days change as later years or revisions arrive.
     """
-    folder = stream_folder(spark, "extreme_heat_alerts", weather_path)
-    _run(read_stream(spark, weather_path, schemas.WEATHER_DAILY, files_per_batch), folder, "append", _label_batch(folder))
+    folder = stream_folder(spark, "extreme_heat_labels", weather_path)
+    part = F.floor((day_of_year(F.col("date")) - 1) / DAYS_PER_PART).alias("part")
+    readings = read_stream(spark, weather_path, schemas.WEATHER_DAILY, files_per_batch)
+    touched = readings.select("city", "date", "fetched_at", "temperature_2m_max", part).groupBy("city", "part").applyInPandasWithState(
+        _season_update, HEAT_READING_SCHEMA, HEAT_STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout)
+    _run(touched, folder, "update", _label_writer(os.path.join(folder, "results")))
     age = F.rank().over(Window.partitionBy("city", "day_of_year").orderBy(F.desc("batch_id")))
     return (stored_batches(spark, folder, ALERT_SCHEMA).withColumn("_age", age).where("_age = 1 and date is not null")
             .dropDuplicates(["city", "date"]).select(*ALERT_SCHEMA.names))
