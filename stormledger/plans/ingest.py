@@ -136,7 +136,7 @@ def land_weather_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     payloads = checkpointed(wx.classify_payloads(inputs.weather_payloads(spark, data_dir)))
     set_aside(spark, payloads)
     rows = checkpointed(wx.land_weather_payloads(payloads, inputs.cities(spark, data_dir),
-                                                 inputs.stored_weather(spark, data_dir)))
+                                                 wx.stored_cities(spark, table_path(data_dir, "weather_daily"))))
     wx.append_by_city(rows, _stored_at(spark, "weather", "landed"))
     return rows
 
@@ -155,8 +155,7 @@ def run_weather_landing(spark: SparkSession, payloads_path: str, cities_path: st
     payloads = checkpointed(wx.classify_payloads(spark.read.parquet(payloads_path)))
     cities = spark.read.parquet(cities_path)
     # With an empty or missing store every listed city is pending; any other fault must stop the run.
-    stored = (wx.consolidate_weather(spark, store_path) if is_stored(spark, store_path)
-              else spark.createDataFrame([], wx.schemas.WEATHER_DAILY))
+    stored = wx.stored_cities(spark, store_path) if is_stored(spark, store_path) else cities.select("city").limit(0)
     replace_table(wx.rejected_weather_payloads(payloads), quarantine_path)
     rows = checkpointed(wx.land_weather_payloads(payloads, cities, stored))
     wx.append_by_city(rows, store_path)
@@ -210,7 +209,7 @@ def run_weather_upsert(spark: SparkSession, store_path: str, payloads_path: str,
 
 def pending_weather_cities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Listed cities without stored weather and whether a valid response awaits them."""
-    return wx.pending_weather_cities(inputs.cities(spark, data_dir), inputs.stored_weather(spark, data_dir),
+    return wx.pending_weather_cities(inputs.cities(spark, data_dir), wx.stored_cities(spark, table_path(data_dir, "weather_daily")),
                                      inputs.weather_payloads(spark, data_dir))
 
 

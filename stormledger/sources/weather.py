@@ -16,7 +16,7 @@ import os
 import uuid
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -24,7 +24,8 @@ from stormledger import schemas
 from stormledger.functions.scalars import city_slug
 from stormledger.operators.joins import scalar_row
 from stormledger.operators.lineage import checkpointed
-from stormledger.sources.tables import add_folders, is_stored, latest_version
+from stormledger.session import warehouse_root
+from stormledger.sources.tables import add_folders, contents_tag, is_stored, latest_version, read_current, replace_table
 
 MEASURES = schemas.WEATHER_MEASURES
 DAILY_ARRAYS = ["time", *MEASURES]
@@ -162,7 +163,7 @@ def latest_valid_payload_per_city(payloads: DataFrame) -> DataFrame:
 
 
 def pending_cities(cities: DataFrame, stored: DataFrame) -> DataFrame:
-    """Listed cities with no stored row (exact name match)."""
+    """Listed cities whose name is not in ``stored`` (readings, or the table of stored cities)."""
     return cities.join(stored.select("city").distinct(), "city", "left_anti")
 
 
@@ -243,18 +244,36 @@ def weather_row_counts(weather: DataFrame) -> DataFrame:
             .withColumn("consistent", F.col("n_rows") == F.col("max_rows")))
 
 
+def _keys_path(spark: SparkSession, store_path: str) -> str:
+    return os.path.join(warehouse_root(spark), "weather", "stored_cities", contents_tag(spark, store_path))
+
+
+def stored_cities(spark: SparkSession, store_path: str) -> DataFrame:
+    """Names of the cities with stored weather, from a small table that belongs to the store's present contents.
+
+    :func:`append_by_city` keeps it up to date.  Only a store that something else has
+    written or changed is searched for its cities, once.
+    """
+    path = _keys_path(spark, store_path)
+    if latest_version(spark, path) is None:
+        return replace_table(spark.read.schema(schemas.WEATHER_DAILY).parquet(store_path).select("city").distinct(), path)
+    return read_current(spark, path)
+
+
 def append_by_city(rows: DataFrame, store_path: str) -> None:
     """Append daily rows to the store, one folder per city.
 
     Cities that are stored already are skipped.  The rows are written to a
     folder that readers ignore, and each city's folder then moves into the
     store in one step, so a stop leaves every city either whole or still to
-    be landed.
+    be landed.  The table of stored cities grows by the appended ones.
     """
-    spark = rows.sparkSession
+    spark, new = rows.sparkSession, rows.select("city").distinct()
+    known = new.limit(0)
     if is_stored(spark, store_path):
-        stored = spark.read.schema(schemas.WEATHER_DAILY).parquet(store_path)
-        rows = rows.join(stored.select("city").distinct(), "city", "left_anti")
+        known = stored_cities(spark, store_path)
+        rows = rows.join(known, "city", "left_anti")
     staging = os.path.join(store_path, f"_landing-{uuid.uuid4().hex}")
     rows.write.partitionBy("city").parquet(staging)
     add_folders(spark, staging, store_path)
+    replace_table(known.union(new).distinct(), _keys_path(spark, store_path))

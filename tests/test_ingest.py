@@ -181,6 +181,9 @@ def test_landed_cities_are_whole_and_stay(spark):
     assert wx.consolidate_weather(spark, store).count() == 1
     wx.append_by_city(daily, store)
     wx.append_by_city(daily, store)
+    assert latest_version(spark, wx._keys_path(spark, store))  # so the store is not searched for its cities
+    assert sorted(r["city"] for r in wx.stored_cities(spark, store).collect()) == sorted(
+        r["city"] for r in spark.read.parquet(store).select("city").distinct().collect())
     assert sorted(r["city"] for r in wx.consolidate_weather(spark, store).collect()) == ["A b", "É/c", "É/c"]
 
 
