@@ -12,7 +12,7 @@ import base64
 import os
 import zlib
 from collections.abc import Iterator
-from functools import lru_cache, partial
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -38,6 +38,26 @@ def load_encoder(ranks_file: str):
     return tiktoken.Encoding("corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=SPECIAL_TOKENS)
 
 
+@lru_cache(maxsize=1)
+def _patient_encoder(vocabulary_file: str):
+    import tokenizers
+
+    return tokenizers.Tokenizer.from_file(vocabulary_file)
+
+
+def token_ids(text: str, ranks_file: str) -> list[int]:
+    """The token ids of a text.
+
+    Some hundred thousand white-space characters in a row are more than the fast
+    encoder's split pattern can take; such texts go to a slower one, which reads the
+    same vocabulary from the JSON file beside ``ranks_file``.
+    """
+    try:
+        return load_encoder(ranks_file).encode(text, allowed_special="all")
+    except ValueError:
+        return _patient_encoder(f"{os.path.splitext(ranks_file)[0]}.json").encode(text, add_special_tokens=False).ids
+
+
 def cut_lengths(tokens: int, capacity: int) -> list[int]:
     """Whole sequences first, then the binary parts of the rest, longest first."""
     rest = tokens % capacity
@@ -48,13 +68,12 @@ def _cut(ranks_file: str, capacity: int):
     names = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "worker", "place"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = partial(load_encoder(ranks_file).encode, allowed_special="all")
         worker, placed = TaskContext.get().partitionId(), dict.fromkeys((1 << b for b in range(capacity.bit_length())), 0)
         for whole in batches:
             for at in range(0, whole.num_rows, 500):
                 batch, rows = whole.slice(at, 500), []
                 for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist(), strict=True):
-                    ids = np.array([*encode(text or ""), END_OF_DOCUMENT], "<u4")
+                    ids = np.array([*token_ids(text or "", ranks_file), END_OF_DOCUMENT], "<u4")
                     start = 0
                     for length in cut_lengths(len(ids), capacity):
                         rows.append((doc_id, start, length, zlib.crc32(ids[start:start + length].tobytes()), len(ids),

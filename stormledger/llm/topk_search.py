@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 LEAF = 256
+QUERY_LEAF = 64  # fewer than data rows, as one bound has to hold for all of them
 FANOUT = 32
 
 
@@ -28,12 +29,12 @@ class Node:
     children: list[Node] = field(default_factory=list)
 
 
-def cover_tree(points: np.ndarray, members: np.ndarray | None = None, centre: int = 0, shrink: float = 0.7) -> Node:
+def cover_tree(points: np.ndarray, members: np.ndarray | None = None, centre: int = 0, shrink: float = 0.7, leaf: int = LEAF) -> Node:
     """Nodes whose children's centres are far apart and cover all their points within ``shrink`` times the radius."""
     members = np.arange(len(points)) if members is None else members
     away = np.linalg.norm(points[members] - points[centre], axis=1)
     node = Node(members, points[centre], float(away.max()))
-    if len(members) <= LEAF or node.radius == 0:
+    if len(members) <= leaf or node.radius == 0:
         return node
     best, owner, centres, pick = away.copy(), np.zeros(len(members), np.int64), [centre], 0
     while best.max() > shrink * node.radius and len(centres) < FANOUT:  # then the radii are wider, but still exact
@@ -43,7 +44,7 @@ def cover_tree(points: np.ndarray, members: np.ndarray | None = None, centre: in
         best[closer], owner[closer] = far[closer], len(centres)
         centres.append(members[pick])
     if len(centres) > 1:
-        node.children = [cover_tree(points, members[owner == i], c, shrink) for i, c in enumerate(centres) if (owner == i).any()]
+        node.children = [cover_tree(points, members[owner == i], c, shrink, leaf) for i, c in enumerate(centres) if (owner == i).any()]
     return node
 
 
@@ -53,45 +54,51 @@ class DualSearch:
     def __init__(self, queries: np.ndarray, query_ids: np.ndarray, data: np.ndarray, data_ids: np.ndarray, k: int):
         exact = float(np.abs(queries).max()) * float(np.abs(data).max()) * queries.shape[1] < 2 ** 53
         self.q, self.x = (queries.astype(float), data.astype(float)) if exact else (queries, data)
-        self.query_ids, self.data_ids, self.k = query_ids, data_ids, k
+        order = np.argsort(data_ids, kind="stable")  # so that ties go to the smaller place
+        self.x, self.query_ids, self.data_ids, self.k = self.x[order], query_ids, data_ids[order], k
         self.scores = np.full((len(queries), k), -np.inf if exact else np.iinfo(np.int64).min)
         self.scores = self.scores.astype(self.x.dtype)
-        self.ids = np.full((len(queries), k), -1)
-        as_float = (queries.astype(float), data.astype(float))
-        tree = cover_tree(as_float[1])
-        for leaf in self._leaves(cover_tree(as_float[0])):
-            self._visit(leaf, tree)
+        self.places = np.full((len(queries), k), -1)  # of data rows; -1 is none yet
+        self.products = 0
+        self._visit(cover_tree(queries.astype(float), leaf=QUERY_LEAF), cover_tree(self.x.astype(float)))
+
+    def _worst(self, group: Node) -> float:
+        """What a data row has to reach to be among the best of any query of the group."""
+        full = (self.places[group.members, -1] >= 0).all()
+        return self.scores[group.members, -1].min() if full else -np.inf
 
     @staticmethod
-    def _leaves(node: Node) -> list[Node]:
-        return [node] if not node.children else [x for c in node.children for x in DualSearch._leaves(c)]
+    def _most(groups: list[Node], nodes: list[Node]) -> np.ndarray:
+        """The largest product that a pair of points of two nodes can have, for each pair."""
+        (q, q_radius), (x, x_radius) = ((np.array([n.centre for n in part]), np.array([n.radius for n in part])) for part in (groups, nodes))
+        most = q @ x.T + q_radius[:, None] * np.linalg.norm(x, axis=1) + x_radius * (np.linalg.norm(q, axis=1) + q_radius)[:, None]
+        return most * (1 + 1e-9 * np.sign(most)) + 1e-6
 
     def _visit(self, group: Node, node: Node) -> None:
-        if not node.children:
+        """Compare the wider of two nodes part by part, the most promising parts first."""
+        if not group.children and not node.children:
             self._compare(group.members, node.members)
             return
-        centres = np.array([c.centre for c in node.children])
-        radii = np.array([c.radius for c in node.children])
-        most = (centres @ group.centre + group.radius * np.linalg.norm(centres, axis=1)
-                + radii * (np.linalg.norm(group.centre) + group.radius))
+        split = bool(group.children) and (not node.children or group.radius > node.radius)
+        groups, nodes = (group.children, [node]) if split else ([group], node.children)
+        most = self._most(groups, nodes).ravel()
         for i in np.argsort(-most):
-            worst = self.scores[group.members, -1].min() if (self.ids[group.members, -1] >= 0).all() else -np.inf
-            if most[i] * (1 + 1e-9) + 1e-6 < worst:
-                break
-            self._visit(group, node.children[i])
+            part, other = (groups[i], node) if split else (group, nodes[i])
+            if most[i] >= self._worst(part):
+                self._visit(part, other)
 
     def _compare(self, queries: np.ndarray, rows: np.ndarray) -> None:
         scores = self.q[queries] @ self.x[rows].T
-        useful = ((scores >= self.scores[queries, -1:]) | (self.ids[queries, -1:] < 0)).any(0)
+        self.products += scores.size
+        useful = ((scores >= self.scores[queries, -1:]) | (self.places[queries, -1:] < 0)).any(0)
         if not useful.any():
             return
         rows, scores = rows[useful], scores[:, useful]
-        ids = np.broadcast_to(self.data_ids[rows], scores.shape)
-        ids = np.where(ids == self.query_ids[queries][:, None], -1, ids)  # a query is no candidate of its own
+        own = self.data_ids[rows] == self.query_ids[queries][:, None]  # a query is no candidate of its own
         scores = np.concatenate([self.scores[queries], scores], 1)
-        ids = np.concatenate([self.ids[queries], ids], 1)
-        order = np.lexsort((ids, -scores, ids < 0), axis=1)[:, :self.k]
-        self.scores[queries], self.ids[queries] = np.take_along_axis(scores, order, 1), np.take_along_axis(ids, order, 1)
+        places = np.concatenate([self.places[queries], np.where(own, -1, rows)], 1)
+        order = np.lexsort((places, -scores, places < 0), axis=1)[:, :self.k]
+        self.scores[queries], self.places[queries] = np.take_along_axis(scores, order, 1), np.take_along_axis(places, order, 1)
 
 
 def _matrix(table: pa.Table) -> np.ndarray:
@@ -107,8 +114,8 @@ def _search_block(k: int):
             return schema.empty_table()
         ids = np.asarray(queries.column("vec_id"))
         found = DualSearch(_matrix(queries), ids, _matrix(data), np.asarray(data.column("vec_id")), k)
-        rows, places = np.nonzero(found.ids >= 0)
-        return pa.table([np.asarray(queries.column("query"))[rows], ids[rows], found.ids[rows, places],
+        rows, places = np.nonzero(found.places >= 0)
+        return pa.table([np.asarray(queries.column("query"))[rows], ids[rows], found.data_ids[found.places[rows, places]],
                          found.scores[rows, places].astype(np.int64)], schema=schema)
     return run
 

@@ -129,6 +129,23 @@ def test_top_products_match_all_products(spark):
     assert {tuple(r) for r in found} == want
 
 
+def test_search_knows_any_id_and_skips_distant_groups(spark):
+    rng = np.random.default_rng(6)
+    centres = rng.integers(-900, 900, (24, 8))
+    vectors = np.repeat(centres, 300, axis=0) + rng.integers(-3, 4, (7200, 8))
+    ids = rng.permutation(np.arange(-3600, 3600)) * (1 << 50)
+    search = topk_search.DualSearch(vectors[::5], ids[::5], vectors, ids, 5)
+    for row, places in zip(range(0, 7200, 5), search.places, strict=True):
+        scores = vectors @ vectors[row]
+        near = np.flatnonzero(scores >= np.partition(scores, -6)[-6])
+        assert search.data_ids[places].tolist() == [ids[i] for i in near[np.lexsort((ids[near], -scores[near]))] if i != row][:5]
+    assert search.products < 1440 * 7200 / 4
+    data = spark.createDataFrame([(int(i), v.tolist()) for i, v in zip(ids[::6], vectors[::6], strict=True)], "vec_id long, vector array<long>")
+    found = topk_search.top_products(data.union(data.limit(7)), data.where("vec_id < 0").limit(3), k=4, data_rows=500).collect()
+    assert len(found) == 12 and any(r["vec_id"] < 0 for r in found)
+    assert topk_search.top_products(data.limit(0), data).count() == 0
+
+
 def without_earlier_strings(texts: dict[int, str], width: int = 100) -> dict[int, bytes]:
     seen, left = set(), {}
     for i, text in sorted(texts.items()):
@@ -187,6 +204,7 @@ def test_packed_pieces_hold_every_token_once(docs, nothing):
     plain = tokenizers.Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
     # Made up for the test: texts that hold the vocabulary's own marker.
     marked = [(1000, "<|endoftext|>"), (1001, "one  <|endoftext|>\n two<|endoftext|><|endoftext|>three <|endoftext|")]
+    marked += [(1002 + i, "ab" + c * 1_000_000 + "cd") for i, c in enumerate(" \na")] + [(1005, "many " * 3)]
     docs = docs.select("doc_id", "text").union(docs.sparkSession.createDataFrame(marked, "doc_id long, text string"))
     pieces, sequences = defaultdict(list), defaultdict(list)
     ranks = os.path.join(folder, "byte_bpe_50k.tiktoken")
@@ -235,6 +253,43 @@ def test_license_phrases_stand_word_for_word(spark):
         (5, 4, 1, 1, 1, "gpl"), (5, 2, 0, None, None, ""), (6, 6, 0, None, None, "")], key=str)
 
 
+def plain_notices(text: str | None) -> tuple[str, float]:
+    """Labels and the largest share of a notice's word pairs on diagonals at most two apart, one notice at a time."""
+    words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
+    labels, most = set(), 0.0
+    for i, (label, wording) in enumerate(license_scan.PHRASES + license_scan.NOTICES):
+        exact, known, places = i < len(license_scan.PHRASES), wording.split(), defaultdict(set)
+        for at in range(len(words) - 1):
+            for place in range(len(known) - 1):
+                if words[at:at + 2] == known[place:place + 2]:
+                    places[at - place].add(place)
+        found, last = set(), None
+        for diagonal in sorted(places):
+            found = found if last is not None and not exact and diagonal - last <= 2 else set()
+            found, last = found | places[diagonal], diagonal
+            share = len(found) / (len(known) - 1)
+            most = max(most, share)
+            if share >= (1 if exact else 0.8):
+                labels.add(label)
+    return ",".join(sorted(labels)), most
+
+
+def test_license_labels_and_scores_match_a_plain_search(spark):
+    rnd, texts = random.Random(11), [None, "", "nothing here", "the the the", "mit " * 5000, "all rights"]
+    for _ in range(150):
+        words = " ".join(rnd.choice(license_scan.PHRASES + license_scan.NOTICES)[1] for _ in range(rnd.randint(1, 3))).split()
+        for _ in range(rnd.randint(0, 6)):
+            at = rnd.randrange(len(words))
+            words[at:at + rnd.randint(0, 1)] = rnd.choice([[], ["other"], [words[at]]])
+        texts.append(" ".join(rnd.choice([w, w.title()]) for w in ["intro", *words, "end"]))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    found = {r["doc_id"]: (r["labels"], r["score"]) for r in license_scan.license_labels(docs).collect()}
+    assert found == {i: plain_notices(t) for i, t in enumerate(texts)}
+    assert {found[i][1] for i in range(4)} == {0.0} and {label for labels, _ in found.values() for label in labels.split(",") if label} == {
+        label for label, _ in license_scan.PHRASES + license_scan.NOTICES}
+    assert license_scan.license_labels(docs.limit(0)).count() == 0
+
+
 def labelled_rows(spark, toxic_words=("vile", "nasty"), n=400):
     """Made-up sentences; the toxic ones also name one group more often, which must not count against it."""
     rnd, rows, labels = random.Random(5), [], []
