@@ -187,11 +187,11 @@ def without_near_copies(docs: DataFrame, **settings) -> DataFrame:
     first = rows.where("n_shingles > 0").groupBy("component_id").agg(F.min("row").alias("first"))
     copies = rows.where("n_shingles > 0").join(first, "component_id").where("row <> first").select("row.*").distinct()
     twice = rows.where("n_shingles > 0").groupBy("row").count().where("count > 1").select("row.*")
-    hashed = docs.withColumn("text_hash", F.xxhash64("text"))
+    hashed = docs.select(F.struct(*[f"`{c}`" for c in docs.columns]).alias("whole"), "doc_id", F.xxhash64("text").alias("text_hash"))
     key = ["doc_id", "text_hash"]
-    single = hashed.join(copies.unionByName(twice).distinct(), key, "left_anti").select(docs.columns)
+    single = hashed.join(copies.unionByName(twice).distinct(), key, "left_anti").select("whole.*")
     return single.unionByName(hashed.join(twice, key, "left_semi").join(copies, key, "left_anti")
-                              .dropDuplicates(key).select(docs.columns))
+                              .dropDuplicates(key).select("whole.*"))
 
 
 def link_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from stormledger.llm.columns import put_back, set_aside
+
 BLOCK_WORDS = 128
 SHARD_SLOTS = 8192
 WEIGHTS = (3, 1, 2)
@@ -100,7 +102,8 @@ def mixed_texts(docs: DataFrame, **settings) -> DataFrame:
     """
     words = F.split("text", r"(?<=[\x20\x09-\x0D])(?=[^\x20\x09-\x0D])")
     lead = F.expr("if(text rlike '^[ \\t-\\r]', 1, 0)")
-    taken = mix_plan(docs, **settings).withColumn("_pass", F.explode(F.expr("array_distinct(parts.pass)")))
+    used = [c for c in ("doc_id", "text", "source", "n_chars") if c in docs.columns]
+    taken = mix_plan(set_aside(docs, *used), **settings).withColumn("_pass", F.explode(F.expr("array_distinct(parts.pass)")))
     taken = taken.withColumn("parts", F.expr("filter(parts, x -> x.pass = _pass)"))
     whole = F.expr("aggregate(parts, 0L, (n, x) -> n + x.words) = size")
     cut = (taken.withColumn("_whole", whole).withColumn("_words", F.when(~F.col("_whole"), words))
@@ -109,7 +112,7 @@ def mixed_texts(docs: DataFrame, **settings) -> DataFrame:
                                       "cast(x.first as int) + 1 + _lead, cast(x.words as int)))), ''))")))
     if "n_chars" in docs.columns:
         cut = cut.withColumn("n_chars", F.char_length("text").cast("long"))
-    return cut.select(docs.columns)
+    return put_back(cut, docs.columns, *used)
 
 
 def mix_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from stormledger.llm.columns import put_back, set_aside
 from stormledger.llm.text import PrefixHashes, mix, text_slices, utf8_buffer
 from stormledger.operators.lineage import checkpointed
 
@@ -271,10 +272,11 @@ def without_repeats(docs: DataFrame, width: int = 100) -> DataFrame:
     """
     whole = F.col("kept").cast("string")
     text = F.when(F.size("spans") == 0, whole).otherwise(F.replace(F.make_valid_utf8(whole), F.lit("\ufffd"), F.lit("")))
-    cut = remove_repeats(docs, width).withColumn("text", text).where("size(spans) = 0 or text rlike '[^ \\t-\\r]'")
+    used = [c for c in ("doc_id", "text", "n_chars") if c in docs.columns]
+    cut = remove_repeats(set_aside(docs, *used), width).withColumn("text", text).where("size(spans) = 0 or text rlike '[^ \\t-\\r]'")
     if "n_chars" in docs.columns:
         cut = cut.withColumn("n_chars", F.char_length("text").cast("long"))
-    return cut.select(docs.columns)
+    return put_back(cut, docs.columns, *used)
 
 
 def dedup_passages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from stormledger.llm import (fingerprints, html_extract, jaccard_join, license_scan, mixing, packing, quality, suffix_dedup,
                              topk_search, toxicity)
@@ -243,6 +244,16 @@ def test_mix_meets_targets_within_limits(docs, nothing):
     assert mixing.mix_plan(nothing).count() == 0
 
 
+@pytest.mark.parametrize("stage", [jaccard_join.without_near_copies, suffix_dedup.without_repeats, mixing.mixed_texts])
+def test_columns_of_any_name_stay(docs, stage):
+    names = ["text_hash", "kept", "spans", "size", "target", "parts", "taken", "others", "row", "doc", "whole", "source_size"]
+    marked = docs.select(*[F.concat(F.lit(f"{c} "), "doc_id").alias(c) for c in names], *docs.columns)
+    found = stage(marked)
+    assert found.columns == marked.columns
+    rows = found.collect()
+    assert rows and all(r[c] == f"{c} {r['doc_id']}" for r in rows for c in names)
+
+
 def test_license_phrases_stand_word_for_word(spark):
     rows = [(1, "Licensed under CC BY-NC 4.0. All rights  reserved! (all Rights reserved)"), (2, "all rights are reserved"), (3, None),
             (4, ""), (5, "GNU General\nPublic License"), (5, "by cc"), (6, "Released today under the MIT License")]
