@@ -11,8 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 SHINGLE_WORDS = 5
-KEPT_SHARE = 8  # one hash in so many is kept
-LEAST_KEPT = 64
+KEPT_SHARE = 4  # one hash in so many is kept
 THRESHOLD = -(1 << 63) + (1 << 64) // KEPT_SHARE
 LARGEST = (1 << 63) - 1
 CUTS_PER_STEP = 100
@@ -21,33 +20,31 @@ CUTS_PER_STEP = 100
 def with_sketch(df: DataFrame, text: str, into: str) -> DataFrame:
     """Add the sorted hashes that stand for column ``text`` as array column ``into``.
 
-    Kept are all shingle hashes below the threshold; a text with fewer than
-    ``LEAST_KEPT`` of them keeps its smallest ones up to that number, so that
-    short texts can be compared too.  A text of fewer words than a shingle is
-    one shingle; without words the sketch is empty.
+    Kept are all shingle hashes below the threshold, whatever the text's length.
+    A text of fewer words than a shingle is one shingle.  The sketch is empty for a
+    text without words, and may be for one of few words.
     """
     parts = ", ".join(f"get(_words, i + {k})" for k in range(SHINGLE_WORDS))
     grams = f"""transform(sequence(0, greatest(size(_words) - {SHINGLE_WORDS}, 0)), i -> xxhash64({parts}))"""
     return (df.withColumn("_words", F.expr(f"split(trim(BOTH ' \\t\\n\\r\\u000B\\u000C' FROM {text}), '[ \\\\t-\\\\r]+')"))
             .withColumn("_grams", F.expr(f"if(size(_words) = 1 and _words[0] = '', cast(array() as array<bigint>), {grams})"))
-            .withColumn("_low", F.expr(f"filter(_grams, h -> h < {THRESHOLD})"))
-            .withColumn("_low", F.array_distinct("_low"))
-            .withColumn(into, F.expr(f"if(size(_low) >= {LEAST_KEPT}, sort_array(_low), "
-                                     f"slice(sort_array(array_distinct(_grams)), 1, {LEAST_KEPT}))"))
-            .drop("_words", "_grams", "_low"))
+            .withColumn(into, F.expr(f"sort_array(array_distinct(filter(_grams, h -> h < {THRESHOLD})))"))
+            .drop("_words", "_grams"))
 
 
-def _reach(sketch: str) -> str:
-    """Up to this hash a sketch has every hash of its text."""
-    return (f"if(size({sketch}) < {LEAST_KEPT}, {LARGEST}, greatest({THRESHOLD} - 1, element_at({sketch}, -1)))")
+def merged(a: str, b: str) -> Column:
+    """The sketch of two texts taken together, from their own sketches."""
+    return F.sort_array(F.array_union(a, b))
 
 
-def with_likeness(df: DataFrame, a: str, b: str, into: str) -> DataFrame:
-    """Add the estimated Jaccard similarity of two sketches; two empty ones are alike."""
-    return (df.withColumn("_to", F.expr(f"least({_reach(a)}, {_reach(b)})"))
-            .withColumn("_both", F.expr(f"size(array_intersect({a}, {b}))"))
-            .withColumn("_all", F.expr(f"size(filter({a}, h -> h <= _to)) + size(filter({b}, h -> h <= _to)) - _both"))
-            .withColumn(into, F.expr("if(_all = 0, 1D, _both / _all)")).drop("_to", "_both", "_all"))
+def likeness(a: str, b: str) -> Column:
+    """The estimated Jaccard similarity of two sketches' texts; null where both sketches are empty and tell nothing."""
+    return F.expr(f"size(array_intersect({a}, {b})) / nullif(size(array_union({a}, {b})), 0)")
+
+
+def containment(a: str, b: str) -> Column:
+    """The estimated share of the first text's shingles that the second has too; null where the first sketch is empty."""
+    return F.expr(f"size(array_intersect({a}, {b})) / nullif(size({a}), 0)")
 
 
 def fingerprint(sketch: str) -> Column:
@@ -91,6 +88,7 @@ def fingerprints(docs: DataFrame) -> DataFrame:
     many of the next document in doc_id order (after the last comes the first).
     Also compared is the text with that next document.  A null text counts as
     empty; equal doc_ids are ordered by their texts' hash, a null doc_id comes first.
+    Two texts too short to leave a hash in either sketch are alike (1) if equal, else not (0).
     """
     dealt = with_successor(docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")), "doc_id")
     dealt = with_sketch(dealt.repartition("_range"), "text", "sketch")
@@ -102,12 +100,13 @@ def fingerprints(docs: DataFrame) -> DataFrame:
              .withColumn("n_chars", F.char_length("text").cast("long"))
              .withColumn("cut", F.expr("cast(n_chars div 4 as int)"))
              .withColumn("edited", F.expr("concat(left(text, cast(n_chars as int) - cut), left(next_text, cut))")))
+    pairs = pairs.withColumns({"same_edited": F.expr("text = edited"), "same_next": F.expr("text = next_text")})
     pairs = with_sketch(pairs.drop("text", "next_text", "cut"), "edited", "edited_sketch")
-    pairs = with_likeness(pairs, "sketch", "edited_sketch", "near_edited")
-    pairs = with_likeness(pairs, "sketch", "next_sketch", "near_next")
+    near_edited = F.coalesce(likeness("sketch", "edited_sketch"), F.col("same_edited").cast("double"))
+    near_next = F.coalesce(likeness("sketch", "next_sketch"), F.col("same_next").cast("double"))
     return pairs.select("doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"),
-                        fingerprint("sketch").alias("fingerprint"),
-                        fingerprint("edited_sketch").alias("edited_fingerprint"), "near_edited", "near_next")
+                        fingerprint("sketch").alias("fingerprint"), fingerprint("edited_sketch").alias("edited_fingerprint"),
+                        near_edited.alias("near_edited"), near_next.alias("near_next"))
 
 
 def fingerprint_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -60,20 +60,35 @@ def likeness(a: set, b: set) -> float:
     return len(a & b) / len(a | b) if a | b else 1.0
 
 
-def test_fingerprints_follow_true_similarity(docs, nothing):
+def shingles(text: str) -> set[tuple[str, ...]]:
+    words = re.findall(r"[^\x20\x09-\x0D]+", text)
+    return {tuple(words[k:k + 5]) for k in range(max(1, len(words) - 4))} if words else set()
+
+
+def kept_hashes(spark, texts) -> dict[tuple[str, ...], int]:
+    """The hashes of all texts' shingles that lie below the threshold, found one by one."""
+    every = list({s for t in texts for s in shingles(t)})
+    hashed = spark.createDataFrame([(i, *s, *[None] * (5 - len(s))) for i, s in enumerate(every)], "i int, a string, b string, c string, d string, e string")
+    return {every[i]: h for i, h in hashed.select("i", F.xxhash64("a", "b", "c", "d", "e")).collect() if h < fingerprints.THRESHOLD}
+
+
+def test_fingerprints_follow_true_similarity(spark, docs, nothing):
     texts, rows = texts_of(docs), {r["doc_id"]: r for r in fingerprints.fingerprints(docs).collect()}
     assert len(rows) == len(texts)
+    after = {i: texts[(i + 1) % len(texts)] for i in texts}
+    edited = {i: t[:len(t) - len(t) // 4] + after[i][:len(t) // 4] for i, t in texts.items()}
+    kept = kept_hashes(spark, [*texts.values(), *edited.values()])
     for i, text in texts.items():
-        after = texts[(i + 1) % len(texts)]
-        cut = len(text) // 4
-        edited = text[:len(text) - cut] + after[:cut]
         assert rows[i]["n_chars"] == len(text)
-        assert rows[i]["edited_sha256"] == hashlib.sha256(edited.encode()).hexdigest()
-        exact = (text, edited, after)
-        words = [{tuple(w[k:k + 5]) for k in range(max(1, len(w) - 4))} if (w := re.findall(r"[^\x20\x09-\x0D]+", t)) else set()
-                 for t in exact]
-        assert abs(rows[i]["near_edited"] - likeness(words[0], words[1])) < 0.2
-        assert abs(rows[i]["near_next"] - likeness(words[0], words[2])) < 0.2
+        assert rows[i]["edited_sha256"] == hashlib.sha256(edited[i].encode()).hexdigest()
+        own = shingles(text)
+        assert rows[i]["fingerprint"] == ",".join(f"{h % (1 << 64):X}" for h in sorted(kept[s] for s in own & kept.keys()))
+        for other, near in ((edited[i], rows[i]["near_edited"]), (after[i], rows[i]["near_next"])):
+            them = shingles(other)
+            seen = (own | them) & kept.keys()
+            assert near == (len(own & them & kept.keys()) / len(seen) if seen else float(text == other))
+            if len(own | them) >= 100:
+                assert abs(near - likeness(own, them)) < 0.2
     by_text = defaultdict(set)
     for i, text in texts.items():
         by_text[text].add(rows[i]["fingerprint"])
@@ -81,6 +96,19 @@ def test_fingerprints_follow_true_similarity(docs, nothing):
     assert fingerprints.fingerprints(nothing).count() == 0
 
 
+def test_sketches_merge_and_tell_containment(spark):
+    words = [f"w{i}" for i in range(20_000)]
+    rows = [(" ".join(words[:15_000]), " ".join(words[14_996:]), " ".join(words), " ".join(words[5000:6000]))]
+    df = spark.createDataFrame(rows, "head string, tail string, whole string, part string")
+    for name in df.columns:
+        df = fingerprints.with_sketch(df, name, name)
+    found = df.select((fingerprints.merged("head", "tail") == F.col("whole")).alias("same"),
+                      fingerprints.containment("part", "whole").alias("inside"), fingerprints.containment("whole", "part").alias("share"),
+                      fingerprints.containment("part", "tail").alias("outside"), fingerprints.likeness("head", "whole").alias("near")).first()
+    assert found["same"] and found["inside"] == 1 and found["outside"] == 0
+    assert abs(found["share"] - 0.05) < 0.01 and abs(found["near"] - 0.75) < 0.03
+
+
 @pytest.mark.parametrize(("n", "threshold"), [(3, 0.9), (5, 0.8)])
 def test_jaccard_components_match_all_pairs(docs, nothing, n, threshold):
     texts = texts_of(docs)
