@@ -198,7 +198,7 @@ def join_blocks(page: Page, kept: list[bool]) -> str:
     return "\n".join(line for line in lines if line)
 
 
-# Elements that leave the article in pages with telling markup.
+# Elements that leave the article in pages with telling markup.  A header inside the article is its own, of whatever class.
 OUTSIDE = frozenset("nav footer aside form button".split())
 OUTSIDE_WORDS = 0b111111110  # every list of attribute words but the first
 
@@ -208,7 +208,7 @@ def marked_article(page: Page) -> np.ndarray | None:
     state = [0] * len(page.tag)
     for i in range(1, len(page.tag)):
         up = state[page.parent[i]]
-        leaves = page.tag[i] in OUTSIDE or page.words[i] & OUTSIDE_WORDS
+        leaves = page.tag[i] in OUTSIDE or (page.words[i] & OUTSIDE_WORDS and not (up == 1 and page.tag[i] == "header"))
         state[i] = 2 if up == 2 or (up == 1 and leaves) else int(up == 1 or (page.tag[i] in ("article", "main") and not leaves))
     return np.array(state) == 1 if 1 in state else None
 
@@ -225,11 +225,11 @@ def redress(source: str, boilerplate: list[str], pick: np.random.Generator) -> s
              f'<aside><h3>{some()}</h3><ul><li><a href="/1">{some()}</a></li><li><a href="/2">{some()}</a></li></ul></aside>',
              f'<div class="sidebar"><h4>{some()}</h4><p>{some()}</p></div>', f'<div id="cookie-notice"><p>{some()}</p><button>OK</button></div>',
              f'<form action="/s"><label>{some()}</label><input name="q"><button>{some()}</button></form>',
-             f'<div class="newsletter"><p>{some()}</p></div>']
+             f'<div class="newsletter"><p>{some()}</p></div>', f"<div>{some()}</div>", f'<div><a href="/4">{some()}</a> <a href="/5">{some()}</a></div>']
     comments = f'<section class="comments"><h3>{some()}</h3><div class="comment"><p>{some()}</p><p>{some()}</p></div></section>'
     inner = [f'<div class="related"><a href="/3">{some()}</a></div>', f'<div class="share"><a href="#">{some()}</a></div>',
              f'<aside><p>{some()}</p></aside>', f'<div class="ad">{some()}</div>', comments]
-    before, after = [*pick.choice(extra, 2)], [*pick.choice([*extra, comments], 3)]
+    before, after = [*pick.choice(extra, 4)], [*pick.choice([*extra, comments], 4)]
     if pick.random() < 0.7:  # a frame around the article and some of what stands beside it
         before.insert(pick.integers(len(before) + 1), f'<div{pick.choice(["", " class=wrap", " id=page"])}>')
         after.insert(pick.integers(len(after) + 1), "</div>")
@@ -239,10 +239,15 @@ def redress(source: str, boilerplate: list[str], pick: np.random.Generator) -> s
            f"<table><tr><td>{some()}</td><td>{some()}</td></tr></table>", f"<h2>{some()}</h2><div><p>{some()}</p></div>",
            f'<p>{some()} <a href="/x">{some()}</a> {some()}</p>', f"<figure><img><figcaption>{some()}</figcaption></figure>"]
     page = re.sub(r"(</article>)", lambda m: "".join(pick.choice(own, 2)) + m[1], page, count=1)
+    if pick.random() < 0.5:
+        page = re.sub(r"(<h1\b[^>]*>).*?</h1>", lambda m: f"{m[1]}{some()}</h1>", page, count=1, flags=re.DOTALL)
+    if pick.random() < 0.5:
+        page = re.sub(r"(<article\b[^>]*>\s*)(<h1\b.*?</h1>)", lambda m: m[1] + pick.choice(HEADERS) + m[2] + "</header>", page, count=1, flags=re.DOTALL)
     page = re.sub(r"(</article>)", lambda m: "".join(pick.choice(inner, pick.integers(3))) + m[1] + "".join(after), page, count=1)
     return page
 
 
+HEADERS = ["<header>", '<header class="entry-header">', '<header class="title">']
 DISGUISES = [("div", ' class="post-content"'), ("div", ' id="content"'), ("div", ""), ("section", ' class="entry"'), ("main", "")]
 
 
@@ -253,6 +258,26 @@ def disguise(source: str, pick: np.random.Generator) -> str:
     return source.replace("</article>", f"</{tag}>")
 
 
+def layouts(source: str, wording: list[str], pick: np.random.Generator) -> Iterator[tuple[Page, np.ndarray]]:
+    """The page in several layouts, and which elements of each lie in the article.
+
+    The article is marked plainly, stands in a less telling element, or has no
+    element of its own: in the page as it is, in a redressed one, and in both with nothing beside it.
+    """
+    other = redress(source, wording, pick)
+    alone = [f"<body>{found[0]}</body>" for page in (source, other) if (found := re.search(r"<article\b.*</article>", page, re.DOTALL))]
+    for version in (source, other, *alone):
+        marked = parse(version)
+        inside = marked_article(marked)
+        if inside is None:
+            continue
+        yield marked, inside
+        hidden = parse(disguise(version, pick))
+        bare = parse(re.sub(r"</?article\b[^>]*>", "", version))
+        rest = inside[np.array(marked.tag) != "article"]
+        yield from ((page, own) for page, own in ((hidden, inside), (bare, rest)) if len(page.tag) == len(own))
+
+
 def train_extractor(pages: DataFrame, sample: int = 300, seed: int = 5) -> BoostedTrees:
     """Learn from at most ``sample`` different pages that mark their article plainly, each also in other layouts.
 
@@ -265,18 +290,11 @@ def train_extractor(pages: DataFrame, sample: int = 300, seed: int = 5) -> Boost
     rows = (marked.where(F.col("h") <= least[-1]).where(plainly).groupBy("h").agg(F.min("html").alias("html")).orderBy("h").collect()
             if least else [])
     sources = [r["html"] for r in rows] or ["<body><nav><a>Home</a></nav><article><h1>Title</h1><p>Some text of a page.</p></article></body>"]
-    pick, shown, labels = np.random.default_rng(seed), [], []
-    parsed = [(parse(s), s) for s in sources]
-    wording = [t.strip() for page, _ in parsed for kept in [marked_article(page)] if kept is not None
+    parsed = [parse(s) for s in sources]
+    wording = [t.strip() for page in parsed for kept in [marked_article(page)] if kept is not None
                for node, _, t in page.texts if not kept[node] and t.strip()] or ["Home"]
-    for _, source in parsed:
-        other = redress(source, wording, pick)
-        for version, hidden in ((source, source), (other, other), (other, disguise(other, pick))):
-            inside = marked_article(parse(version))
-            seen = parse(hidden)
-            if inside is not None and len(seen.tag) == len(inside):
-                shown.append(seen)
-                labels.append(inside)
+    pick = np.random.default_rng(seed)
+    shown, labels = zip(*(found for source in sources for found in layouts(source, wording, pick)), strict=True)
     return fit_trees(node_features(shown)[0], np.concatenate(labels).astype(float))
 
 

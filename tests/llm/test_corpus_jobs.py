@@ -389,6 +389,22 @@ def test_main_text_without_its_surroundings(spark):
     assert found[98] == found[99] == "" and len(found) == len(rows)
 
 
+def test_main_text_in_layouts_without_article_elements(spark):
+    nav, foot = '<nav><ul><li><a href="/">Home</a><li><a href="/n">All news</a></ul></nav>', "<footer>Copyright us</footer>"
+    line = "Paragraph {} tells in some detail how the river rose over night."
+    rnd = random.Random(4)
+    page = lambda: (f"<html><body>{nav}<div class=ad>Buy {rnd.randint(1, 99)} now</div><article><h1>Notes of day {rnd.randint(1, 999)}</h1>" + "".join(
+        f"<p>{' '.join(rnd.choices(line.split(), k=rnd.randint(4, 60)))}</p>" for _ in range(rnd.randint(1, 6))) + f"</article>{foot}</body></html>")
+    model = html_extract.train_extractor(spark.createDataFrame([(page(),) for _ in range(60)], "html string"))
+    title, rest = "<h1>The river rose</h1>", "".join(f"<p>{line.format(i)}</p>" for i in range(4))
+    expected = "\n".join(["The river rose", *(line.format(i) for i in range(4))])
+    for article in (f"<div>{title}{rest}</div>", f"<div><div>{title}{rest}</div></div>", f"{title}{rest}", f"<main>{title}{rest}</main>",
+                    f'<div class="post-content">{title}{rest}</div>', f"<article><header>{title}</header>{rest}</article>",
+                    f'<article><header class="entry-header">{title}</header>{rest}</article>'):
+        assert html_extract.extract(f"<html><body>{nav}{article}{foot}</body></html>", model) == expected, article
+        assert html_extract.extract(f"<body>{article}</body>", model) == expected, article
+
+
 @pytest.mark.parametrize(("source", "text"), [  # malformed on purpose
     ("<p>One <img alt='Bob's dog'>two, it's <b>three</b></p>", "One two, it's three"),
     ("<p>One <svg class=\"icon\" width='1'/>two</p><svg><text>no</text></svg>three", "One twothree"),
