@@ -117,6 +117,45 @@ def _run_scalar(y, alpha, beta, gamma, phi, l0, b0, s0, m):
     return out, np.array([sse])
 
 
+def squared_errors(y: np.ndarray, alpha, beta, gamma, phi, l0, b0, s0, m: int = PERIOD) -> np.ndarray:
+    """The summed squared one-step error of :func:`run_recursion` for each candidate, without its steps.
+
+    A search reads nothing else, so one row of numbers by season is kept and
+    every step works in place.
+    """
+    k = len(alpha)
+    level, trend, sse = np.full(k, l0, dtype=float), np.full(k, b0, dtype=float), np.zeros(k)
+    seasons = np.repeat(np.asarray(s0, dtype=float)[:, None], k, axis=1)
+    keep_level, keep_trend, keep_season = 1 - alpha, (1 - beta) * phi, 1 - gamma
+    damped, error, new_level, spare = (np.empty(k) for _ in range(4))
+    for t, seen in enumerate(y.tolist()):
+        season = seasons[t % m]
+        np.multiply(phi, trend, out=damped)
+        damped += level
+        np.add(damped, season, out=error)
+        obs = seen
+        if seen != seen:  # a missing month takes its fitted value
+            obs = error.copy()
+        else:
+            np.subtract(obs, error, out=error)
+            error *= error
+            sse += error
+        np.subtract(obs, season, out=new_level)
+        new_level *= alpha
+        np.multiply(keep_level, damped, out=spare)
+        new_level += spare
+        np.subtract(new_level, level, out=level)
+        level *= beta
+        trend *= keep_trend
+        trend += level
+        np.subtract(obs, damped, out=damped)
+        damped *= gamma
+        season *= keep_season
+        season += damped
+        level, new_level = new_level, level
+    return sse
+
+
 def _grid(center=None, width=None):
     """Candidate (α, β, γ, φ) with 0 ≤ β ≤ α ≤ 1, 0 ≤ γ ≤ 1 − α and φ in its range."""
     if center is None:
@@ -144,7 +183,7 @@ def fit_parameters(y: np.ndarray, m: int = PERIOD):
     width = np.array([0.06, 0.06, 0.06, 0.04])
     best = None
     for _ in range(3):
-        _, sse = run_recursion(y, *cands, *init, m)
+        sse = squared_errors(y, *cands, *init, m)
         i = int(np.nanargmin(sse))
         best = tuple(float(c[i]) for c in cands)
         cands = _grid(best, width)

@@ -1,6 +1,7 @@
 """Holt-Winters recursion, forecasts and the trend-plus-season model."""
 
 import datetime
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -104,3 +105,17 @@ def test_history_with_forecast_joins_at_the_last_year(spark):
            for r in fc.history_with_forecast(yearly, fcst).collect()}
     assert got == {("a", 2020): (10.0, None), ("a", 2021): (11.0, 11.0), ("a", 2022): (None, 12.0),
                    ("a", 2023): (None, 12.5), ("b", 2021): (5.0, None)}
+
+
+def test_parameter_search_keeps_no_steps_of_its_candidates():
+    t = np.arange(120)
+    y = 12 + 9 * np.sin(2 * np.pi * t / 12) + np.random.default_rng(3).normal(size=120)
+    y[[30, 77]] = np.nan
+    grid, init = fc._grid(), fc.initial_state(y)
+    assert (fc.squared_errors(y, *grid, *init) == fc.run_recursion(y, *grid, *init)[1]).all()
+    tracemalloc.start()
+    try:
+        fc.fit_parameters(y)
+        assert tracemalloc.get_traced_memory()[1] < 4e6
+    finally:
+        tracemalloc.stop()
