@@ -327,17 +327,15 @@ def history_with_forecast(yearly: DataFrame, forecasts: DataFrame) -> DataFrame:
     hist = yearly.select("city", "year", F.col("mean_temp").alias("actual_temp")) \
         .withColumn("_last", F.max("year").over(last))
     fc = forecasts.select("city", "avg_temp_forecast_year1", "avg_temp_forecast_year2")
-    joined = hist.join(fc, "city", "left")
-    history = joined.select("city", "year", "actual_temp",
-                            F.when((F.col("year") == F.col("_last")) & F.col("avg_temp_forecast_year1").isNotNull(),
-                                   F.col("actual_temp")).alias("forecast_temp"))
-    ahead = (joined.where((F.col("year") == F.col("_last")) & F.col("avg_temp_forecast_year1").isNotNull())
-             .select("city", F.inline(F.array(
-                 F.struct((F.col("year") + 1).alias("year"), F.lit(None).cast("double").alias("actual_temp"),
-                          F.col("avg_temp_forecast_year1").alias("forecast_temp")),
-                 F.struct((F.col("year") + 2).alias("year"), F.lit(None).cast("double").alias("actual_temp"),
-                          F.col("avg_temp_forecast_year2").alias("forecast_temp"))))))
-    return history.unionByName(ahead)
+    ends = (F.col("year") == F.col("_last")) & F.col("avg_temp_forecast_year1").isNotNull()
+
+    def line(year, actual, forecast):
+        return F.struct(year.alias("year"), actual.alias("actual_temp"), forecast.alias("forecast_temp"))
+
+    year, actual, nothing = F.col("year"), F.col("actual_temp"), F.lit(None).cast("double")
+    ahead = [line(year + k, nothing, F.col(f"avg_temp_forecast_year{k}")) for k in (1, 2)]
+    return hist.join(fc, "city", "left").select("city", F.inline(
+        F.when(ends, F.array(line(year, actual, actual), *ahead)).otherwise(F.array(line(year, actual, nothing)))))
 
 
 def forecast_plausibility(monthly: DataFrame, yearly: DataFrame, forecast: DataFrame, table: DataFrame,

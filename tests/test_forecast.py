@@ -119,3 +119,12 @@ def test_parameter_search_keeps_no_steps_of_its_candidates():
         assert tracemalloc.get_traced_memory()[1] < 4e6
     finally:
         tracemalloc.stop()
+
+
+def test_history_with_forecast_computes_the_history_once(spark):
+    yearly = spark.range(4).selectExpr("'A' AS city", "cast(2020 + id AS int) AS year", "cast(id AS double) AS mean_temp")
+    ahead = spark.createDataFrame([("A", 5.0, 6.0)], "city string, avg_temp_forecast_year1 double, avg_temp_forecast_year2 double")
+    found = fc.history_with_forecast(yearly, ahead)
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("Window [") == 1
+    assert sorted(tuple(r)[1:] for r in found.collect() if r["year"] > 2021) == [
+        (2022, 2.0, None), (2023, 3.0, 3.0), (2024, None, 5.0), (2025, None, 6.0)]
