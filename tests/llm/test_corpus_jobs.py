@@ -51,7 +51,7 @@ def texts_of(docs) -> dict[int, str]:
     return {r["doc_id"]: r["text"] or "" for r in docs.collect()}
 
 
-def shingles(text: str, n: int) -> set[tuple[str, ...]]:
+def word_shingles(text: str, n: int) -> set[tuple[str, ...]]:
     words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text))
     return {tuple(words[i:i + n]) for i in range(max(1, len(words) - n + 1))} if words else set()
 
@@ -112,7 +112,7 @@ def test_sketches_merge_and_tell_containment(spark):
 @pytest.mark.parametrize(("n", "threshold"), [(3, 0.9), (5, 0.8)])
 def test_jaccard_components_match_all_pairs(docs, nothing, n, threshold):
     texts = texts_of(docs)
-    sets, parent = {i: shingles(t, n) for i, t in texts.items()}, {i: i for i in texts}
+    sets, parent = {i: word_shingles(t, n) for i, t in texts.items()}, {i: i for i in texts}
 
     def root(i):
         while parent[i] != i:
