@@ -6,6 +6,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from stormledger.operators import climatology as clim
+from stormledger.operators.features import city_year_weather
 from stormledger.plans import inputs
 from stormledger.sources import tables
 
@@ -37,3 +38,10 @@ def test_heat_jobs_need_no_exchange_over_readings_stored_by_city(spark, small_di
         assert "Exchange" in want._jdf.queryExecution().executedPlan().toString()
         hashed = F.sum(F.xxhash64("city", *[c for c, kind in want.dtypes if kind in ("date", "int", "bigint")]).cast("decimal(38,0)"))
         assert found.agg(hashed, F.count("*")).first() == want.agg(hashed, F.count("*")).first()
+
+
+def test_readings_are_dealt_by_city_once_and_not_sorted_before(spark, small_dir):
+    current = inputs.current_weather(spark, small_dir)
+    for job in (city_year_weather, clim.heat_training_frame, clim.extreme_heat_days):
+        above, below = job(current)._jdf.queryExecution().executedPlan().toString().split("Exchange hashpartitioning(")
+        assert "Sort" in above and "Sort" not in below
