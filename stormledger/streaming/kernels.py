@@ -1,76 +1,41 @@
-"""Per-group state kernels for ``applyInPandasWithState``.
+"""Per-group state of the streams for ``applyInPandasWithState``.
 
-Each group's state holds current readings of one city, of a year or of a part of
-all years: at most one row per calendar day, so state per key is bounded by the
-calendar.  A new batch is merged into the state (latest
-``fetched_at`` wins per date; exact repeats collapse), and the group's
-result rows are recomputed from the merged state.  Results therefore do not
+Each group's state holds the current readings of one city: at most one row per
+calendar day, so state per key is bounded by the calendar.  It is one packed value, so that neither merging nor storing it
+handles single readings in Python.  A new batch is merged into the state (latest
+``fetched_at`` wins per date; exact repeats collapse).  Results therefore do not
 depend on arrival order or on how often the stream restarts.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 import numpy as np
 import pandas as pd
 
 
-MEASURES = ["temperature_2m_max", "temperature_2m_min", "temperature_2m_mean", "precipitation_sum",
-            "windspeed_10m_max"]
-EPOCH = np.datetime64("1970-01-01", "D")
-
-
-def _days(dates: pd.Series) -> np.ndarray:
-    return (pd.to_datetime(dates).to_numpy().astype("datetime64[D]") - EPOCH).astype("int64")
-
-
-def merge_state(state_row, batches, measures: list[str] = MEASURES) -> pd.DataFrame:
-    """Stored readings of the group merged with the new rows; latest fetched per day."""
-    fields, parts = ["day", "fetched", *measures], []
-    if state_row is not None:
-        parts.append(pd.DataFrame({f: list(v) for f, v in zip(fields, state_row)}))
-    for pdf in batches:
-        part = pd.DataFrame({"day": _days(pdf["date"]), "fetched": pdf["fetched_at"].astype("int64")})
-        for m in measures:
-            part[m] = pdf[m].astype("float64").to_numpy()
+def merged_readings(state: bytes | None, batches: Iterable[pd.DataFrame], measures: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Stored readings of the group merged with the new rows, latest fetched per day; and the days of the new rows."""
+    kind = np.dtype([("day", "i8"), ("fetched", "i8"), *[(m, "f8") for m in measures]])
+    parts = [np.frombuffer(state or b"", kind)]
+    for batch in batches:
+        part = np.empty(len(batch), kind)
+        for name in kind.names:
+            part[name] = batch[name].to_numpy()
         parts.append(part)
-    rows = pd.concat(parts, ignore_index=True) if parts else pd.DataFrame(columns=fields)
-    rows = rows.sort_values(["day", "fetched"], kind="mergesort")
-    return rows.drop_duplicates("day", keep="last").reset_index(drop=True)
-
-
-def state_tuple(rows: pd.DataFrame) -> tuple:
-    """The merged readings as the group's new state, one array for each column."""
-    out = []
-    for f in rows.columns:
-        vals = rows[f].tolist()
-        if f in ("day", "fetched"):
-            out.append([int(v) for v in vals])
-        else:
-            out.append([None if v is None or (isinstance(v, float) and np.isnan(v)) else float(v) for v in vals])
-    return tuple(out)
-
+    rows = np.concatenate(parts)
+    new_days = rows["day"][len(parts[0]):]
+    rows = rows[np.lexsort((rows["fetched"], rows["day"]))]
+    return rows[np.append(rows["day"][1:] != rows["day"][:-1], True)], new_days
 
-def readings_of_days(rows: pd.DataFrame, dates: pd.Series) -> pd.DataFrame:
-    """Rows of the merged readings, of any year, whose day of year is that of one of ``dates``."""
-    day = pd.to_datetime(rows["day"], unit="D")
-    return rows.assign(date=day.dt.date)[day.dt.dayofyear.isin(pd.to_datetime(dates).dt.dayofyear)]
 
+def day_of_year(days: np.ndarray) -> np.ndarray:
+    """Ordinal day of the year, from 0, of days since 1970."""
+    dates = days.astype("datetime64[D]")
+    return (dates - dates.astype("datetime64[Y]")).astype(int)
 
-def yearly_weather(rows: pd.DataFrame, hot: float = 35.0, heavy: float = 50.0) -> dict:
-    """Yearly aggregates of one city-year's current readings; all-null measures give null."""
-    def col(m):
-        return rows[m].astype("float64").to_numpy()
-    tmean, tmax, tmin, rain, wind = (col(m) for m in
-                                     ["temperature_2m_mean", "temperature_2m_max", "temperature_2m_min",
-                                      "precipitation_sum", "windspeed_10m_max"])
 
-    def agg(fn, v):
-        v = v[~np.isnan(v)]
-        return float(fn(v)) if len(v) else None
-    return {
-        "avg_temp_c": agg(np.mean, tmean), "max_temp_c": agg(np.max, tmax), "min_temp_c": agg(np.min, tmin),
-        "total_precip_mm": agg(np.sum, rain), "max_daily_precip_mm": agg(np.max, rain),
-        "days_over_35c": int(np.sum(np.nan_to_num(tmax, nan=-np.inf) >= hot)),
-        "heavy_rain_days": int(np.sum(np.nan_to_num(rain, nan=-np.inf) >= heavy)),
-        "avg_max_windspeed": agg(np.mean, wind),
-    }
+def year(days: np.ndarray) -> np.ndarray:
+    """Calendar year of days since 1970."""
+    return days.astype("datetime64[D]").astype("datetime64[Y]").astype(int) + 1970

@@ -5,8 +5,8 @@ warehouse folder, so a restart resumes from the last committed offsets.
 Every micro-batch writes to a result folder named by batch id.  A batch
 replayed after a failure writes the same rows again in a new attempt
 folder; readers take one row per key, so a replay never duplicates or loses
-rows and nothing is deleted.  Yearly weather keeps one city-year a key in the
-state store, and heat labels one month's worth of days of all years; landed
+rows and nothing is deleted.  Yearly weather and heat labels keep one city a key in
+the state store, since each key costs far more than the readings in it; landed
 readings are merged when they are read.
 """
 
@@ -16,6 +16,7 @@ import hashlib
 import os
 import uuid
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -25,8 +26,9 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from stormledger import schemas
 from stormledger.functions.calendar import day_of_year
 from stormledger.operators import climatology as clim
+from stormledger.operators.features import city_year_weather
 from stormledger.session import warehouse_root
-from stormledger.sources.tables import is_stored
+from stormledger.sources.tables import folder_names, is_stored
 from stormledger.sources import weather as wx
 from stormledger.streaming import kernels
 
@@ -39,9 +41,10 @@ YEARLY_SCHEMA = T.StructType([
     T.StructField("max_daily_precip_mm", T.DoubleType()), T.StructField("days_over_35c", T.LongType()),
     T.StructField("heavy_rain_days", T.LongType()), T.StructField("avg_max_windspeed", T.DoubleType()),
 ])
-STATE_SCHEMA = T.StructType([
-    T.StructField("day", T.ArrayType(T.LongType())), T.StructField("fetched", T.ArrayType(T.LongType())),
-    *[T.StructField(m, T.ArrayType(T.DoubleType())) for m in kernels.MEASURES],
+STATE_SCHEMA = T.StructType([T.StructField("readings", T.BinaryType())])
+PLACE = ["city", "country", "lat", "lon"]
+YEAR_READING_SCHEMA = T.StructType([
+    *YEARLY_SCHEMA.fields[:len(PLACE)], T.StructField("day", T.IntegerType()), *[T.StructField(m, T.DoubleType()) for m in wx.MEASURES],
 ])
 ALERT_SCHEMA = T.StructType([
     T.StructField("city", T.StringType()), T.StructField("date", T.DateType()),
@@ -50,13 +53,8 @@ ALERT_SCHEMA = T.StructType([
     T.StructField("climo_std", T.DoubleType()), T.StructField("zscore", T.DoubleType()),
     T.StructField("is_extreme_heat_day", T.IntegerType()),
 ])
-DAYS_PER_PART = 31  # days of year whose readings are one state
-HEAT_STATE_SCHEMA = T.StructType([
-    T.StructField("day", T.ArrayType(T.LongType())), T.StructField("fetched", T.ArrayType(T.LongType())),
-    T.StructField("temperature_2m_max", T.ArrayType(T.DoubleType())),
-])
 HEAT_READING_SCHEMA = T.StructType([
-    T.StructField("city", T.StringType()), T.StructField("date", T.DateType()), T.StructField("temperature_2m_max", T.DoubleType()),
+    T.StructField("city", T.StringType()), T.StructField("day", T.IntegerType()), T.StructField("temperature_2m_max", T.DoubleType()),
 ])
 
 
@@ -103,53 +101,70 @@ def stored_batches(spark: SparkSession, folder: str, schema: T.StructType) -> Da
     return spark.read.parquet(path)
 
 
+def written_once(spark: SparkSession, folder: str) -> bool:
+    """Whether a single attempt of a single batch has written all results, so that none replaces another."""
+    path = os.path.join(folder, "results")
+    batches = folder_names(spark, path)
+    return len(batches) == 1 and len(folder_names(spark, os.path.join(path, batches[0]))) == 1
+
+
 def latest_results(spark: SparkSession, folder: str, keys: list[str], schema: T.StructType) -> DataFrame:
     """Per key, the row written by the latest batch."""
-    w = Window.partitionBy(*keys).orderBy(F.col("batch_id").desc())
-    return (stored_batches(spark, folder, schema).withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1)
-            .select(*[f.name for f in schema.fields]))
+    stored = stored_batches(spark, folder, schema)
+    if not written_once(spark, folder):
+        stored = wx.latest_per_key(stored, keys, "batch_id")
+    return stored.select(*schema.names)
+
+
+def _as_numbers(readings: DataFrame) -> DataFrame:
+    """Readings with their date and time of landing as numbers, which Python takes over in whole columns."""
+    return readings.withColumns({"day": F.unix_date("date"), "fetched": F.unix_micros("fetched_at")}).drop("date", "fetched_at")
+
+
+def _with_dates(readings: DataFrame) -> DataFrame:
+    return readings.withColumn("date", F.date_from_unix_date("day")).drop("day")
 
 
-def _yearly_update(key, batches, state):
-    prior = state.get if state.exists else None
-    rows = kernels.merge_state(prior, batches)
-    state.update(kernels.state_tuple(rows))
-    city, country, lat, lon, year = key
-    out = {"city": city, "country": country, "lat": lat, "lon": lon, "year": int(year)}
-    out.update(kernels.yearly_weather(rows))
-    yield pd.DataFrame([out])
+def _year_update(key, batches, state):
+    """Merge new readings into the state and give back all current readings of the years they touch."""
+    rows, new = kernels.merged_readings(state.get[0] if state.exists else None, batches, wx.MEASURES)
+    state.update((rows.tobytes(),))
+    rows = rows[np.isin(kernels.year(rows["day"]), kernels.year(new))]
+    yield pd.DataFrame({**{c: rows[c] for c in ["day", *wx.MEASURES]}, **dict(zip(PLACE, key, strict=True))})[YEAR_READING_SCHEMA.names]
 
 
 def stream_city_year_weather(spark: SparkSession, weather_path: str, files_per_batch: int | None = None) -> DataFrame:
     """Keep yearly city weather current as readings, backfills and revisions arrive.
 
     Runs the stream over everything available and returns the current
-    yearly rows.  State per city-year holds its current readings.
+    yearly rows.  State per city holds its current readings; the years that a
+    batch touches are summed up with the expressions of the batch job.
     """
-    folder = stream_folder(spark, "city_year_weather", weather_path)
+    folder = stream_folder(spark, "yearly_weather", weather_path)
     readings = read_stream(spark, weather_path, schemas.WEATHER_DAILY, files_per_batch)
-    keyed = readings.withColumn("year", F.year("date"))
-    updates = keyed.groupBy("city", "country", "lat", "lon", "year").applyInPandasWithState(
-        _yearly_update, YEARLY_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout)
-    _run(updates, folder, "update")
+    touched = _as_numbers(readings).groupBy(*PLACE).applyInPandasWithState(
+        _year_update, YEAR_READING_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout)
+    write = _batch_writer(os.path.join(folder, "results"))
+    _run(touched, folder, "update", lambda batch, batch_id: write(city_year_weather(_with_dates(batch)), batch_id))
     return latest_results(spark, folder, ["city", "year"], YEARLY_SCHEMA)
 
 
 def _season_update(key, batches, state):
     """Merge new readings into the state and give back all years' readings of the days of year they touch."""
-    batches = list(batches)
-    rows = kernels.merge_state(state.get if state.exists else None, batches, ["temperature_2m_max"])
-    state.update(kernels.state_tuple(rows))
-    touched = kernels.readings_of_days(rows, pd.concat([b["date"] for b in batches]))
-    yield touched.assign(city=key[0])[HEAT_READING_SCHEMA.names]
+    rows, new = kernels.merged_readings(state.get[0] if state.exists else None, batches, ["temperature_2m_max"])
+    state.update((rows.tobytes(),))
+    rows = rows[np.isin(kernels.day_of_year(rows["day"]), kernels.day_of_year(new))]
+    yield pd.DataFrame({"city": key[0], "day": rows["day"], "temperature_2m_max": rows["temperature_2m_max"]})
 
 
 def _label_writer(results: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        readings = batch.persist()  # state is updated once
-        touched = readings.select("city", day_of_year(F.col("date")).alias("day_of_year")).distinct()
+        readings = _with_dates(batch).repartition("city").persist()  # state is updated once
         # A day of year without labels keeps a row without a date, which replaces what earlier batches said of it.
-        touched.join(clim.extreme_heat_days(readings), ["city", "day_of_year"], "left").write.parquet(_attempt_folder(results, batch_id))
+        alone = (readings.groupBy("city", day_of_year(F.col("date")).alias("day_of_year"))
+                 .agg(F.count("temperature_2m_max").alias("n")).where("n < 2").drop("n"))
+        labels = clim.extreme_heat_days(readings).unionByName(alone, allowMissingColumns=True)
+        labels.write.parquet(_attempt_folder(results, batch_id))
         readings.unpersist()
     return write
 
@@ -157,20 +172,21 @@ def _label_writer(results: str):
 def stream_extreme_heat_alerts(spark: SparkSession, weather_path: str, files_per_batch: int | None = None) -> DataFrame:
     """Label arriving readings against the same day of year in the city's other years.
 
-    State per city and part of the year holds the current maxima of all years.  A
+    State per city holds the current maxima of all years.  A
     batch reads its own rows only; the state adds the other years' readings of the
     same days, and these are labelled with the expressions of the batch job, so
     earlier days change as later years or revisions arrive.
     """
-    folder = stream_folder(spark, "extreme_heat_labels", weather_path)
-    part = F.floor((day_of_year(F.col("date")) - 1) / DAYS_PER_PART).alias("part")
+    folder = stream_folder(spark, "heat_labels", weather_path)
     readings = read_stream(spark, weather_path, schemas.WEATHER_DAILY, files_per_batch)
-    touched = readings.select("city", "date", "fetched_at", "temperature_2m_max", part).groupBy("city", "part").applyInPandasWithState(
-        _season_update, HEAT_READING_SCHEMA, HEAT_STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout)
+    touched = _as_numbers(readings.select("city", "date", "fetched_at", "temperature_2m_max")).groupBy("city").applyInPandasWithState(
+        _season_update, HEAT_READING_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout)
     _run(touched, folder, "update", _label_writer(os.path.join(folder, "results")))
-    age = F.rank().over(Window.partitionBy("city", "day_of_year").orderBy(F.desc("batch_id")))
-    return (stored_batches(spark, folder, ALERT_SCHEMA).withColumn("_age", age).where("_age = 1 and date is not null")
-            .dropDuplicates(["city", "date"]).select(*ALERT_SCHEMA.names))
+    labels = stored_batches(spark, folder, ALERT_SCHEMA)
+    if not written_once(spark, folder):
+        age = F.rank().over(Window.partitionBy("city", "day_of_year").orderBy(F.desc("batch_id")))
+        labels = labels.repartition("city").withColumn("_age", age).where("_age = 1").dropDuplicates(["city", "date", "day_of_year"])
+    return labels.where("date is not null").select(*ALERT_SCHEMA.names)
 
 
 def stream_weather_landing(spark: SparkSession, weather_path: str, payloads_path: str, cities: DataFrame,

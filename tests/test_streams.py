@@ -55,3 +55,12 @@ def test_landing_stream_matches_upsert(spark, odd_dir):
     got = st.stream_weather_landing(spark, src, payloads, cities, files_per_batch=1)
     expected = wx.upsert_weather(weather, spark.read.parquet(payloads), cities)
     assert_same_rows(got.toPandas(), expected.select(*got.columns).toPandas())
+
+
+def test_streams_keep_one_state_for_each_city(spark, odd_dir):
+    src, weather = _split_store(spark, odd_dir)
+    cities = weather.select("city").distinct().count()
+    for job, name in ((st.stream_city_year_weather, "yearly_weather"), (st.stream_extreme_heat_alerts, "heat_labels")):
+        job(spark, src)
+        held = spark.read.format("statestore").load(os.path.join(st.stream_folder(spark, name, src), "checkpoint"))
+        assert held.count() == cities
