@@ -132,3 +132,12 @@ def test_models_are_trained_stored_scored_and_reported(spark, small_dir):
     assert len(scored) == sections["cities"]["n_records"]
     assert all(scored[r["city"]] == pytest.approx(r["heat_risk_probability"]) for r in quadrants if r["city"] in scored)
     assert sections["keyFindings"]["n_records"] == 3
+
+
+def test_risk_cards_build_the_feature_table_once(spark, small_dir, monkeypatch):
+    pm.train_heat_anomaly_model(spark, small_dir, trees=1, depth=1)
+    pm.train_high_risk_classifier(spark, small_dir, trees=1, depth=1)
+    built, build = [], inputs.feature_table
+    monkeypatch.setattr(inputs, "feature_table", lambda *a: built.append(a) or build(*a))
+    assert pm.city_risk_cards(spark, small_dir).count() > 0
+    assert len(built) == 1
